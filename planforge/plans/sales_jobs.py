@@ -171,7 +171,7 @@ WITH t AS (SELECT platform, {_YEAR_SQL} AS y, * EXCLUDE (platform) FROM game_sal
      s AS (SELECT platform, y, SUM(na_sales) AS NA_SALES, SUM(eu_sales) AS EU_SALES,
                   SUM(jp_sales) AS JP_SALES, SUM(other_sales) AS OTHER_SALES
            FROM t WHERE y IS NOT NULL GROUP BY platform, y),
-     k AS (SELECT * FROM s WHERE y >= MAX(y) OVER (PARTITION BY platform) - 10)
+     k AS (SELECT * FROM s QUALIFY y >= MAX(y) OVER (PARTITION BY platform) - 10)
 SELECT platform AS PLATFORM, y AS YEAR, 'NA_SALES' AS REGION, NA_SALES AS SALES FROM k
 UNION ALL SELECT platform, y, 'EU_SALES', EU_SALES FROM k
 UNION ALL SELECT platform, y, 'JP_SALES', JP_SALES FROM k

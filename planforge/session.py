@@ -28,6 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if d:  # make DataFrame.checkpoint() use the same folder
+            spark.sparkContext.setCheckpointDir(d)
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...)"
