@@ -219,3 +219,13 @@ OPTION_LISTS_REPLACE_SQL = """
 SELECT column_name AS COLUMN_NAME, value AS VALUE FROM option_values
 WHERE column_name IN ('FORECAST', 'YEAR', 'PRODUCT', 'METRIC') AND value IS NOT NULL AND value <> ''
 """
+
+PLAN_EDIT_STREAM_DEDUP_SQL = f"""SELECT DISTINCT edit_id AS EDIT_ID, edited_at AS EDITED_AT, received_at AS RECEIVED_AT,
+  editor AS EDITOR, op AS OP, forecast AS FORECAST, year AS YEAR, product AS PRODUCT, metric AS METRIC, {_M}
+FROM plan_edits
+"""
+
+PLAN_EDIT_ACTIVITY_WINDOWS_SQL = """SELECT date_trunc('hour', edited_at) AS WINDOW_START,
+  COUNT(DISTINCT edit_id) AS EDITS, COUNT(DISTINCT editor) AS EDITORS
+FROM plan_edits GROUP BY 1
+"""

@@ -1,25 +1,33 @@
-"""Parquet tables kept in a shared folder, replaced whole through a stage.
+"""Parquet tables kept in a shared folder, replaced through run-unique stages.
 
 Plain Parquet has no row-level UPDATE, DELETE or MERGE, and overwriting a path
-that the same plan reads destroys it.  Every change is therefore computed as
-the table's full new content, written to a stage folder whose name is unique
-to the run, and swapped in by two renames only after the stage is complete:
-
-1. write ``<table>.stage-<run>`` (a failed write leaves the table untouched);
-2. rename the live folder to ``<table>.old-<run>``;
-3. rename the stage to ``<table>`` and remove the old copy.
-
-A stop between steps 2 and 3 leaves a complete stage and the old copy;
-``read`` finishes the swap, so a reader sees the old table or the new one,
-never a partial one.
+that the same plan reads destroys it.  A change is therefore computed as new
+content, written in full to a stage, and swapped in with renames:
+
+* ``replace`` swaps the whole table folder;
+* ``replace_partitions`` swaps only the partition folders (``col=value``) that
+  the new content holds, so a change touching a few partitions rewrites only
+  those.
+
+Stages live under ``<root>/_staging/<table>-<run>/new``; Spark ignores folders
+starting with ``_`` when it lists a table.  A swap moves the live folder to
+``.../old`` and the complete stage into place.  If a run stops between the
+two renames, the next access finds the live folder missing and a complete
+stage (``_SUCCESS``) for it, and finishes the move, so readers see the old
+content or the new one, never a mix inside a folder.  Re-running a change
+that is a pure function of its inputs (as every job here is) converges to
+the same content.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+STAGING = "_staging"
+
 
 class TableStore:
     """Named Parquet tables under one shared root folder."""
@@ -36,81 +44,107 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._Path(path)))
+    @staticmethod
+    def _escape(name: str) -> str:
+        return name.replace("/", "__")
+
+    def _p(self, path: str):
+        return self._Path(path)
 
-    def _complete(self, path: str) -> bool:
-        return self._exists(f"{path}/_SUCCESS")
+    def _exists(self, path: str) -> bool:
+        return bool(self._fs.exists(self._p(path)))
 
-    def _siblings(self, name: str, marker: str) -> list[str]:
-        parent = self._Path(self.root)
-        if not self._fs.exists(parent):
+    def _children(self, path: str) -> list[str]:
+        if not self._exists(path):
             return []
-        prefix = f"{name}.{marker}-"
-        return sorted(
-            s.getPath().toString()
-            for s in self._fs.listStatus(parent)
-            if s.getPath().getName().startswith(prefix)
-        )
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(self._p(path)))
+
+    def _stages(self, name: str) -> list[str]:
+        prefix = f"{self._escape(name)}-"
+        base = f"{self.root}/{STAGING}"
+        return [f"{base}/{c}" for c in self._children(base) if c.startswith(prefix)]
+
+    def _move(self, src: str, dst: str) -> None:
+        parent = dst.rsplit("/", 1)[0]
+        self._fs.mkdirs(self._p(parent))
+        if not self._fs.rename(self._p(src), self._p(dst)):
+            raise IOError(f"could not move {src} to {dst}")
 
+    # -- recovery --------------------------------------------------------
     def _recover(self, name: str) -> None:
-        """Finish a swap that stopped after the live folder was moved aside."""
+        """Finish swaps of ``name`` that stopped half way."""
         live = self.path(name)
-        if self._exists(live):
-            return
-        olds = self._siblings(name, "old")
-        for old in olds:
-            run = old.rsplit(".old-", 1)[1]
-            stage = f"{live}.stage-{run}"
-            if self._complete(stage):
-                self._fs.rename(self._Path(stage), self._Path(live))
-                self._fs.delete(self._Path(old), True)
-                return
-        if olds:  # no complete stage: the old content stays current
-            self._fs.rename(self._Path(olds[-1]), self._Path(live))
+        for stage in reversed(self._stages(name)):  # newest stage first
+            new = f"{stage}/new"
+            if not self._exists(f"{new}/_SUCCESS"):
+                continue  # incomplete stage: the live content stays current
+            if self._exists(f"{stage}/_PARTITIONED"):
+                for part in self._children(new):
+                    if "=" in part and not self._exists(f"{live}/{part}"):
+                        self._move(f"{new}/{part}", f"{live}/{part}")
+            elif not self._exists(live):
+                self._move(new, live)
+        if not self._exists(live):
+            for stage in reversed(self._stages(name)):
+                if self._exists(f"{stage}/old"):
+                    self._move(f"{stage}/old", live)
+                    break
 
     # -- reads -----------------------------------------------------------
     def exists(self, name: str) -> bool:
         self._recover(name)
-        return self._complete(self.path(name))
+        return self._exists(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         self._recover(name)
         return self.spark.read.parquet(self.path(name))
 
+    def partitions(self, name: str) -> list[str]:
+        """The partition folder names (``col=value``) of a partitioned table."""
+        self._recover(name)
+        return [c for c in self._children(self.path(name)) if "=" in c]
+
     # -- writes ----------------------------------------------------------
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table ``name`` with ``df`` through a run-unique stage.
+    def _new_stage(self, name: str) -> str:
+        # Time-ordered run ids: recovery prefers the newest complete stage.
+        run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.root}/{STAGING}/{self._escape(name)}-{run}"
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace table ``name`` with ``df`` and return it read back.
 
         ``df`` may read the table it replaces: the stage is written in full
-        before the live folder is touched.  Returns the table read back.
+        before the live folder is touched, and a failed write leaves it as
+        it was.
         """
-        run = uuid.uuid4().hex[:12]
-        live = self.path(name)
-        stage = f"{live}.stage-{run}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(stage)  # a failure here leaves the live table as it was
         self._recover(name)
-        old = f"{live}.old-{run}"
-        had_live = self._exists(live)
-        if had_live:
-            self._fs.rename(self._Path(live), self._Path(old))
-        self._fs.rename(self._Path(stage), self._Path(live))
-        if had_live:
-            self._fs.delete(self._Path(old), True)
+        stage = self._new_stage(name)
+        df.write.mode("overwrite").parquet(f"{stage}/new")
+        live = self.path(name)
+        if self._exists(live):
+            self._move(live, f"{stage}/old")
+        self._move(f"{stage}/new", live)
+        self._fs.delete(self._p(stage), True)
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to table ``name`` (used for logs and quarantine tables)."""
-        df.write.mode("append").parquet(self.path(name))
-
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Rewrite only the partitions that ``df`` holds (idempotent per partition)."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
+    def replace_partitions(self, name: str, df: DataFrame, column: str) -> list[str]:
+        """Replace only the partitions of ``name`` (by ``column``) that ``df`` holds.
+
+        Partitions that ``df`` lacks stay as they are.  Each partition folder
+        is swapped on its own after the whole stage is written.  Returns the
+        partition folder names written.
+        """
+        self._recover(name)
+        stage = self._new_stage(name)
+        self._fs.mkdirs(self._p(stage))
+        self._fs.create(self._p(f"{stage}/_PARTITIONED")).close()
+        df.write.mode("overwrite").partitionBy(column).parquet(f"{stage}/new")
+        live = self.path(name)
+        parts = [c for c in self._children(f"{stage}/new") if "=" in c]
+        for part in parts:
+            if self._exists(f"{live}/{part}"):
+                self._move(f"{live}/{part}", f"{stage}/old/{part}")
+            self._move(f"{stage}/new/{part}", f"{live}/{part}")
+        self._fs.mkdirs(self._p(live))
+        self._fs.delete(self._p(stage), True)
+        return parts
