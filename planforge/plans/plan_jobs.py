@@ -260,3 +260,18 @@ def replace_options(store: TableStore, name: str, edited: DataFrame) -> DataFram
 
 
 __all__ = [n for n in dir() if n.startswith(("plan_", "option_"))] + ["MONTHS"]
+
+
+# -- drafting and review -----------------------------------------------------
+def plan_next_year_draft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A next-year draft per product and metric from the stored plan's history."""
+    from planforge.operators.forecasting import next_year_draft
+
+    return next_year_draft(_normalized(stored_plan(spark, data_dir)))
+
+
+def plan_edit_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct edit event scored for how unusual its change is."""
+    from planforge.operators.anomaly import edit_anomaly_scores
+
+    return edit_anomaly_scores(edit_log(spark, data_dir), stored_plan(spark, data_dir))
