@@ -49,7 +49,9 @@ def next_year_draft(plan: DataFrame, version: str = "DRAFT", min_growth: float =
         F.sum(F.when(both, F.col("CUR"))).alias("S_CUR"),
         F.sum(F.when(both, F.col("PREV"))).alias("S_PREV"),
     )
-    g = F.when(F.col("S_PREV") > 0, F.col("S_CUR") / F.col("S_PREV")).otherwise(F.lit(1.0))
+    g = F.when(F.col("S_PREV") > 0, F.col("S_CUR").cast("double") / F.col("S_PREV").cast("double")).otherwise(
+        F.lit(1.0)
+    )
     growth = growth_raw.select(
         *SERIES, F.least(F.greatest(g.cast("double"), F.lit(min_growth)), F.lit(max_growth)).alias("GROWTH")
     )
