@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that Python's str.strip() removes: ASCII white space, the
-# information separators 0x1C-0x1F, NEL, NBSP and the Unicode space
-# separators.  Written in a syntax that Java and RE2 regexes both accept.
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# Code points that Python's str.strip() removes, in order: the ASCII controls
+# TAB..CR, the separators 0x1C..0x1F, SPACE, NEL, NBSP, OGHAM SPACE MARK, EN
+# QUAD..HAIR SPACE, LINE SEPARATOR, PARAGRAPH SEPARATOR, NARROW NBSP, MEDIUM
+# MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
+WHITE_SPACE_CODE_POINTS = (
+    list(range(0x09, 0x0E)) + list(range(0x1C, 0x20)) + [0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
-_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+WHITE_SPACE_CHARS = "".join(chr(c) for c in WHITE_SPACE_CODE_POINTS)
+# The same set as a regex character class that Java and RE2 both accept.
+WHITE_SPACE_CLASS = "[" + "".join(f"\\x{{{c:x}}}" for c in WHITE_SPACE_CODE_POINTS) + "]"
 
 # A whole number written as text, optionally with a zero fraction ("2006.0").
 WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
@@ -24,7 +27,7 @@ def strip_ws(col: Column | str) -> Column:
     Inner spaces and case are kept; NULL stays NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def whole_number(col: Column | str) -> Column:
