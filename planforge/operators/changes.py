@@ -8,6 +8,8 @@ keys and a union adds the new rows.  Callers write the result through
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ from planforge.operators.keys import (
     DuplicateKeyError,
     drop_null_keys,
     duplicate_rows,
+    fail_if,
     key_match,
     normalize_keys,
-    unique_on_key,
 )
 from planforge.schema import MONTHS, PLAN_KEYS
 from planforge.sources.store import TableStore
@@ -30,6 +32,33 @@ def append_rows(df: DataFrame, incoming: DataFrame) -> DataFrame:
     return df.unionByName(incoming, allowMissingColumns=True)
 
 
+def _keyed_merge(parts: list[tuple[DataFrame, bool]], keys: list[str], measures: list[str]) -> DataFrame:
+    """Union the inputs, tagged 0, 1, ..., and reduce them by key in one
+    aggregation: per key, each input's row count (``_N<i>``) and, for inputs
+    flagged True, its measures (``_V<i>_<m>``, the max over its rows).
+
+    Grouping treats NULL key parts as equal, map-side combine applies, and
+    each input is scanned once.
+    """
+    tagged = []
+    for i, (df, with_measures) in enumerate(parts):
+        cols = [F.col(m) if with_measures else F.lit(None).cast("decimal(18,4)").alias(m) for m in measures]
+        tagged.append(df.select(*keys, *cols, F.lit(i).alias("_SRC")))
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    src = F.col("_SRC")
+    aggs = [F.count(F.when(src == i, 1)).alias(f"_N{i}") for i in range(len(parts))]
+    for i, (_, with_measures) in enumerate(parts):
+        if with_measures:
+            aggs += [F.max(F.when(src == i, F.col(m))).alias(f"_V{i}_{m}") for m in measures]
+    return union.groupBy(*keys).agg(*aggs)
+
+
+def _any_null(keys: list[str]):
+    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str] = PLAN_KEYS,
                  measures: list[str] = MONTHS) -> DataFrame:
     """Target after upserting ``source`` by key.
@@ -37,15 +66,15 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str] = PLAN_KE
     Source rows with a NULL key part are dropped; a repeated source key stops
     the job.  A matched target row is replaced whole (NULL measures
     overwrite values); other source rows are inserted; other target rows
-    stay.  Upserting the same source twice gives the same table.
-
-    The source is reduced to one row per key by an aggregation, which leaves
-    it hash-partitioned on the key, and the anti join on plain key equality
-    reuses that partitioning: only the target is shuffled.
+    stay.  The result has one row per key (target keys are unique, as every
+    save leaves them).  Upserting the same source twice gives the same table.
     """
-    src = unique_on_key(drop_null_keys(source, keys), keys, measures, "upsert source")
-    kept = key_match(target.select(*keys, *measures), src, keys, "left_anti", null_safe=False)
-    return kept.unionByName(src.select(*keys, *measures))
+    m = _keyed_merge([(target, True), (source, True)], keys, measures)
+    has_source = ~_any_null(keys) & (F.col("_N1") >= 1)
+    m = m.where(fail_if(has_source & (F.col("_N1") > 1), f"{DUPLICATE_KEY_MESSAGE}: upsert source repeats a key"))
+    return m.where(has_source | (F.col("_N0") >= 1)).select(
+        *keys, *[F.when(has_source, F.col(f"_V1_{c}")).otherwise(F.col(f"_V0_{c}")).alias(c) for c in measures]
+    )
 
 
 def delete_by_keys(target: DataFrame, removed: DataFrame, keys: list[str] = PLAN_KEYS) -> DataFrame:
@@ -65,14 +94,18 @@ def saved_table(target: DataFrame, base: DataFrame, draft: DataFrame,
     inserted, and target rows whose key the base held but the whole draft
     lacks are deleted.  Rows that others added to the target after the base
     was taken are kept.  All three inputs must have normalised keys.
+
+    One aggregation over target rows, base keys and draft rows decides every
+    key, so each input is read once and shuffled once.
     """
-    src = unique_on_key(drop_null_keys(draft, keys), keys, measures, "draft")
-    gone = key_match(base.select(*keys), draft, keys, "left_anti")
-    kept = key_match(
-        key_match(target.select(*keys, *measures), src, keys, "left_anti", null_safe=False),
-        gone, keys, "left_anti",
+    m = _keyed_merge([(target, True), (base.select(*keys), False), (draft, True)], keys, measures)
+    insert = ~_any_null(keys) & (F.col("_N2") >= 1)
+    deleted = (F.col("_N1") >= 1) & (F.col("_N2") == 0)
+    keep = (F.col("_N0") >= 1) & ~insert & ~deleted
+    m = m.where(fail_if(insert & (F.col("_N2") > 1), f"{DUPLICATE_KEY_MESSAGE}: draft repeats a key"))
+    return m.where(insert | keep).select(
+        *keys, *[F.when(insert, F.col(f"_V2_{c}")).otherwise(F.col(f"_V0_{c}")).alias(c) for c in measures]
     )
-    return kept.unionByName(src.select(*keys, *measures))
 
 
 def prepare(df: DataFrame) -> DataFrame:

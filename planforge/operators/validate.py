@@ -69,10 +69,39 @@ def validation_report(df: DataFrame, options: DataFrame, keys: list[str] = PLAN_
     Rules: 'null_key' (a NULL key part), 'duplicate_key' (the trimmed key,
     NULL equal to NULL, occurs in more than one row), 'domain' (a key value
     not allowed for its column) and 'range' (a month below ``minimum``).
+
+    The cell rules share one pass: each row yields its key cells and only its
+    months below the minimum, which are joined once with the allowed values.
+    The repeated-key rule is an aggregation joined back on repeated keys only.
     """
-    nulls = _cells(df, keys, keys).where(F.col("VALUE").isNull()).select(
-        F.lit("null_key").alias("RULE"), *keys, "COLUMN_NAME", "VALUE"
+    key_cells = [
+        F.struct(F.lit("key").alias("KIND"), F.lit(k).alias("COLUMN_NAME"), F.col(k).cast("string").alias("VALUE"))
+        for k in keys
+    ]
+    month_cells = F.filter(
+        F.array(*[
+            F.struct(F.lit("month").alias("KIND"), F.lit(m).alias("COLUMN_NAME"),
+                     F.col(m).cast("string").alias("VALUE"), (F.col(m) < F.lit(minimum)).alias("_LOW"))
+            for m in measures
+        ]),
+        lambda c: c["_LOW"],
+    )
+    month_cells = F.transform(month_cells, lambda c: F.struct(c["KIND"], c["COLUMN_NAME"], c["VALUE"]))
+    cells = df.select(*keys, F.explode(F.concat(F.array(*key_cells), month_cells)).alias("_C")).select(
+        *keys, "_C.KIND", "_C.COLUMN_NAME", "_C.VALUE"
+    )
+    allowed = options.where(F.col("VALUE").isNotNull()).select(
+        F.col("COLUMN_NAME").alias("_OC"), F.col("VALUE").alias("_OV")
+    ).distinct().withColumn("_OK", F.lit(True))
+    cond = (cells["KIND"] == "key") & (cells["COLUMN_NAME"] == allowed["_OC"]) & (cells["VALUE"] == allowed["_OV"])
+    checked = cells.join(allowed, cond, "left")
+    rule = (
+        F.when((F.col("KIND") == "key") & F.col("VALUE").isNull(), F.lit("null_key"))
+        .when((F.col("KIND") == "key") & F.col("_OK").isNull(), F.lit("domain"))
+        .when(F.col("KIND") == "month", F.lit("range"))
     )
+    cell_faults = checked.select(rule.alias("RULE"), *keys, "COLUMN_NAME", "VALUE").where(F.col("RULE").isNotNull())
+
     t_keys = [f"_T_{k}" for k in keys]
     with_t = df.select(*keys, *trimmed_key(keys))
     repeated = key_counts(with_t, t_keys, "_N").where(F.col("_N") > 1).drop("_N")
@@ -81,14 +110,7 @@ def validation_report(df: DataFrame, options: DataFrame, keys: list[str] = PLAN_
         right, reduce(lambda a, b: a & b, [with_t[t].eqNullSafe(right[f"_R{t}"]) for t in t_keys]), "inner"
     ).select(F.lit("duplicate_key").alias("RULE"), *keys,
              F.lit(None).cast("string").alias("COLUMN_NAME"), F.lit(None).cast("string").alias("VALUE"))
-    domain = domain_violations(df, options, keys, keys).select(
-        F.lit("domain").alias("RULE"), *keys, "COLUMN_NAME", "VALUE"
-    )
-    ranges = range_violations(df, keys, measures, minimum).select(
-        F.lit("range").alias("RULE"), *keys, F.col("MONTH").alias("COLUMN_NAME"),
-        F.col("VALUE").cast("string").alias("VALUE"),
-    )
-    return nulls.unionByName(dups).unionByName(domain).unionByName(ranges)
+    return cell_faults.unionByName(dups)
 
 
 def split_clean(df: DataFrame, report: DataFrame, keys: list[str] = PLAN_KEYS) -> tuple[DataFrame, DataFrame]:
