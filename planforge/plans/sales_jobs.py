@@ -101,6 +101,12 @@ SELECT SUM(na_sales) AS NA_SALES, SUM(eu_sales) AS EU_SALES,
 FROM game_sales
 """
 
+SALES_TOTALS_FORMATTED_SQL = """
+SELECT '$' || format('{:,.2f}', SUM(na_sales)) AS NA_SALES, '$' || format('{:,.2f}', SUM(eu_sales)) AS EU_SALES,
+       '$' || format('{:,.2f}', SUM(jp_sales)) AS JP_SALES, '$' || format('{:,.2f}', SUM(global_sales)) AS GLOBAL_SALES
+FROM game_sales
+"""
+
 SALES_YEARLY_SERIES_SQL = f"""
 SELECT {_YEAR_SQL} AS YEAR, SUM(global_sales) AS GLOBAL_SALES
 FROM game_sales GROUP BY 1 ORDER BY 1 NULLS LAST
