@@ -77,12 +77,15 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str] = PLAN_KE
     )
 
 
-def delete_by_keys(target: DataFrame, removed: DataFrame, keys: list[str] = PLAN_KEYS) -> DataFrame:
+def delete_by_keys(target: DataFrame, removed: DataFrame, keys: list[str] = PLAN_KEYS,
+                   distinct: bool = False) -> DataFrame:
     """Target rows whose key (null-safe) is not among ``removed``'s keys.
 
     Values travel as data, never as SQL text, so quotes in keys are harmless.
+    ``distinct`` reduces ``removed`` to distinct keys first, for key lists
+    that repeat keys (such as delete events).
     """
-    return key_match(target, removed, keys, "left_anti")
+    return key_match(target, removed, keys, "left_anti", distinct_other=distinct)
 
 
 def saved_table(target: DataFrame, base: DataFrame, draft: DataFrame,

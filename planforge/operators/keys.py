@@ -56,14 +56,20 @@ def same_key(left: DataFrame, right: DataFrame, keys: list[str], right_keys: lis
 
 
 def key_match(df: DataFrame, other: DataFrame, keys: list[str], how: str,
-              null_safe: bool = True, other_keys: list[str] | None = None) -> DataFrame:
+              null_safe: bool = True, other_keys: list[str] | None = None,
+              distinct_other: bool = False) -> DataFrame:
     """Semi or anti join of ``df`` against the keys of ``other``.
 
     Only the key columns of ``other`` are read.  A null-safe key still plans
     as a hash or sort-merge join: Spark rewrites ``<=>`` into equi-join keys.
+    With ``distinct_other`` the key side is first reduced to distinct keys
+    (map-side combined), so a key repeated many times there, such as one
+    that receives most edit events, does not make a hot join partition.
     """
     other_keys = other_keys or keys
     right = other.select(*[F.col(k).alias(f"_R{i}") for i, k in enumerate(other_keys)])
+    if distinct_other:
+        right = right.distinct()
     cond = same_key(df, right, keys, [f"_R{i}" for i in range(len(keys))], null_safe)
     return df.join(right, cond, how)
 

@@ -114,7 +114,7 @@ def plan_delete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete every key that a delete event names from a managed copy of the plan."""
     store = managed_plan(spark, data_dir, "plan_delete_keys")
     deletes = edits.normalize_events(edit_log(spark, data_dir)).where(F.col("OP") == "delete")
-    result = changes.delete_by_keys(_normalized(store.read("forecast_plan")), deletes)
+    result = changes.delete_by_keys(_normalized(store.read("forecast_plan")), deletes, distinct=True)
     return store.replace("forecast_plan", result)
 
 
@@ -135,13 +135,14 @@ def plan_insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows holding the key of an incoming insert event."""
     inserts = edits.normalize_events(edit_log(spark, data_dir)).where(F.col("OP") == "insert")
-    return key_match(_normalized(stored_plan(spark, data_dir)), inserts, PLAN_KEYS, "left_semi")
+    return key_match(_normalized(stored_plan(spark, data_dir)), inserts, PLAN_KEYS, "left_semi",
+                     distinct_other=True)
 
 
 def plan_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows whose raw key equals one named in the edit log (exact, NULL matches nothing)."""
     return key_match(stored_plan(spark, data_dir), edit_log(spark, data_dir), PLAN_KEYS,
-                     "left_semi", null_safe=False)
+                     "left_semi", null_safe=False, distinct_other=True)
 
 
 # -- edit log ---------------------------------------------------------------

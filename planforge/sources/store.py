@@ -17,6 +17,10 @@ stage (``_SUCCESS``) for it, and finishes the move, so readers see the old
 content or the new one, never a mix inside a folder.  Re-running a change
 that is a pure function of its inputs (as every job here is) converges to
 the same content.
+
+A store deletes only folders it wrote itself: its stages, and replaced
+versions that the same store object wrote earlier.  A replaced version
+written by anyone else is moved to ``<root>/_retired/`` and kept.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 STAGING = "_staging"
+RETIRED = "_retired"
 
 
 class TableStore:
@@ -39,6 +44,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
+        self._written: set[str] = set()  # live folders this store wrote
 
     # -- paths -----------------------------------------------------------
     def path(self, name: str) -> str:
@@ -64,6 +70,14 @@ class TableStore:
         base = f"{self.root}/{STAGING}"
         return [f"{base}/{c}" for c in self._children(base) if c.startswith(prefix)]
 
+    def _drop_old(self, old: str, live: str, stage: str) -> None:
+        """Delete a replaced version if this store wrote it, else keep it."""
+        if live in self._written:
+            self._fs.delete(self._p(old), True)
+        else:
+            rel = live[len(self.root) + 1:].replace("/", "__")
+            self._move(old, f"{self.root}/{RETIRED}/{stage.rsplit('/', 1)[1]}/{rel}")
+
     def _move(self, src: str, dst: str) -> None:
         parent = dst.rsplit("/", 1)[0]
         self._fs.mkdirs(self._p(parent))
@@ -124,7 +138,10 @@ class TableStore:
         if self._exists(live):
             self._move(live, f"{stage}/old")
         self._move(f"{stage}/new", live)
-        self._fs.delete(self._p(stage), True)
+        if self._exists(f"{stage}/old"):
+            self._drop_old(f"{stage}/old", live, stage)
+        self._written.add(live)
+        self._fs.delete(self._p(stage), True)  # the stage is this run's own folder
         return self.read(name)
 
     def replace_partitions(self, name: str, df: DataFrame, column: str) -> list[str]:
@@ -142,9 +159,14 @@ class TableStore:
         live = self.path(name)
         parts = [c for c in self._children(f"{stage}/new") if "=" in c]
         for part in parts:
-            if self._exists(f"{live}/{part}"):
-                self._move(f"{live}/{part}", f"{stage}/old/{part}")
-            self._move(f"{stage}/new/{part}", f"{live}/{part}")
+            target = f"{live}/{part}"
+            had = self._exists(target)
+            if had:
+                self._move(target, f"{stage}/old/{part}")
+            self._move(f"{stage}/new/{part}", target)
+            if had:
+                self._drop_old(f"{stage}/old/{part}", target, stage)
+            self._written.add(target)
         self._fs.mkdirs(self._p(live))
-        self._fs.delete(self._p(stage), True)
+        self._fs.delete(self._p(stage), True)  # the stage is this run's own folder
         return parts
