@@ -34,10 +34,16 @@ def whole_number(col: Column | str) -> Column:
     """Parse trimmed text such as '2006', ' 2006' or '2006.0' to an int.
 
     Anything else ('N/A', empty, a real fraction, overflow) gives NULL.
+    Equivalent to matching ``WHOLE_NUMBER`` on the trimmed text and casting
+    the part before the point, but made of plain string functions: the part
+    before the first point must cast to an int and the rest may hold only
+    zeros.
     """
     t = strip_ws(col)
-    digits = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    return F.when(t.rlike(WHOLE_NUMBER), digits.try_cast("int"))
+    whole = F.substring_index(t, ".", 1)
+    fraction = F.substring(t, F.length(whole) + F.lit(2), F.length(t) + F.lit(1))
+    digits_only = F.translate(whole, "+-0123456789", "") == ""
+    return F.when(digits_only & (F.translate(fraction, "0", "") == ""), whole.try_cast("int"))
 
 
 def blank_to_null(col: Column | str, markers: tuple[str, ...] = ("N/A",)) -> Column:

@@ -54,6 +54,38 @@ def formatted_totals(df: DataFrame, measures: list[str] = TOTAL_MEASURES) -> Dat
     return totals.select(*[format_dollars(m).alias(m) for m in measures])
 
 
+def sums_by_parsed_year(raw: DataFrame, by: list[str], measures: list[str], year: str = "YEAR") -> DataFrame:
+    """Sums of ``measures`` per ``by`` columns and parsed year, from rows whose
+    year is still raw text.
+
+    Sums decompose over the raw texts that parse to one year, so rows are
+    first reduced by their raw year text (map-side, before any shuffle), the
+    year is parsed on those few reduced rows, and a second small aggregation
+    merges texts that give the same year ('2006', ' 2006', '2006.0').  The
+    parse runs once per distinct text per task instead of once per row.
+    The output year is an aggregate (the group's own parsed year), so a later
+    filter on it stays above the reduction instead of being pushed down to
+    every input row, where it would parse the raw text again.
+    """
+    by = list(by)
+    pre = raw.groupBy(*by, year).agg(*[F.sum(m).alias(m) for m in measures])
+    types = {f.name: f.dataType for f in pre.schema.fields}
+    parsed = pre.withColumn("_PARSED", whole_number(year))
+    out = parsed.groupBy(*by, "_PARSED").agg(
+        F.max("_PARSED").alias(year), *[F.sum(m).cast(types[m]).alias(m) for m in measures]
+    )
+    return out.select(*by, year, *measures)
+
+
+def latest_parsed_year(raw: DataFrame, year: str = "YEAR") -> DataFrame:
+    """One row: the largest parsed year of rows with a raw year text, NULL if none.
+
+    The raw texts are reduced to distinct values first, so only those are parsed.
+    """
+    texts = raw.select(year).distinct()
+    return texts.agg(F.max(whole_number(year)).alias(f"LATEST_{year}"))
+
+
 def yearly_sales(df: DataFrame, measure: str = "GLOBAL_SALES", year: str = "YEAR") -> DataFrame:
     """Sum of ``measure`` per year, NULL years forming their own group, in
     ascending year order with the NULL year last."""
@@ -86,21 +118,25 @@ def unpivot_regions(df: DataFrame, ids: list[str], measures: list[str] = REGIONS
 
 
 def regional_trend(df: DataFrame, year: str = "YEAR", measures: list[str] = REGIONS,
-                   lookback: int = 10) -> DataFrame:
+                   lookback: int = 10, raw_year: bool = False) -> DataFrame:
     """Regional sums per year over the latest year and the ``lookback`` before it,
     in long form (YEAR, REGION, SALES), ordered by year.
 
     The input is aggregated by year first, a small result with one row per
-    year; the latest year and the filter then work on that result, so the
-    fact table is scanned once.
+    year; the latest year and the filter then work on that result.  With
+    ``raw_year`` the year column is raw text, reduced before it is parsed
+    (see ``sums_by_parsed_year``).
     """
-    per_year = df.where(F.col(year).isNotNull()).groupBy(year).agg(*_sums(measures))
+    if raw_year:
+        per_year = sums_by_parsed_year(df, [], measures, year).where(F.col(year).isNotNull())
+    else:
+        per_year = df.where(F.col(year).isNotNull()).groupBy(year).agg(*_sums(measures))
     kept = trailing_years(per_year, year, lookback)
     return unpivot_regions(kept, [year], measures).orderBy(year, "REGION")
 
 
 def regional_trend_by(df: DataFrame, by: str, year: str = "YEAR",
-                      measures: list[str] = REGIONS, lookback: int = 10) -> DataFrame:
+                      measures: list[str] = REGIONS, lookback: int = 10, raw_year: bool = False) -> DataFrame:
     """``regional_trend`` for every non-NULL value of ``by``, each value from its
     own latest year.
 
@@ -109,11 +145,15 @@ def regional_trend_by(df: DataFrame, by: str, year: str = "YEAR",
     """
     from pyspark.sql import Window
 
-    per_year = (
-        df.where(F.col(by).isNotNull() & F.col(year).isNotNull())
-        .groupBy(by, year)
-        .agg(*_sums(measures))
-    )
+    if raw_year:
+        per_year = sums_by_parsed_year(df.where(F.col(by).isNotNull()), [by], measures, year).where(
+            F.col(year).isNotNull())
+    else:
+        per_year = (
+            df.where(F.col(by).isNotNull() & F.col(year).isNotNull())
+            .groupBy(by, year)
+            .agg(*_sums(measures))
+        )
     latest = F.max(year).over(Window.partitionBy(by))
     kept = (
         per_year.withColumn("_LATEST", latest)

@@ -41,18 +41,19 @@ def sales_totals_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global sales per release year, NULL year last."""
-    return reports.yearly_sales(typed_sales(spark, data_dir))
+    per_year = reports.sums_by_parsed_year(raw_sales(spark, data_dir), [], ["GLOBAL_SALES"])
+    return per_year.orderBy(F.asc_nulls_last("YEAR"))
 
 
 def sales_regional_trend(spark: SparkSession, data_dir: str, genre: str = reports.ALL,
                          platform: str = reports.ALL) -> DataFrame:
     """Regional sales per year over the latest eleven years, long form."""
-    df = reports.filter_dimensions(typed_sales(spark, data_dir), GENRE=genre, PLATFORM=platform)
-    return reports.regional_trend(df)
+    df = reports.filter_dimensions(raw_sales(spark, data_dir), GENRE=genre, PLATFORM=platform)
+    return reports.regional_trend(df, raw_year=True)
 
 
 def sales_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latest_year(typed_sales(spark, data_dir))
+    return reports.latest_parsed_year(raw_sales(spark, data_dir))
 
 
 def sales_trailing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +71,11 @@ def sales_totals_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_regional_trend_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.regional_trend_by(typed_sales(spark, data_dir), "PLATFORM")
+    return reports.regional_trend_by(raw_sales(spark, data_dir), "PLATFORM", raw_year=True)
 
 
 def sales_yearly_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.yearly_by(typed_sales(spark, data_dir), "GENRE")
+    return reports.sums_by_parsed_year(raw_sales(spark, data_dir), ["GENRE"], ["GLOBAL_SALES"])
 
 
 def sales_distinct_titles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
