@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,11 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir`` (or set through
     ``SparkContext.setCheckpointDir``).  Jobs never fall back to a
-    machine-local folder: on a cluster that would lose data with an executor.
+    machine-local folder on a cluster: that would lose data with an executor.
+    In local mode (``local[...]`` master: one machine is the whole cluster)
+    an unset setting is filled with a new temporary folder.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d and spark.sparkContext.master.startswith("local"):
+            d = tempfile.mkdtemp(prefix="planforge-")
         if d:  # make DataFrame.checkpoint() use the same folder
             spark.sparkContext.setCheckpointDir(d)
     if not d:
