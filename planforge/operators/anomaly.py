@@ -8,8 +8,10 @@ is looked up, and the change is measured:
 * LOG_CHANGE: ln((|NEW_TOTAL| + 1) / (|OLD_TOTAL| + 1)), the size and
   direction of the change on a scale that treats 100 -> 200 like 1000 -> 2000;
 * SCORE: the robust z-score of LOG_CHANGE among the edits of the same
-  METRIC, (x - median) / (1.4826 * MAD), from approximate quantiles; NULL
-  for deletes and when the spread is zero;
+  METRIC, (x - median) / (IQR / 1.349), the interquartile range scaled to
+  the standard deviation of a normal distribution; quartiles come from one
+  approximate-quantile aggregation per metric.  NULL for deletes and when
+  the spread is zero;
 * FLAGS: 'negative_month' (an edited month below 0), 'update_missing_key',
   'delete_missing_key', 'insert_existing_key', 'large_change' (|SCORE| >
   ``threshold``) and 'invalid_op'.
@@ -57,16 +59,12 @@ def edit_anomaly_scores(edits: DataFrame, plan: DataFrame, threshold: float = 3.
                F.log((F.abs(F.col("NEW_TOTAL").cast("double")) + 1)
                      / (F.abs(F.coalesce(F.col("OLD_TOTAL"), F.lit(0)).cast("double")) + 1))),
     )
-    med = measured.where(F.col("LOG_CHANGE").isNotNull()).groupBy("METRIC").agg(
-        F.percentile_approx("LOG_CHANGE", 0.5, accuracy).alias("_MED")
-    )
-    with_med = measured.join(med, "METRIC", "left")
-    mad = with_med.where(F.col("LOG_CHANGE").isNotNull()).groupBy("METRIC").agg(
-        F.percentile_approx(F.abs(F.col("LOG_CHANGE") - F.col("_MED")), 0.5, accuracy).alias("_MAD")
-    )
-    scored = with_med.join(mad, "METRIC", "left").withColumn(
+    quartiles = measured.where(F.col("LOG_CHANGE").isNotNull()).groupBy("METRIC").agg(
+        F.percentile_approx("LOG_CHANGE", [0.25, 0.5, 0.75], accuracy).alias("_Q")
+    ).select("METRIC", F.col("_Q")[1].alias("_MED"), (F.col("_Q")[2] - F.col("_Q")[0]).alias("_IQR"))
+    scored = measured.join(quartiles, "METRIC", "left").withColumn(
         "SCORE",
-        F.when(F.col("_MAD") > 0, (F.col("LOG_CHANGE") - F.col("_MED")) / (F.lit(1.4826) * F.col("_MAD"))),
+        F.when(F.col("_IQR") > 0, (F.col("LOG_CHANGE") - F.col("_MED")) / (F.col("_IQR") / F.lit(1.349))),
     )
     flags = F.filter(
         F.array(

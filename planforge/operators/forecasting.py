@@ -1,6 +1,6 @@
 """A starting draft for next year's plan from the plan's history.
 
-Method (seasonal naive with a damped year-on-year trend), per normalised
+Method (seasonal naive with a clipped year-on-year trend), per normalised
 (PRODUCT, METRIC):
 
 1. History: for each year and month, the mean of the non-NULL figures over
@@ -13,14 +13,15 @@ Method (seasonal naive with a damped year-on-year trend), per normalised
 4. Draft month m: g times L's figure for m; when L lacks m, g times the mean
    of m over all years; NULL when m never had a figure.
 
-Everything is aggregation keyed by (PRODUCT, METRIC): one shuffle of the
-long history, then small per-group aggregates; no group is gathered whole.
+All steps are keyed by (PRODUCT, METRIC); a series holds at most one row
+per forecast version, year and month, so no step gathers an unbounded group.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from planforge.operators.reshape import months_long
 from planforge.schema import MONTHS, PLAN_KEYS
@@ -33,31 +34,29 @@ def next_year_draft(plan: DataFrame, version: str = "DRAFT", min_growth: float =
     """Plan rows for next year, one per (PRODUCT, METRIC), FORECAST ``version``.
 
     ``plan`` must have normalised keys.  Output: the plan columns plus
-    BASE_YEAR (L) and GROWTH (g).
+    BASE_YEAR (L) and GROWTH (g).  Figures are computed in double precision
+    (the draft is a proposal) and rounded to four places.
+
+    Two shuffles: the history aggregation (map-side combined), then one on
+    (PRODUCT, METRIC) that every later step reuses; per-series values are
+    windows over that partitioning, whose groups hold at most one row per
+    year and month.
     """
+    series = Window.partitionBy(*SERIES)
     long = months_long(plan, PLAN_KEYS).where(F.col("VALUE").isNotNull())
-    hist = long.groupBy(*SERIES, "YEAR", "MONTH").agg(F.avg("VALUE").alias("V"))
-    last = hist.groupBy(*SERIES).agg(F.max("YEAR").alias("L"))
-    rel = hist.join(last, SERIES).withColumn("REL", F.col("YEAR") - F.col("L"))
-    per_month = rel.groupBy(*SERIES, "L", "MONTH").agg(
+    hist = long.groupBy(*SERIES, "YEAR", "MONTH").agg(F.avg(F.col("VALUE").cast("double")).alias("V"))
+    hist = hist.withColumn("L", F.max("YEAR").over(series)).withColumn("REL", F.col("YEAR") - F.col("L"))
+    per_month = hist.groupBy(*SERIES, "L", "MONTH").agg(
         F.max(F.when(F.col("REL") == 0, F.col("V"))).alias("CUR"),
         F.max(F.when(F.col("REL") == -1, F.col("V"))).alias("PREV"),
         F.avg("V").alias("MEAN"),
     )
     both = F.col("CUR").isNotNull() & F.col("PREV").isNotNull()
-    growth_raw = per_month.groupBy(*SERIES).agg(
-        F.sum(F.when(both, F.col("CUR"))).alias("S_CUR"),
-        F.sum(F.when(both, F.col("PREV"))).alias("S_PREV"),
-    )
-    g = F.when(F.col("S_PREV") > 0, F.col("S_CUR").cast("double") / F.col("S_PREV").cast("double")).otherwise(
-        F.lit(1.0)
-    )
-    growth = growth_raw.select(
-        *SERIES, F.least(F.greatest(g.cast("double"), F.lit(min_growth)), F.lit(max_growth)).alias("GROWTH")
-    )
-    drafted = per_month.join(growth, SERIES).withColumn(
-        "NEXT", (F.coalesce(F.col("CUR"), F.col("MEAN")).cast("double") * F.col("GROWTH"))
-    )
+    s_cur = F.sum(F.when(both, F.col("CUR"))).over(series)
+    s_prev = F.sum(F.when(both, F.col("PREV"))).over(series)
+    g = F.when(s_prev > 0, s_cur / s_prev).otherwise(F.lit(1.0))
+    drafted = per_month.withColumn("GROWTH", F.least(F.greatest(g, F.lit(min_growth)), F.lit(max_growth)))
+    drafted = drafted.withColumn("NEXT", F.coalesce(F.col("CUR"), F.col("MEAN")) * F.col("GROWTH"))
     wide = drafted.groupBy(*SERIES, "L", "GROWTH").agg(
         *[F.max(F.when(F.col("MONTH") == i + 1, F.col("NEXT"))).alias(m) for i, m in enumerate(MONTHS)]
     )
