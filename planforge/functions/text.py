@@ -50,3 +50,17 @@ def blank_to_null(col: Column | str, markers: tuple[str, ...] = ("N/A",)) -> Col
     """Trim a text cell and turn empty text or a missing-value marker into NULL."""
     t = strip_ws(col)
     return F.when((t == "") | t.isin(*markers), F.lit(None).cast("string")).otherwise(t)
+
+
+def to_number(col: Column | str, dtype: str = "int") -> Column:
+    """Text to a number, NULL when it does not parse.
+
+    Parsing goes through ``decimal(38,10)`` first, so 'NaN', 'Infinity' and
+    '12d' (which a cast to double accepts) give NULL; a fractional value cast
+    to an integer type gives NULL rather than a truncated number.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    d = strip_ws(c).try_cast("decimal(38,10)")
+    if dtype in ("int", "bigint", "smallint", "tinyint", "long", "integer"):
+        return F.when(d == F.floor(d), d.try_cast(dtype))
+    return d.try_cast(dtype)

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from planforge.operators.keys import (
     DUPLICATE_KEY_MESSAGE,
@@ -111,6 +112,67 @@ def saved_table(target: DataFrame, base: DataFrame, draft: DataFrame,
     )
 
 
+class ColumnMismatchError(ValueError):
+    """Incoming rows do not have the table's set of columns."""
+
+
+def append_checked(table: DataFrame, incoming: DataFrame, keys: list[str] = PLAN_KEYS) -> DataFrame:
+    """Append ``incoming`` to ``table`` all or nothing.
+
+    Column names are trimmed and upper-cased; the two sets of names must be
+    equal (order is free).  The union must not repeat a normalised key
+    (NULL equal to NULL), whichever side the copies come from; otherwise
+    ``DuplicateKeyError`` carries every offending row.  The check reads the
+    union once; the returned union is lazy.
+    """
+    incoming = upper_columns(incoming)
+    if set(incoming.columns) != set(table.columns):
+        raise ColumnMismatchError(
+            f"columns differ: missing {sorted(set(table.columns) - set(incoming.columns))}, "
+            f"extra {sorted(set(incoming.columns) - set(table.columns))}"
+        )
+    union = table.unionByName(incoming)
+    marked = normalize_keys(
+        union.select("*", *[F.col(k).alias(f"_N_{k}") for k in keys]),
+        [f"_N_{k}" for k in keys if k != "YEAR"], "_N_YEAR" if "YEAR" in keys else None,
+    )
+    offending = duplicate_rows(marked, keys, match_on=[f"_N_{k}" for k in keys]).drop(
+        *[f"_N_{k}" for k in keys]
+    )
+    if not offending.isEmpty():
+        raise DuplicateKeyError("the appended rows repeat a key", offending)
+    return union
+
+
+def apply_edits(table: DataFrame, edits: DataFrame, keys: list[str] = PLAN_KEYS,
+                measures: list[str] = MONTHS) -> DataFrame:
+    """Apply a table of edits, at most one per key, with an OP column.
+
+    'update' and 'delete' remove the stored row of their key; 'insert' and
+    'update' add the edit's row.  The result must keep keys unique: an insert
+    of a key that stays stored, or two edits of one key, stop the job.
+    """
+    op = F.lower(F.col("OP"))
+    replaced = edits.where(op.isin("update", "delete"))
+    added = edits.where(op.isin("insert", "update")).select(*keys, *measures)
+    result = key_match(table.select(*keys, *measures), replaced, keys, "left_anti").unionByName(added)
+    counted = result.groupBy(*keys).agg(F.count(F.lit(1)).alias("_N"), *[F.max(m).alias(m) for m in measures])
+    return counted.where(fail_if(F.col("_N") > 1, f"{DUPLICATE_KEY_MESSAGE}: edits repeat a key")).drop("_N")
+
+
+def insert_row(spark, table: DataFrame, row: dict, keys: list[str] = PLAN_KEYS,
+               measures: list[str] = MONTHS) -> tuple[DataFrame, DataFrame]:
+    """Add one row (a dict of key and month values) unless its key is stored.
+
+    Returns ``(table_after, refused)`` as ``insert_rows`` does.
+    """
+    fields = {f.name: f for f in table.schema.fields}
+    cols = [*keys, *measures]
+    schema = T.StructType([fields[c] for c in cols])
+    one = spark.createDataFrame([tuple(row.get(c) for c in cols)], schema).withColumn("_SEQ", F.lit(0))
+    return insert_rows(table, one, ["_SEQ"], keys, measures)
+
+
 def prepare(df: DataFrame) -> DataFrame:
     """Upper-case column names and normalise the key columns."""
     return normalize_keys(upper_columns(df))
