@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planforge.functions.formats import format_dollars
-from planforge.functions.text import strip_ws, whole_number
+from planforge.functions.text import whole_number
 from planforge.schema import REGIONS, SALES_COLUMNS, TOTAL_MEASURES
 
 ALL = "All"
@@ -198,7 +198,3 @@ def unparsed_years(raw: DataFrame, year: str = "YEAR") -> DataFrame:
 def yearly_by(df: DataFrame, by: str, year: str = "YEAR", measure: str = "GLOBAL_SALES") -> DataFrame:
     """Sum of ``measure`` per (by, year); NULL in either is its own value."""
     return df.groupBy(by, year).agg(F.sum(measure).alias(measure))
-
-
-def trimmed_text(col: str) -> Column:
-    return strip_ws(col)

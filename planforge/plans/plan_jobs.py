@@ -13,7 +13,7 @@ from planforge.operators.keys import (
     normalize_keys,
 )
 from planforge.functions.text import strip_ws
-from planforge.schema import MONTHS, PLAN_COLUMNS, PLAN_KEYS, TEXT_KEYS
+from planforge.schema import PLAN_COLUMNS, PLAN_KEYS, TEXT_KEYS
 from planforge.session import run_dir
 from planforge.sources.store import TableStore
 from planforge.sources.tables import read_table
@@ -260,8 +260,6 @@ def replace_options(store: TableStore, name: str, edited: DataFrame) -> DataFram
     return store.replace(name, edited)
 
 
-__all__ = [n for n in dir() if n.startswith(("plan_", "option_"))] + ["MONTHS"]
-
 
 # -- drafting and review -----------------------------------------------------
 def plan_next_year_draft(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from planforge.plans.plan_jobs import stored_plan
 from planforge.schema import MONTHS, PLAN_COLUMNS, PLAN_KEYS
 from planforge.session import run_dir
 from planforge.sources.store import TableStore
-from planforge.sources.tables import read_table
 from planforge.streaming.source import run_until_caught_up, stream_table
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -173,7 +172,3 @@ def plan_edit_stream_upsert(spark: SparkSession, data_dir: str, buckets: int = 1
                      store.path("_checkpoints/upsert"), buckets)
     run_until_caught_up(q)
     return current_plan(store)
-
-
-def edit_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "plan_edits")
