@@ -114,3 +114,22 @@ def test_upload_stream_equals_batch_append(spark, data_root):
             run_until_caught_up(upload_stream.start_ingest(stream_table(spark, watched, 1), plan, store,
                                                            f"{root}/cp"))
     same_rows(upload_stream.ingested_plan(store, plan), expected)
+
+
+def test_upload_batch_replay_changes_nothing(spark, data_root):
+    sf = f"{data_root}/sf0.01"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = TableStore(spark, f"{root}/store")
+    plan = plan_jobs.stored_plan(spark, sf)
+    upload_stream.init_key_index(store, plan, 4)
+    lines = read_table(spark, sf, "plan_uploads")
+    ids = [r[0] for r in lines.select("UPLOAD_ID", "UPLOADED_AT").distinct().orderBy("UPLOADED_AT", "UPLOAD_ID").collect()]
+    first, second = lines.where(F.col("UPLOAD_ID").isin(ids[:2])), lines.where(F.col("UPLOAD_ID").isin(ids[2:]))
+    upload_stream.ingest_batch(store, first, 0, False, 4)
+    upload_stream.ingest_batch(store, second, 1, False, 4)
+    before = canon_rows(upload_stream.ingested_plan(store, plan).collect())
+    index_before = canon_rows(store.read(upload_stream.KEY_INDEX).collect())
+    upload_stream.ingest_batch(store, second, 1, False, 4)  # a replay of batch 1 after a stop
+    assert canon_rows(upload_stream.ingested_plan(store, plan).collect()) == before
+    assert canon_rows(store.read(upload_stream.KEY_INDEX).collect()) == index_before
+    same_rows(upload_stream.ingested_plan(store, plan), upload_jobs.plan_csv_append(spark, sf))
