@@ -89,6 +89,19 @@ def delete_by_keys(target: DataFrame, removed: DataFrame, keys: list[str] = PLAN
     return key_match(target, removed, keys, "left_anti", distinct_other=distinct)
 
 
+def _save_merge(target: DataFrame, base: DataFrame, draft: DataFrame, keys: list[str],
+                measures: list[str]) -> tuple[DataFrame, object, object]:
+    """Per key: the merge of target rows, base keys and draft rows, guarded
+    against repeated draft keys; returns it with the 'insert' and 'keep'
+    conditions."""
+    m = _keyed_merge([(target, True), (base.select(*keys), False), (draft, True)], keys, measures)
+    insert = ~_any_null(keys) & (F.col("_N2") >= 1)
+    deleted = (F.col("_N1") >= 1) & (F.col("_N2") == 0)
+    keep = (F.col("_N0") >= 1) & ~insert & ~deleted
+    m = m.where(fail_if(insert & (F.col("_N2") > 1), f"{DUPLICATE_KEY_MESSAGE}: draft repeats a key"))
+    return m, insert, keep
+
+
 def saved_table(target: DataFrame, base: DataFrame, draft: DataFrame,
                 keys: list[str] = PLAN_KEYS, measures: list[str] = MONTHS) -> DataFrame:
     """Content of the target after saving ``draft`` that was edited from ``base``.
@@ -102,16 +115,29 @@ def saved_table(target: DataFrame, base: DataFrame, draft: DataFrame,
     One aggregation over target rows, base keys and draft rows decides every
     key, so each input is read once and shuffled once.
     """
-    m = _keyed_merge([(target, True), (base.select(*keys), False), (draft, True)], keys, measures)
-    insert = ~_any_null(keys) & (F.col("_N2") >= 1)
-    deleted = (F.col("_N1") >= 1) & (F.col("_N2") == 0)
-    keep = (F.col("_N0") >= 1) & ~insert & ~deleted
-    m = m.where(fail_if(insert & (F.col("_N2") > 1), f"{DUPLICATE_KEY_MESSAGE}: draft repeats a key"))
+    m, insert, keep = _save_merge(target, base, draft, keys, measures)
     return m.where(insert | keep).select(
         *keys, *[F.when(insert, F.col(f"_V2_{c}")).otherwise(F.col(f"_V0_{c}")).alias(c) for c in measures]
     )
 
 
+def changed_partitions(target: DataFrame, base: DataFrame, draft: DataFrame, partition_by: str,
+                       keys: list[str] = PLAN_KEYS, measures: list[str] = MONTHS) -> DataFrame:
+    """Per value of ``partition_by`` (a key column) that a save changes:
+    ROWS_AFTER, the number of keys it will hold after the save.
+
+    A value changes when one of its keys is inserted, deleted, or replaced
+    by different months.  The result has one small row per changed value.
+    """
+    m, insert, keep = _save_merge(target, base, draft, keys, measures)
+    differs = reduce(lambda a, b: a | b, [~F.col(f"_V0_{c}").eqNullSafe(F.col(f"_V2_{c}")) for c in measures])
+    deleted = ~insert & ~keep & (F.col("_N0") >= 1)
+    changed = (insert & ((F.col("_N0") == 0) | differs)) | deleted
+    return m.groupBy(partition_by).agg(
+        F.max(changed.cast("int")).alias("_CHANGED"), F.count(F.when(insert | keep, 1)).alias("ROWS_AFTER")
+    ).where(F.col("_CHANGED") == 1).drop("_CHANGED")
+
+
 class ColumnMismatchError(ValueError):
     """Incoming rows do not have the table's set of columns."""
 
@@ -179,24 +205,47 @@ def prepare(df: DataFrame) -> DataFrame:
 
 
 def save_changes(store: TableStore, name: str, base: DataFrame, draft: DataFrame,
-                 keys: list[str] = PLAN_KEYS, measures: list[str] = MONTHS) -> DataFrame:
+                 keys: list[str] = PLAN_KEYS, measures: list[str] = MONTHS,
+                 partition_by: str | None = None) -> DataFrame:
     """Save ``draft`` over table ``name`` and return the table read back.
 
-    The whole new content is written to a run-unique stage and swapped in
-    only when complete, so a stop leaves the old table or the new one.  On a
+    The new content is written to a run-unique stage and swapped in only
+    when complete, so a stop leaves the old table or the new one.  On a
     repeated draft key nothing is written and ``DuplicateKeyError`` carries
     the offending draft rows.
+
+    With ``partition_by`` (a key column the table is partitioned by, such
+    as FORECAST) a first pass finds the partitions the save changes, and
+    only those are recomputed (reading just their partitions) and swapped
+    in; the others are not rewritten.  A save that would empty a partition
+    replaces the whole table instead.
     """
     base_n, draft_n = prepare(base), prepare(draft)
-    target = normalize_keys(store.read(name))
-    result = saved_table(target, base_n, draft_n, keys, measures)
-    try:
-        return store.replace(name, result)
-    except Exception as err:  # the in-plan guard aborts the staged write
+    target = normalize_keys(store.read(name)).select(*keys, *measures)
+
+    def refused(err: Exception) -> Exception:
         if DUPLICATE_KEY_MESSAGE in str(err):
             offending = duplicate_rows(drop_null_keys(draft_n, keys), keys)
-            raise DuplicateKeyError("draft repeats a key; nothing was saved", offending) from None
-        raise
+            return DuplicateKeyError("draft repeats a key; nothing was saved", offending)
+        return err
+
+    try:
+        if partition_by is not None:
+            parts = changed_partitions(target, base_n, draft_n, partition_by, keys, measures).collect()
+            values = [r[0] for r in parts]
+            if not parts:
+                return store.read(name).select(*keys, *measures)
+            if all(r.ROWS_AFTER > 0 for r in parts) and None not in values:
+                sel = F.col(partition_by).isin(values)
+                result = saved_table(target.where(sel), base_n.where(sel), draft_n.where(sel), keys, measures)
+                store.replace_partitions(name, result, partition_by)
+                return store.read(name).select(*keys, *measures)
+        result = saved_table(target, base_n, draft_n, keys, measures)
+        if partition_by is not None:
+            return store.replace_table_partitioned(name, result, partition_by).select(*keys, *measures)
+        return store.replace(name, result)
+    except Exception as err:  # the in-plan guard aborts the pass before anything is written
+        raise refused(err) from None
 
 
 def replace_checked(store: TableStore, name: str, result: DataFrame, what: str,

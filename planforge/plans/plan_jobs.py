@@ -36,11 +36,16 @@ def option_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "option_values")
 
 
-def managed_plan(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+def managed_plan(spark: SparkSession, data_dir: str, job: str, partition_by: str | None = None) -> TableStore:
     """A run-unique store holding a copy of the stored plan as table
-    ``forecast_plan``: the table a job then changes in place."""
+    ``forecast_plan``: the table a job then changes in place.  With
+    ``partition_by`` the copy has normalised keys and is partitioned by that
+    key column, so later saves rewrite only the partitions they change."""
     store = TableStore(spark, run_dir(spark, job))
-    store.replace("forecast_plan", stored_plan(spark, data_dir))
+    if partition_by:
+        store.replace("forecast_plan", _normalized(stored_plan(spark, data_dir)), partition_by=partition_by)
+    else:
+        store.replace("forecast_plan", stored_plan(spark, data_dir))
     return store
 
 
@@ -94,7 +99,13 @@ def plan_base_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_save_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the draft over a managed copy of the stored plan; read it back."""
+    """Save the draft over a managed copy of the stored plan; read it back.
+
+    The draft edits every forecast version of the stored plan, so the save
+    replaces the table in one pass.  (For drafts that touch few versions,
+    ``changes.save_changes(..., partition_by="FORECAST")`` on a table
+    partitioned by version rewrites only the versions that change.)
+    """
     store = managed_plan(spark, data_dir, "plan_save_changes")
     base = stored_plan(spark, data_dir)
     return changes.save_changes(store, "forecast_plan", base, draft_plan(spark, data_dir))

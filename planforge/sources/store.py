@@ -124,7 +124,11 @@ class TableStore:
         run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         return f"{self.root}/{STAGING}/{self._escape(name)}-{run}"
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace_table_partitioned(self, name: str, df: DataFrame, column: str) -> DataFrame:
+        """Replace table ``name`` whole with ``df`` written partitioned by ``column``."""
+        return self.replace(name, df, partition_by=column)
+
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace table ``name`` with ``df`` and return it read back.
 
         ``df`` may read the table it replaces: the stage is written in full
@@ -133,7 +137,10 @@ class TableStore:
         """
         self._recover(name)
         stage = self._new_stage(name)
-        df.write.mode("overwrite").parquet(f"{stage}/new")
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{stage}/new")
         live = self.path(name)
         if self._exists(live):
             self._move(live, f"{stage}/old")
