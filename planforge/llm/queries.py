@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planforge.llm import token_counts, token_files
+from planforge.llm import simhash, token_counts, token_files
 from planforge.session import run_dir
 
 CONTEXT_TOKENS = 512
@@ -40,3 +40,8 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         _table(spark, data_dir, "documents"), folder, _tokenizer("byte_bpe_50k.json"), END_ID
     )
     return token_files.read_token_files(parts, folder)
+
+
+def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose fingerprints over four-word shingles differ in at most four bits."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
