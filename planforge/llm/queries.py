@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planforge.llm import simhash, token_counts, token_files
+from planforge.llm import sharding, simhash, token_counts, token_files, vector_links
 from planforge.session import run_dir
 
 CONTEXT_TOKENS = 512
@@ -45,3 +45,15 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose fingerprints over four-word shingles differ in at most four bits."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings by cosines of at least 0.9 and keep one of each group."""
+    return vector_links.link_vectors(_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents into eight training shards of nearly equal bytes."""
+    return sharding.shard(_table(spark, data_dir, "documents"), shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
