@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planforge.llm import sharding, simhash, token_counts, token_files, vector_links
+from planforge.llm import decontamination, sharding, simhash, token_counts, token_files, vector_links, warc
 from planforge.session import run_dir
 
 CONTEXT_TOKENS = 512
@@ -57,3 +57,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard(_table(spark, data_dir, "documents"), shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each document repeats benchmark items, and mark the contaminated ones."""
+    found = decontamination.find_benchmark_words(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.contaminated().alias("contaminated"),
+    )
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files and list their records as read back."""
+    folder = run_dir(spark, "archives")
+    manifest = warc.write_archives(_table(spark, data_dir, "pages"), folder, date="2026-01-01T00:00:00Z")
+    return warc.read_archives(manifest, folder)
