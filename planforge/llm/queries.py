@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planforge.llm import decontamination, sharding, simhash, token_counts, token_files, vector_links, warc
+from planforge.llm import (
+    decontamination,
+    language_id,
+    piece_codec,
+    sharding,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+    vector_links,
+    warc,
+)
 from planforge.session import run_dir
 
 CONTEXT_TOKENS = 512
@@ -77,3 +88,50 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "archives")
     manifest = warc.write_archives(_table(spark, data_dir, "pages"), folder, date="2026-01-01T00:00:00Z")
     return warc.read_archives(manifest, folder)
+
+
+def _held_out() -> Column:
+    """A fixed quarter of the documents, which no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, having learned from three quarters of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return predict_languages(docs, docs).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def predict_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to documents, learning from labelled ones that aren't held out."""
+    vocabulary = piece_codec.PieceVocabulary(_tokenizer("piece_bpe_32k.model"))
+    return language_id.add_language(docs, language_id.fit(labelled.where(~_held_out()), vocabulary.pieces))
+
+
+TOXIC_SCORE = 0.3
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, having learned from labelled documents that aren't held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return predict_toxicity(docs, _table(spark, data_dir, "labels")).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
+
+
+def predict_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the toxicity ``score`` to documents, learning from those with a label that aren't held out."""
+    labelled = docs.select("doc_id", "text").where(~_held_out()).join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    return toxicity.add_toxicity(docs, toxicity.fit(labelled))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as SentencePiece ids, decode them again and compare."""
+    model = _tokenizer("piece_bpe_32k.model")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = piece_codec.decode(piece_codec.encode(docs, model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        F.crc32(F.array_join("piece_ids", " ").cast("binary")).alias("ids_crc32"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
