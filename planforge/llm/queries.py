@@ -25,7 +25,7 @@ CONTEXT_TOKENS = 512
 END_ID = 2
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -36,7 +36,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size every document in bytes and tokens, and mark those longer than a model's context."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return token_counts.count_tokens(docs, _tokenizer("byte_bpe_50k.json")).select(
+    return token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json")).select(
         "doc_id",
         token_counts.utf8_length("text").alias("n_bytes"),
         "n_tokens",
@@ -48,7 +48,7 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token-id files for training, and list each document as read back from them."""
     folder = run_dir(spark, "token-files")
     parts = token_files.write_token_files(
-        _table(spark, data_dir, "documents"), folder, _tokenizer("byte_bpe_50k.json"), END_ID
+        _table(spark, data_dir, "documents"), folder, tokenizer("byte_bpe_50k.json"), END_ID
     )
     return token_files.read_token_files(parts, folder)
 
@@ -103,7 +103,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to documents, learning from labelled ones that aren't held out."""
-    vocabulary = piece_codec.PieceVocabulary(_tokenizer("piece_bpe_32k.model"))
+    vocabulary = piece_codec.PieceVocabulary(tokenizer("piece_bpe_32k.model"))
     return language_id.add_language(docs, language_id.fit(labelled.where(~_held_out()), vocabulary.pieces))
 
 
@@ -120,13 +120,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the toxicity ``score`` to documents, learning from those with a label that aren't held out."""
-    labelled = docs.select("doc_id", "text").where(~_held_out()).join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
-    return toxicity.add_toxicity(docs, toxicity.fit(labelled))
+    return toxicity.add_toxicity(docs, toxicity.fit(docs, labels.where(~_held_out())))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as SentencePiece ids, decode them again and compare."""
-    model = _tokenizer("piece_bpe_32k.model")
+    model = tokenizer("piece_bpe_32k.model")
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     decoded = piece_codec.decode(piece_codec.encode(docs, model), model)
     return decoded.select(

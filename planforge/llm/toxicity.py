@@ -123,16 +123,20 @@ def _toxic_beginnings(rows: DataFrame) -> list[str]:
     return [r.start for r in best.collect()]
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label", fitted_rows: int = FITTED_ROWS) -> ToxicityModel:
-    """Learn from rows with label 1 (toxic) or 0; others are passed over.
-
-    About ``fitted_rows`` random rows are read.  A quarter of the different
-    texts calibrates the trees that the others grow.
+def fit(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", fitted_rows: int = FITTED_ROWS
+) -> ToxicityModel:
+    """Learn from documents whose id has the label 1 (toxic) or 0 in ``labels``; others are passed over.
+
+    About ``fitted_rows`` random labels are used, few enough to go to where
+    the documents are.  A quarter of the different texts calibrates the trees
+    that the others grow.
     """
-    shared_dir(labelled.sparkSession)
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("double").alias("label")).where("label in (0, 1)")
-    total = rows.count()
-    rows = rows.sample(min(1.0, fitted_rows / max(total, 1)), seed=1).checkpoint()
+    shared_dir(docs.sparkSession)
+    usable = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("double").alias("label")).where("label in (0, 1)")
+    drawn = usable.sample(min(1.0, fitted_rows / max(usable.count(), 1)), seed=1)
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(drawn), "doc_id").drop("doc_id").checkpoint()
     classes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(classes) < 2:
         return ToxicityModel([], constant=max(classes, default=0.0))
