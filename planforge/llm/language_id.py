@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Expected number of labelled documents of each language that the model is fitted on.
-FITTED_DOCS = 400
+FITTED_DOCS = 150
 ROUNDS = 4
+# Letter runs that are fitted together, which bounds the driver's memory.
+RUNS_TOGETHER = 10_000
 # Added to every piece's count, so that no language rules a piece out.
 SMOOTHING = 0.02
 # Longer runs of letters are scored in parts of this length.
@@ -155,20 +157,22 @@ def fit(labelled: DataFrame, pieces: Iterable[str], text: str = "text", lang: st
     counts[np.searchsorted(runs, found["run"]), np.searchsorted(languages, found["lang"])] = found["count"]
     lattice = PieceLattice(pieces)
     weights = np.full((lattice.size, len(languages)), 1 / lattice.size)
-    if runs:
-        forward = lattice.edges(runs)
-        start, end, piece, _, ends, lengths = forward
-        backward = _reversed(forward)
-        run = np.repeat(np.arange(len(runs)), lengths + 1)
-        for _ in range(ROUNDS):
-            before, after = lattice.sums(forward, weights), lattice.sums(backward, weights)[_mirror(ends, lengths)]
-            share = (counts / before[ends])[run[start]]
-            uses = before[start] * weights[piece] * after[end] * share
-            totals = np.stack([np.bincount(piece, column, lattice.size) for column in uses.T], axis=1) + SMOOTHING
-            weights = totals / totals.sum(axis=0)
+    blocks = [(lattice.edges(runs[at : at + RUNS_TOGETHER]), counts[at : at + RUNS_TOGETHER]) for at in range(0, len(runs), RUNS_TOGETHER)]
+    for _ in range(ROUNDS if runs else 0):
+        totals = sum(_expected_uses(lattice, edges, weights, own) for edges, own in blocks) + SMOOTHING
+        weights = totals / totals.sum(axis=0)
     return LanguageModel(lattice, [str(x) for x in languages], weights)
 
 
+def _expected_uses(lattice: PieceLattice, edges: tuple[np.ndarray, ...], weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each language is expected to use each piece, when its runs come as often as ``counts`` says."""
+    start, end, piece, _, ends, lengths = edges
+    before, after = lattice.sums(edges, weights), lattice.sums(_reversed(edges), weights)[_mirror(ends, lengths)]
+    share = (counts / before[ends])[np.repeat(np.arange(len(lengths)), lengths + 1)[start]]
+    uses = before[start] * weights[piece] * after[end] * share
+    return np.stack([np.bincount(piece, column, lattice.size) for column in uses.T], axis=1)
+
+
 def _mirror(ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For every position the one as far from its run's other end."""
     return np.repeat(2 * ends - lengths, lengths + 1) - np.arange(ends[-1] + 1)
