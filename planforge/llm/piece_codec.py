@@ -244,7 +244,9 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "piece_ids", into: st
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [None if row is None else vocabulary.decode(row) for row in part.column(column).to_pylist()]
+                rows = part.column(column)
+                ids, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+                texts = [vocabulary.decode(own.tolist()) if known else None for own, known in zip(np.split(ids, ends[:-1]), rows.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.select(*kept).mapInArrow(decoded, schema)
