@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -206,6 +207,12 @@ class PieceEncoder:
         return [b"".join(map(self._words.__getitem__, words)) for words in parts]
 
 
+@cache
+def _encoder(model_path: str) -> PieceEncoder:
+    """One for all tasks of a Python worker, so that they share its remembered words."""
+    return PieceEncoder(model_path)
+
+
 def encode(docs: DataFrame, model_path: str, text: str = "text", into: str = "piece_ids") -> DataFrame:
     """Add each row's whole text as piece ids, without begin and end marks.
 
@@ -217,7 +224,7 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", into: str = "pi
     column = [c.lower() for c in kept].index(text.lower())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model_path)
+        encoder = _encoder(model_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -94,6 +95,12 @@ class _Remembered(dict):
         return value
 
 
+@cache
+def _counter(tokenizer_path: str) -> TokenCounter:
+    """One for all tasks of a Python worker, so that they share its remembered words."""
+    return TokenCounter(tokenizer_path)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of each row's whole text as column ``into``.
 
@@ -106,7 +113,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", into:
     texts = kept.index(next(c for c in kept if c.lower() == text.lower()))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(tokenizer_path)
+        counter = _counter(tokenizer_path)
         for batch in batches:
             counts = pa.array([counter(t.as_py() or "") for t in batch.column(texts)], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, counts], names=schema.names)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -24,7 +25,7 @@ from planforge.llm import bpe_text
 from planforge.llm.shared_files import Draft, open_store
 
 # The ids of so many different words are remembered by each Python worker.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 800_000
 NO_ID = np.iinfo("<i8").min
 
 
@@ -48,7 +49,7 @@ class TextEncoder:
         found = self._library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+    def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
         for text in texts:
             if self._special.search(text):
                 yield self._ids([text])[0]
@@ -61,6 +62,12 @@ class TextEncoder:
             yield self._ids([first])[0] + b"".join(map(self._spaced.__getitem__, spaced))
 
 
+@cache
+def _encoder(tokenizer_path: str) -> TextEncoder:
+    """One for all tasks of a Python worker, so that they share its remembered words."""
+    return TextEncoder(tokenizer_path)
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -78,7 +85,7 @@ def write_token_files(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(tokenizer_path)
+        encode = _encoder(tokenizer_path)
         end = np.array([end_id], encode.dtype).tobytes()
         store, path = open_store(folder)
         part = TaskContext.get().partitionId()
@@ -91,7 +98,7 @@ def write_token_files(
                 files = [Draft(store, path, f"{part:08d}.{kind}") for kind in ("bin", "idx", "ids")]
                 files[1].write(np.zeros(1, "<u8").tobytes())
             ends = []
-            for ids in encode(batch.column(1).to_pylist()):
+            for ids in encode(text.as_py() for text in batch.column(1)):
                 files[0].write(ids)
                 files[0].write(end)
                 n_tokens += len(ids) // encode.dtype.itemsize + 1
