@@ -43,12 +43,25 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
         special = bpe_text.special_strings(bpe_text.load(tokenizer_path))
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self._white = re.compile(r"\s")
+        self._line_end = self._library.token_to_id(bpe_text.byte_symbols()[ord("\n")])
         self._spaced: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
+    def _remember(self, parts: list[str]) -> None:
+        """Encode words that follow a space: those without white space in one text, a line each."""
+        plain = [part for part in parts if part and not self._white.search(part)]
+        if plain:
+            ids = np.frombuffer(self._ids(["\n".join(" " + part for part in plain)])[0], self.dtype)
+            ends = np.r_[np.flatnonzero(ids == self._line_end), len(ids)]
+            starts = np.r_[0, ends[:-1] + 1]
+            self._spaced.update((part, ids[a:b].tobytes()) for part, a, b in zip(plain, starts.tolist(), ends.tolist()))
+        if other := [part for part in parts if part not in self._spaced]:
+            self._spaced.update(zip(other, self._ids([" " + part for part in other])))
+
     def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
         for text in texts:
             if self._special.search(text):
@@ -58,7 +71,7 @@ class TextEncoder:
             if len(self._spaced) > REMEMBERED_WORDS:
                 self._spaced.clear()
             if new := list(set(spaced).difference(self._spaced)):
-                self._spaced.update(zip(new, self._ids([" " + part for part in new])))
+                self._remember(new)
             yield self._ids([first])[0] + b"".join(map(self._spaced.__getitem__, spaced))
 
 
