@@ -8,7 +8,7 @@ is looked up, and the change is measured:
 * LOG_CHANGE: ln((|NEW_TOTAL| + 1) / (|OLD_TOTAL| + 1)), the size and
   direction of the change on a scale that treats 100 -> 200 like 1000 -> 2000;
 * SCORE: the robust z-score of LOG_CHANGE among the edits of the same
-  METRIC, (x - median) / (IQR / 1.349), the interquartile range scaled to
+  METRIC that change a stored row, or among those that bring a new key, (x - median) / (IQR / 1.349), the interquartile range scaled to
   the standard deviation of a normal distribution; quartiles come from one
   approximate-quantile aggregation per metric.  NULL for deletes and when
   the spread is zero;
@@ -59,10 +59,10 @@ def edit_anomaly_scores(edits: DataFrame, plan: DataFrame, threshold: float = 3.
                F.log((F.abs(F.col("NEW_TOTAL").cast("double")) + 1)
                      / (F.abs(F.coalesce(F.col("OLD_TOTAL"), F.lit(0)).cast("double")) + 1))),
     )
-    quartiles = measured.where(F.col("LOG_CHANGE").isNotNull()).groupBy("METRIC").agg(
+    quartiles = measured.where(F.col("LOG_CHANGE").isNotNull()).groupBy("METRIC", "KEY_STORED").agg(
         F.percentile_approx("LOG_CHANGE", [0.25, 0.5, 0.75], accuracy).alias("_Q")
-    ).select("METRIC", F.col("_Q")[1].alias("_MED"), (F.col("_Q")[2] - F.col("_Q")[0]).alias("_IQR"))
-    scored = measured.join(quartiles, "METRIC", "left").withColumn(
+    ).select("METRIC", "KEY_STORED", F.col("_Q")[1].alias("_MED"), (F.col("_Q")[2] - F.col("_Q")[0]).alias("_IQR"))
+    scored = measured.join(quartiles, ["METRIC", "KEY_STORED"], "left").withColumn(
         "SCORE",
         F.when(F.col("_IQR") > 0, (F.col("LOG_CHANGE") - F.col("_MED")) / (F.col("_IQR") / F.lit(1.349))),
     )

@@ -36,7 +36,8 @@ def append_rows(df: DataFrame, incoming: DataFrame) -> DataFrame:
 def _keyed_merge(parts: list[tuple[DataFrame, bool]], keys: list[str], measures: list[str]) -> DataFrame:
     """Union the inputs, tagged 0, 1, ..., and reduce them by key in one
     aggregation: per key, each input's row count (``_N<i>``) and, for inputs
-    flagged True, its measures (``_V<i>_<m>``, the max over its rows).
+    flagged True, the measures of one whole row (``_V<i>_<m>``): the greatest,
+    compared month by month with NULL lowest, where rows share a key.
 
     Grouping treats NULL key parts as equal, map-side combine applies, and
     each input is scanned once.
@@ -52,8 +53,9 @@ def _keyed_merge(parts: list[tuple[DataFrame, bool]], keys: list[str], measures:
     aggs = [F.count(F.when(src == i, 1)).alias(f"_N{i}") for i in range(len(parts))]
     for i, (_, with_measures) in enumerate(parts):
         if with_measures:
-            aggs += [F.max(F.when(src == i, F.col(m))).alias(f"_V{i}_{m}") for m in measures]
-    return union.groupBy(*keys).agg(*aggs)
+            aggs.append(F.max(F.when(src == i, F.struct(*measures))).alias(f"_V{i}"))
+    values = [F.col(f"_V{i}")[m].alias(f"_V{i}_{m}") for i, (_, own) in enumerate(parts) if own for m in measures]
+    return union.groupBy(*keys).agg(*aggs).select(*keys, *[f"_N{i}" for i in range(len(parts))], *values)
 
 
 def _any_null(keys: list[str]):

@@ -43,12 +43,22 @@ def _months_differ(measures: list[str]) -> Column:
     )
 
 
+def _rows_differ(measures: list[str]) -> Column:
+    """Whether any two of the aggregated rows have a different month."""
+    filled = {m: F.count(m) for m in measures}
+    return reduce(
+        lambda a, b: a | b,
+        [F.coalesce(F.min(m) != F.max(m), F.lit(False)) | ((filled[m] > 0) & (filled[m] < F.count("*"))) for m in measures],
+    )
+
+
 def compare(base: DataFrame, draft: DataFrame, keys: list[str] = PLAN_KEYS,
             measures: list[str] = MONTHS, require_unique: bool = True) -> DataFrame:
     """One row per key on either side: its CHANGE_TYPE, side counts and both
     sides' measures (``_B_<m>``, ``_D_<m>``).
 
     With ``require_unique`` a key repeated on either side stops the job.
+    Without it, a key whose rows on both sides aren't all alike is updated.
     """
     side = F.col("_SIDE")
     both = base.select(*keys, *measures, F.lit(0).alias("_SIDE")).unionByName(
@@ -59,6 +69,7 @@ def compare(base: DataFrame, draft: DataFrame, keys: list[str] = PLAN_KEYS,
         F.count(F.when(side == 1, 1)).alias("_ND"),
         *[F.max(F.when(side == 0, F.col(m))).alias(f"_B_{m}") for m in measures],
         *[F.max(F.when(side == 1, F.col(m))).alias(f"_D_{m}") for m in measures],
+        *([] if require_unique else [_rows_differ(measures).alias("_DIFFER")]),
     )
     if require_unique:
         agg = agg.where(
@@ -68,7 +79,7 @@ def compare(base: DataFrame, draft: DataFrame, keys: list[str] = PLAN_KEYS,
     change = (
         F.when(F.col("_NB") == 0, F.lit(ADDED))
         .when(F.col("_ND") == 0, F.lit(REMOVED))
-        .when(_months_differ(measures), F.lit(UPDATED))
+        .when(_months_differ(measures) if require_unique else F.col("_DIFFER"), F.lit(UPDATED))
         .otherwise(F.lit(UNCHANGED))
     )
     return agg.withColumn("CHANGE_TYPE", change)

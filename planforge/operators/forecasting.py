@@ -5,7 +5,9 @@ Method (seasonal naive with a clipped year-on-year trend), per normalised
 
 1. History: for each year and month, the mean of the non-NULL figures over
    all forecast versions that plan it (a consensus of the versions).
-2. Base year L: the latest year with a figure; the draft is for L + 1.
+2. Base year L: the series' latest year with a figure.  The draft is for one
+   year, by default the one after the plan's latest figure; a series that
+   ended earlier is carried forward from its own base year.
 3. Growth g: the sum of L's months divided by the sum of the same months in
    L - 1, counting only months filled in both years, clipped to
    [min_growth, max_growth]; 1 when no such month exists or the earlier sum
@@ -30,8 +32,8 @@ SERIES = ["PRODUCT", "METRIC"]
 
 
 def next_year_draft(plan: DataFrame, version: str = "DRAFT", min_growth: float = 0.5,
-                    max_growth: float = 2.0) -> DataFrame:
-    """Plan rows for next year, one per (PRODUCT, METRIC), FORECAST ``version``.
+                    max_growth: float = 2.0, year: int | None = None) -> DataFrame:
+    """Plan rows for ``year``, one per (PRODUCT, METRIC), FORECAST ``version``.
 
     ``plan`` must have normalised keys.  Output: the plan columns plus
     BASE_YEAR (L) and GROWTH (g).  Figures are computed in double precision
@@ -44,6 +46,8 @@ def next_year_draft(plan: DataFrame, version: str = "DRAFT", min_growth: float =
     """
     series = Window.partitionBy(*SERIES)
     long = months_long(plan, PLAN_KEYS).where(F.col("VALUE").isNotNull())
+    if year is None:
+        year = (long.agg(F.max("YEAR")).first()[0] or 0) + 1
     hist = long.groupBy(*SERIES, "YEAR", "MONTH").agg(F.avg(F.col("VALUE").cast("double")).alias("V"))
     hist = hist.withColumn("L", F.max("YEAR").over(series)).withColumn("REL", F.col("YEAR") - F.col("L"))
     per_month = hist.groupBy(*SERIES, "L", "MONTH").agg(
@@ -61,7 +65,7 @@ def next_year_draft(plan: DataFrame, version: str = "DRAFT", min_growth: float =
         *[F.max(F.when(F.col("MONTH") == i + 1, F.col("NEXT"))).alias(m) for i, m in enumerate(MONTHS)]
     )
     return wide.select(
-        F.lit(version).alias("FORECAST"), (F.col("L") + 1).cast("int").alias("YEAR"), *SERIES,
+        F.lit(version).alias("FORECAST"), F.lit(year).cast("int").alias("YEAR"), *SERIES,
         *[F.round(F.col(m), 4).cast("decimal(18,4)").alias(m) for m in MONTHS],
         F.col("L").cast("int").alias("BASE_YEAR"), "GROWTH",
     )

@@ -137,7 +137,8 @@ def plan_insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = TableStore(spark, run_dir(spark, "plan_insert_rows"))
     table = _normalized(stored_plan(spark, data_dir))
-    candidates = edits.normalize_events(edit_log(spark, data_dir)).where(F.col("OP") == "insert")
+    events = edit_log(spark, data_dir).dropDuplicates(["EDIT_ID"])  # events may be delivered twice
+    candidates = edits.normalize_events(events).where(F.col("OP") == "insert")
     result, refused = changes.insert_rows(table, candidates, edits.EVENT_ORDER)
     store.replace("refused_inserts", refused)
     return store.replace("forecast_plan", result)

@@ -52,6 +52,12 @@ def sales_regional_trend(spark: SparkSession, data_dir: str, genre: str = report
     return reports.regional_trend(df, raw_year=True)
 
 
+def sales_publisher_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global sales per publisher, whatever the case and outer spaces of its name."""
+    publisher = F.lower(strip_ws("PUBLISHER")).alias("PUBLISHER")
+    return raw_sales(spark, data_dir).groupBy(publisher).agg(F.sum("GLOBAL_SALES").alias("GLOBAL_SALES"))
+
+
 def sales_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_parsed_year(raw_sales(spark, data_dir))
 

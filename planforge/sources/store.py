@@ -11,16 +11,17 @@ content, written in full to a stage, and swapped in with renames:
 
 Stages live under ``<root>/_staging/<table>-<run>/new``; Spark ignores folders
 starting with ``_`` when it lists a table.  A swap moves the live folder to
-``.../old`` and the complete stage into place.  If a run stops between the
-two renames, the next access finds the live folder missing and a complete
-stage (``_SUCCESS``) for it, and finishes the move, so readers see the old
-content or the new one, never a mix inside a folder.  Re-running a change
+``.../old`` and the complete stage into place.  If a run stops between two
+renames, the next access finds the complete stage (``_SUCCESS``) and finishes
+the swap, for all partitions that it holds, so readers see the old content or
+the new one, never a mix.  A later replacement puts older stages aside.  Re-running a change
 that is a pure function of its inputs (as every job here is) converges to
 the same content.
 
 A store deletes only folders it wrote itself: its stages, and replaced
 versions that the same store object wrote earlier.  A replaced version
-written by anyone else is moved to ``<root>/_retired/`` and kept.
+written by anyone else is moved to ``<root>/_retired/`` and kept there; its
+owner may delete that folder whenever no job runs.
 """
 
 from __future__ import annotations
@@ -94,7 +95,9 @@ class TableStore:
                 continue  # incomplete stage: the live content stays current
             if self._exists(f"{stage}/_PARTITIONED"):
                 for part in self._children(new):
-                    if "=" in part and not self._exists(f"{live}/{part}"):
+                    if "=" in part:  # the swap is finished whole, whichever rename came last
+                        if self._exists(f"{live}/{part}"):
+                            self._move(f"{live}/{part}", f"{stage}/old/{part}")
                         self._move(f"{new}/{part}", f"{live}/{part}")
             elif not self._exists(live):
                 self._move(new, live)
@@ -104,6 +107,12 @@ class TableStore:
                     self._move(f"{stage}/old", live)
                     break
 
+    def _retire_stages(self, name: str, before: str) -> None:
+        """Put unfinished stages older than ``before`` aside, so that they never come back."""
+        for stage in self._stages(name):
+            if stage < before:
+                self._move(stage, f"{self.root}/{RETIRED}/{stage.rsplit('/', 1)[1]}/stage")
+
     # -- reads -----------------------------------------------------------
     def exists(self, name: str) -> bool:
         self._recover(name)
@@ -148,6 +157,7 @@ class TableStore:
         if self._exists(f"{stage}/old"):
             self._drop_old(f"{stage}/old", live, stage)
         self._written.add(live)
+        self._retire_stages(name, stage)
         self._fs.delete(self._p(stage), True)  # the stage is this run's own folder
         return self.read(name)
 

@@ -21,7 +21,7 @@ def pandas_draft(plan: pd.DataFrame) -> dict:
                      var_name="M", value_name="V").dropna(subset=["V"])
     long["V"] = long["V"].astype(float)
     hist = long.groupby(["PRODUCT", "METRIC", "YEAR", "M"])["V"].mean().reset_index()
-    out = {}
+    out, year = {}, hist["YEAR"].max() + 1
     for (p, m), g in hist.groupby(["PRODUCT", "METRIC"]):
         last = g["YEAR"].max()
         cur = g[g.YEAR == last].set_index("M")["V"]
@@ -31,7 +31,7 @@ def pandas_draft(plan: pd.DataFrame) -> dict:
         growth = cur[common].sum() / sp if len(common) and sp > 0 else 1.0
         growth = min(max(growth, 0.5), 2.0)
         mean = g.groupby("M")["V"].mean()
-        out[(p, m)] = (last + 1, growth, {mm: (cur.get(mm, mean.get(mm, float("nan")))) * growth for mm in MONTHS})
+        out[(p, m)] = (year, growth, {mm: (cur.get(mm, mean.get(mm, float("nan")))) * growth for mm in MONTHS})
     return out
 
 
