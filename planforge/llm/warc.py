@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planforge.llm.shared_files import Draft, open_store
+from planforge.session import shared_dir
 
 # A file is closed once it has so many compressed bytes.
 FILE_BYTES = 64 << 20
 # Pages equal to another one are stored without their payload from this size on.
 REVISIT_BYTES = 1000
+# Up to so many repeated payloads (about 20 MB) are sent to the pages; with more, the pages are shuffled to them.
+SENT_DIGESTS = 200_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -77,14 +80,17 @@ def write_archives(
     others refer to it; rows that share that id are all stored.  The manifest,
     ``folder/manifest``, is written last: only files that it names count.
     """
+    shared_dir(pages.sparkSession)
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), payload.alias("payload")).withColumns(
         {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}
     )
     repeated = (
         rows.where(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("payload_digest")
-        .agg(F.max("page_id").alias("stored"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+        .agg(F.max("page_id").alias("stored"), F.count("*").alias("copies")).where("copies > 1").drop("copies").checkpoint()
     )
+    if repeated.count() <= SENT_DIGESTS:
+        repeated = F.broadcast(repeated)
     refers_to = F.when(~F.col("stored").eqNullSafe(F.col("page_id")), F.col("stored"))
     rows = rows.join(repeated, "payload_digest", "left").withColumn("refers_to", refers_to).drop("stored")
     rows = rows.withColumn("payload", F.expr("if(refers_to is null, payload, null)"))  # revisits travel light

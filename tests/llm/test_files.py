@@ -35,7 +35,7 @@ def test_token_files_and_counts(spark, tmp_path):
     assert token_files.read_token_files(empty, str(tmp_path / "none")).count() == 0
 
 
-def test_archives(spark, tmp_path):
+def test_archives(spark, tmp_path, monkeypatch):
     long = "é" * 700
     pages = [(1, "http://a/\r\nx", long), (2, None, long), (3, "http://b", long), (4, "http://c", "short"), (5, "http://d", "short"), (6, "u", None), (None, "v", "\r\n\r\nWARC/1.1"), (3, "http://b", long)]
     stored = spark.createDataFrame([(*p, 0) for p in pages], "page_id long, url string, html string, payload int")
@@ -45,6 +45,7 @@ def test_archives(spark, tmp_path):
     data = [(p, (h or "").encode()) for p, _, h in pages]
     revisit = lambda p, d: len(d) >= 1000 and p != 3
     assert found == sorted([(p, len(d), hashlib.sha1(d).hexdigest(), "revisit" if revisit(p, d) else "response", 3 if revisit(p, d) else None) for p, d in data], key=str)
+    monkeypatch.setattr(warc, "SENT_DIGESTS", 0)
     again = warc.write_archives(stored.repartition(2), str(tmp_path / "b"), "2026-01-01T00:00:00Z", file_bytes=600)
     for file in (r.file for r in again.collect()):
         assert (tmp_path / "a" / file).read_bytes() == (tmp_path / "b" / file).read_bytes()
