@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from planforge.functions.text import strip_ws
 from planforge.schema import PLAN_KEYS
 
 
@@ -68,3 +69,20 @@ def edited_options(options: DataFrame, columns: list[str] = PLAN_KEYS) -> DataFr
     return drop_blank_options(keep_columns(options, columns)).select(
         "COLUMN_NAME", F.col("VALUE").cast("string").alias("VALUE")
     )
+
+
+def extended_options(options: DataFrame, draft: DataFrame, columns: list[str] = PLAN_KEYS) -> DataFrame:
+    """The edited lists plus the key values that only ``draft`` uses.
+
+    Draft values are trimmed; NULL and empty ones are left out.  A value is
+    new if no listed value equals it without regard to case and outer spaces.
+    Of new values that differ in case only, the first by code point is added.
+    Listed values stay as stored.
+    """
+    listed = edited_options(options, columns)
+    used = drop_blank_options(
+        stack_options({c: draft.select(strip_ws(F.col(c).cast("string")).alias("VALUE")).distinct() for c in columns})
+    )
+    new = used.groupBy("COLUMN_NAME", F.lower("VALUE").alias("_FOLDED")).agg(F.min("VALUE").alias("VALUE"))
+    known = listed.select("COLUMN_NAME", F.lower(strip_ws("VALUE")).alias("_FOLDED")).distinct()
+    return listed.unionByName(new.join(known, ["COLUMN_NAME", "_FOLDED"], "left_anti").select("COLUMN_NAME", "VALUE"))

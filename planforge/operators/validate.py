@@ -31,23 +31,28 @@ def _cells(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     return cells.select(*keys, "_C.COLUMN_NAME", "_C.VALUE")
 
 
+def disallowed_values(df: DataFrame, options: DataFrame, columns: list[str] = PLAN_KEYS) -> DataFrame:
+    """Distinct (COLUMN_NAME, VALUE) of the key cells whose non-NULL value is not allowed.
+
+    Cells are reduced to distinct values before the first shuffle, so neither
+    the size of the table nor a value in most of its rows matters there.
+    """
+    used = _cells(df, [], columns).where(F.col("VALUE").isNotNull()).distinct()
+    return used.join(options.select("COLUMN_NAME", "VALUE"), ["COLUMN_NAME", "VALUE"], "left_anti")
+
+
 def domain_violations(df: DataFrame, options: DataFrame, columns: list[str] = PLAN_KEYS,
                       keys: list[str] = PLAN_KEYS) -> DataFrame:
     """Key cells whose non-NULL value is not allowed for their column.
 
     ``options`` holds (COLUMN_NAME, VALUE).  Matching is exact.  Listed
     columns that ``df`` lacks are skipped; a column without allowed values
-    makes every non-NULL cell a violation.  The allowed-value table is small
-    next to the plan; adaptive execution broadcasts it when its measured size
-    is under the broadcast threshold and shuffles otherwise.
+    makes every non-NULL cell a violation.  Only the disallowed values, few as
+    a rule, are joined back to the cells.
     """
     columns = [c for c in columns if c in df.columns]
-    cells = _cells(df, keys, columns).where(F.col("VALUE").isNotNull())
-    allowed = options.where(F.col("VALUE").isNotNull()).select(
-        F.col("COLUMN_NAME").alias("_OC"), F.col("VALUE").alias("_OV")
-    )
-    cond = (cells["COLUMN_NAME"] == allowed["_OC"]) & (cells["VALUE"] == allowed["_OV"])
-    return cells.join(allowed, cond, "left_anti")
+    cells = _cells(df, keys, columns)
+    return cells.join(disallowed_values(df, options, columns), ["COLUMN_NAME", "VALUE"]).select(cells.columns)
 
 
 def range_violations(df: DataFrame, keys: list[str] = PLAN_KEYS, measures: list[str] = MONTHS,
@@ -71,7 +76,7 @@ def validation_report(df: DataFrame, options: DataFrame, keys: list[str] = PLAN_
     not allowed for its column) and 'range' (a month below ``minimum``).
 
     The cell rules share one pass: each row yields its key cells and only its
-    months below the minimum, which are joined once with the allowed values.
+    months below the minimum, which are joined once with the disallowed values.
     The repeated-key rule is an aggregation joined back on repeated keys only.
     """
     key_cells = [
@@ -90,14 +95,13 @@ def validation_report(df: DataFrame, options: DataFrame, keys: list[str] = PLAN_
     cells = df.select(*keys, F.explode(F.concat(F.array(*key_cells), month_cells)).alias("_C")).select(
         *keys, "_C.KIND", "_C.COLUMN_NAME", "_C.VALUE"
     )
-    allowed = options.where(F.col("VALUE").isNotNull()).select(
-        F.col("COLUMN_NAME").alias("_OC"), F.col("VALUE").alias("_OV")
-    ).distinct().withColumn("_OK", F.lit(True))
-    cond = (cells["KIND"] == "key") & (cells["COLUMN_NAME"] == allowed["_OC"]) & (cells["VALUE"] == allowed["_OV"])
-    checked = cells.join(allowed, cond, "left")
+    bad = disallowed_values(df, options, keys).select(
+        F.lit("key").alias("KIND"), "COLUMN_NAME", "VALUE", F.lit(True).alias("_BAD")
+    )
+    checked = cells.join(bad, ["KIND", "COLUMN_NAME", "VALUE"], "left")
     rule = (
         F.when((F.col("KIND") == "key") & F.col("VALUE").isNull(), F.lit("null_key"))
-        .when((F.col("KIND") == "key") & F.col("_OK").isNull(), F.lit("domain"))
+        .when((F.col("KIND") == "key") & F.col("_BAD"), F.lit("domain"))
         .when(F.col("KIND") == "month", F.lit("range"))
     )
     cell_faults = checked.select(rule.alias("RULE"), *keys, "COLUMN_NAME", "VALUE").where(F.col("RULE").isNotNull())

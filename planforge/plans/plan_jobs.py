@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planforge.operators import changes, diff, edits, options, reshape, sketches, validate
+from planforge.operators import changes, diff, edits, history, merging, options, reshape, sketches, validate
 from planforge.operators.keys import (
     drop_null_keys,
     duplicate_rows,
@@ -121,6 +121,27 @@ def plan_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.replace_checked(store, "forecast_plan", result, "upsert source", offending)
 
 
+def _three_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merging.three_states(stored_plan(spark, data_dir), draft_plan(spark, data_dir), edit_log(spark, data_dir))
+
+
+def plan_save_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows where saving the draft would undo edits made since its base was taken."""
+    return merging.save_conflicts(_three_states(spark, data_dir))
+
+
+def plan_save_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save only the draft's own changes onto the edited plan, in a managed copy.
+
+    Changes to rows that others changed too are held back and go to the run's
+    ``held_back_changes`` table.
+    """
+    store = managed_plan(spark, data_dir, "plan_save_merge")
+    states = _three_states(spark, data_dir)
+    store.replace("held_back_changes", merging.held_back(states))
+    return store.replace("forecast_plan", merging.merged_plan(states))
+
+
 def plan_delete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete every key that a delete event names from a managed copy of the plan."""
     store = managed_plan(spark, data_dir, "plan_delete_keys")
@@ -177,6 +198,11 @@ def plan_apply_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace("forecast_plan", edits.replay(store.read("forecast_plan"), log))
 
 
+def plan_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period of every plan row, with the edit that began it."""
+    return history.row_history(stored_plan(spark, data_dir), edit_log(spark, data_dir))
+
+
 # -- validation -------------------------------------------------------------
 def plan_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft rows whose normalised key another draft row shares, with COPIES."""
@@ -262,6 +288,14 @@ def option_lists_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_options(store, "option_values", edited)
 
 
+def option_lists_extend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the draft's new key values to a managed copy of the allowed-value table."""
+    store = TableStore(spark, run_dir(spark, "option_lists_extend"))
+    current = option_values(spark, data_dir)
+    store.replace("option_values", current.select("COLUMN_NAME", "VALUE"))
+    return replace_options(store, "option_values", options.extended_options(current, draft_plan(spark, data_dir)))
+
+
 def replace_options(store: TableStore, name: str, edited: DataFrame) -> DataFrame:
     """Replace table ``name`` with ``edited`` unless it is empty.
 
@@ -272,7 +306,6 @@ def replace_options(store: TableStore, name: str, edited: DataFrame) -> DataFram
     return store.replace(name, edited)
 
 
-
 # -- drafting and review -----------------------------------------------------
 def plan_next_year_draft(spark: SparkSession, data_dir: str) -> DataFrame:
     """A next-year draft per product and metric from the stored plan's history."""

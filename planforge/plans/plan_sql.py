@@ -229,3 +229,51 @@ PLAN_EDIT_ACTIVITY_WINDOWS_SQL = """SELECT date_trunc('hour', edited_at) AS WIND
   COUNT(DISTINCT edit_id) AS EDITS, COUNT(DISTINCT editor) AS EDITORS
 FROM plan_edits GROUP BY 1
 """
+
+_KEYS = "FORECAST, YEAR, PRODUCT, METRIC"
+_STATE = "struct_pack(" + ", ".join(f"{m} := {m}" for m in MONTHS) + ")"
+# Every key's months in the base, the draft and the edited plan, NULL where it is absent.
+_THREE_STATES = f"""WITH {_LATEST},
+b AS (SELECT {_KEYS}, {_STATE} AS S FROM ({_normalized('forecast_plan')}) x),
+d AS (SELECT {_KEYS}, {_STATE} AS S FROM ({_normalized('plan_draft')}) x
+      WHERE FORECAST IS NOT NULL AND YEAR IS NOT NULL AND PRODUCT IS NOT NULL AND METRIC IS NOT NULL),
+e AS (SELECT {_KEYS}, EDITOR, EDITED_AT, OP, {_STATE} AS S FROM l WHERE rn = 1),
+k AS (SELECT {_KEYS} FROM b UNION SELECT {_KEYS} FROM d UNION SELECT {_KEYS} FROM e),
+s AS (SELECT k.*, b.S AS B, d.S AS D, e.EDITOR, e.EDITED_AT,
+             CASE WHEN e.OP IS NULL THEN b.S WHEN e.OP <> 'delete' THEN e.S END AS C
+      FROM k LEFT JOIN b ON {_same('k', 'b')} LEFT JOIN d ON {_same('k', 'd')} LEFT JOIN e ON {_same('k', 'e')})"""
+
+PLAN_SAVE_CONFLICTS_SQL = f"""{_THREE_STATES}
+SELECT CASE WHEN C IS NULL THEN 'restore' WHEN D IS NULL THEN 'delete' ELSE 'overwrite' END AS CONFLICT,
+       {_KEYS}, EDITOR, EDITED_AT, {', '.join(f'C.{m} AS {m}' for m in MONTHS)}
+FROM s WHERE (B IS NOT NULL OR D IS NOT NULL) AND C IS DISTINCT FROM B AND C IS DISTINCT FROM D
+"""
+
+PLAN_SAVE_MERGE_SQL = f"""{_THREE_STATES},
+m AS (SELECT {_KEYS}, CASE WHEN C IS NOT DISTINCT FROM B THEN D ELSE C END AS S FROM s)
+SELECT {_KEYS}, {', '.join(f'S.{m} AS {m}' for m in MONTHS)} FROM m WHERE S IS NOT NULL
+"""
+
+PLAN_ROW_HISTORY_SQL = f"""
+WITH e AS (SELECT * FROM ({_EVENTS}) x WHERE OP IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY {_KEYS}, EDITED_AT ORDER BY EDIT_ID DESC) = 1),
+a AS (SELECT {_KEYS}, NULL AS EDITED_AT, NULL AS EDIT_ID, NULL AS EDITOR, NULL AS OP, {_MONTHS}
+      FROM ({_normalized('forecast_plan')}) x
+      UNION ALL SELECT {_KEYS}, EDITED_AT, EDIT_ID, EDITOR, OP, {_MONTHS} FROM e),
+p AS (SELECT *, lead(EDITED_AT) OVER (PARTITION BY {_KEYS} ORDER BY EDITED_AT NULLS FIRST) AS VALID_TO FROM a)
+SELECT {_KEYS}, EDITED_AT AS VALID_FROM, VALID_TO, EDIT_ID, EDITOR, {_MONTHS}
+FROM p WHERE OP IS DISTINCT FROM 'delete'
+"""
+
+_DRAFT_VALUES = " UNION ALL ".join(
+    f"SELECT '{k}' AS COLUMN_NAME, {sql_strip(f'CAST({k} AS VARCHAR)')} AS VALUE FROM plan_draft"
+    for k in ["FORECAST", "YEAR", "PRODUCT", "METRIC"]
+)
+OPTION_LISTS_EXTEND_SQL = f"""WITH o AS ({OPTION_LISTS_REPLACE_SQL}), v AS ({_DRAFT_VALUES})
+SELECT * FROM o
+UNION ALL
+SELECT COLUMN_NAME, MIN(VALUE) FROM v
+WHERE VALUE <> '' AND NOT EXISTS (SELECT 1 FROM o WHERE o.COLUMN_NAME = v.COLUMN_NAME
+                                  AND lower({sql_strip('o.VALUE')}) = lower(v.VALUE))
+GROUP BY COLUMN_NAME, lower(VALUE)
+"""
