@@ -107,15 +107,3 @@ def fail_if(condition: Column, message: str) -> Column:
 
 
 DUPLICATE_KEY_MESSAGE = "PLANFORGE_DUPLICATE_KEY"
-
-
-def unique_on_key(df: DataFrame, keys: list[str], measures: list[str], what: str = "table") -> DataFrame:
-    """One row per key with its measures, failing the job if a key repeats.
-
-    An aggregation rather than a window: it keeps map-side combine and leaves
-    the result hash-partitioned on the key for a following join.
-    """
-    agg = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_N"), *[F.max(m).alias(m) for m in measures]
-    )
-    return agg.where(fail_if(F.col("_N") > 1, f"{DUPLICATE_KEY_MESSAGE}: {what} repeats a key")).drop("_N")

@@ -193,8 +193,3 @@ def unparsed_years(raw: DataFrame, year: str = "YEAR") -> DataFrame:
         .groupBy(F.col(year).alias(f"RAW_{year}"))
         .agg(F.count(F.lit(1)).alias("ROWS"))
     )
-
-
-def yearly_by(df: DataFrame, by: str, year: str = "YEAR", measure: str = "GLOBAL_SALES") -> DataFrame:
-    """Sum of ``measure`` per (by, year); NULL in either is its own value."""
-    return df.groupBy(by, year).agg(F.sum(measure).alias(measure))

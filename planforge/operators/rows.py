@@ -1,4 +1,4 @@
-"""Row selection helpers: projections, key lookups, previews and ordering."""
+"""Row selection helpers: key lookups, previews and ordering."""
 
 from __future__ import annotations
 
@@ -11,15 +11,6 @@ from planforge.operators.keys import key_match
 from planforge.schema import PLAN_KEYS
 
 
-def select_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
-    """Keep (in the given order) or drop columns; a projection Catalyst pushes into the scan."""
-    if keep is not None:
-        df = df.select(*keep)
-    if drop:
-        df = df.drop(*drop)
-    return df
-
-
 def lookup_by_key(df: DataFrame, **key_values) -> DataFrame:
     """Rows whose key columns equal the given values exactly (NULL matches nothing).
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planforge.operators import reports, sketches
+from planforge.schema import MEASURE, SALES_COLUMNS
 from planforge.session import run_dir
+from planforge.sources.csv_files import read_csv_files
 from planforge.sources.store import TableStore
 from planforge.sources.tables import read_table
 from planforge.functions.text import strip_ws
@@ -27,6 +29,19 @@ def sales_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace("sales", typed_sales(spark, data_dir))
 
 
+def load_sales_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sales CSV files in ``folder`` into the typed sales table; read it back.
+
+    Each file is read by its own header.  Empty and 'N/A' cells, and numbers
+    that can't be read, are NULL; other text stays as written.
+    """
+    text = read_csv_files(spark, folder, SALES_COLUMNS)
+    filled = text.select(*[F.when(F.col(c) != "N/A", F.col(c)).alias(c) for c in SALES_COLUMNS])
+    numbers = {"RANK": F.col("RANK").try_cast("bigint"), **{c: F.col(c).try_cast(MEASURE) for c in SALES_COLUMNS[6:]}}
+    store = TableStore(spark, run_dir(spark, "sales_csv_load"))
+    return store.replace("sales", reports.type_sales(filled.withColumns(numbers)))
+
+
 def sales_totals(spark: SparkSession, data_dir: str, genre: str = reports.ALL,
                  platform: str = reports.ALL) -> DataFrame:
     """NA, EU, JP and global sales totals, optionally for one genre and platform."""

@@ -1,11 +1,10 @@
-"""CSV files on a file system, read into the same line table the uploads use.
-
-Spark's CSV reader binds columns by position across files (an explicit or
-inferred schema ignores each file's own header), so files whose columns come
-in different orders would be mixed up silently.  Instead each file is read
-whole (the ``binaryFile`` source), decoded as UTF-8, split into numbered lines and parsed by its own header with
-``planforge.operators.uploads.parse_uploads``.  Uploaded CSV files are small
-(one to a few thousand lines), so a file is one row before it is split.
+"""CSV files on a file system, each read by its own header.
+
+Spark's CSV reader binds columns by position across files, so files whose
+columns come in different orders would be mixed up silently.  Here records
+are read without a header, and each file's first record names its cells.
+Quoted cells may span lines, so a file is read by one task, record by record;
+split very large exports into several files.
 """
 
 from __future__ import annotations
@@ -13,31 +12,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planforge.sources.csv_lines import header_names
 
-def csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of every ``*.csv`` file under ``path``:
-    (UPLOAD_ID, FILE_NAME, UPLOADED_AT, LINE_NO, LINE).
+# Cells of a record that are read; a header with more names is refused.
+WIDEST = 50
 
-    UPLOAD_ID is a 64-bit hash of the file's path, UPLOADED_AT its
-    modification time and LINE_NO the 1-based line number.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).select(
-        F.xxhash64(F.col("path")).alias("UPLOAD_ID"),
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("FILE_NAME"),
-        F.col("modificationTime").alias("UPLOADED_AT"),
-        F.decode(F.col("content"), "UTF-8").alias("value"),
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """FILE, its record number RECORD (rising, with gaps) and CELLS of all records of the CSV files under ``path``."""
+    names = [f"_c{i}" for i in range(WIDEST + 1)]
+    raw = spark.read.csv(
+        path, schema=", ".join(f"{c} string" for c in names), multiLine=True, quote='"', escape='"',
+        encoding="UTF-8", maxColumns=100_000,
     )
-    lines = files.select(
-        "UPLOAD_ID", "FILE_NAME", "UPLOADED_AT",
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_POS", "LINE"),
+    return raw.select(
+        F.col("_metadata.file_path").alias("FILE"), F.monotonically_increasing_id().alias("RECORD"), F.array(*names).alias("CELLS")
     )
-    # A final newline leaves one empty trailing element; it is an empty line.
-    return lines.select("UPLOAD_ID", "FILE_NAME", "UPLOADED_AT",
-                        (F.col("_POS") + 1).cast("int").alias("LINE_NO"), "LINE")
 
 
-def read_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse the CSV files under ``path`` into (files, rows), as for uploads."""
-    from planforge.operators.uploads import parse_uploads
+def read_csv_files(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The text of ``columns`` from every record of the CSV files under ``path``.
 
-    return parse_uploads(csv_lines(spark, path))
+    Header names are trimmed and matched without regard to case, whatever
+    their order; other columns are left out.  Empty and missing cells are
+    NULL, other text stays as written, but for line breaks in quoted cells of
+    files whose records end in CR LF: these become LF.  A file that lacks a column, names one
+    twice or has over ``WIDEST`` columns stops the job.
+    """
+    records = csv_records(spark, path)
+    first = records.groupBy("FILE").agg(F.min_by("CELLS", "RECORD").alias("_HEADER"), F.min("RECORD").alias("_FIRST"))
+    header = header_names(F.transform("_HEADER", lambda name: F.replace(name, F.lit("﻿"), F.lit(""))))
+    times = [F.size("_HEADER") - F.size(F.array_remove("_HEADER", c)) for c in columns]
+    fits = F.col("_HEADER")[WIDEST].isNull() & F.forall(F.array(*times), lambda n: n == 1)
+    complaint = F.concat(F.lit(f"each of {', '.join(columns)} must be in the header once: "), F.col("FILE"))
+    headers = first.withColumn("_HEADER", header).select(
+        "FILE", "_FIRST", F.when(fits, F.col("_HEADER")).otherwise(F.raise_error(complaint)).alias("_HEADER")
+    )
+    cells = [F.get("CELLS", F.array_position("_HEADER", c).cast("int") - 1) for c in columns]
+    return records.join(headers, "FILE").where(F.col("RECORD") > F.col("_FIRST")).select(
+        *[F.when(cell != "", cell).alias(c) for c, cell in zip(columns, cells)]
+    )

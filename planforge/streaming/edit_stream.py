@@ -13,6 +13,9 @@ from planforge.plans.plan_jobs import stored_plan
 from planforge.schema import MONTHS, PLAN_COLUMNS, PLAN_KEYS
 from planforge.session import run_dir
 from planforge.sources.store import TableStore
+from planforge.streaming.buckets import BUCKET, bucket_count, bucket_of_key
+from planforge.streaming.buckets import create as create_buckets
+from planforge.streaming.buckets import write as write_buckets
 from planforge.streaming.source import run_until_caught_up, stream_table
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -95,20 +98,17 @@ QUARANTINE = "quarantined_edits"
 _VERSION = ["_P", "EDITED_AT", "EDIT_ID", "OP"]
 
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64(*PLAN_KEYS), F.lit(n)).cast("int")
-
-
 def _reduce(rows: DataFrame) -> DataFrame:
     """One row per key: the highest version (stored rows rank below events)."""
-    last = F.max(F.struct(*_VERSION, *MONTHS, "_BUCKET")).alias("_L")
+    last = F.max(F.struct(*_VERSION, *MONTHS)).alias("_L")
     return rows.groupBy(*PLAN_KEYS).agg(last).select(
-        *PLAN_KEYS, *[F.col(f"_L.{c}").alias(c) for c in [*_VERSION, *MONTHS, "_BUCKET"]]
+        *PLAN_KEYS, *[F.col(f"_L.{c}").alias(c) for c in [*_VERSION, *MONTHS]]
     )
 
 
-def init_plan_state(store: TableStore, plan: DataFrame, buckets: int) -> None:
-    """Write the starting plan into the keyed state table, partitioned by key bucket.
+def init_plan_state(store: TableStore, plan: DataFrame, buckets: int | None = None) -> None:
+    """Write the starting plan into the keyed state table, partitioned by key
+    bucket; by default the plan's size decides how many buckets there are.
 
     The state keeps, per normalised key, the version (event time and id) of
     the event that last set it, and keeps deleted keys as tombstones, so an
@@ -117,12 +117,12 @@ def init_plan_state(store: TableStore, plan: DataFrame, buckets: int) -> None:
     rows = normalize_keys(plan.select(*PLAN_COLUMNS)).select(
         *PLAN_KEYS, F.lit(0).alias("_P"), F.lit(None).cast("timestamp").alias("EDITED_AT"),
         F.lit(None).cast("bigint").alias("EDIT_ID"), F.lit(None).cast("string").alias("OP"),
-        *MONTHS, _bucket(buckets).alias("_BUCKET"),
+        *MONTHS,
     )
-    store.replace_partitions(STATE, _reduce(rows), "_BUCKET")
+    create_buckets(store, STATE, _reduce(rows), buckets)
 
 
-def upsert_batch(store: TableStore, batch: DataFrame, epoch: int, buckets: int) -> None:
+def upsert_batch(store: TableStore, batch: DataFrame, epoch: int) -> None:
     """Apply one micro-batch of edit events to the state table.
 
     Invalid events go to the quarantine table (partition ``EPOCH``).  Valid
@@ -135,24 +135,23 @@ def upsert_batch(store: TableStore, batch: DataFrame, epoch: int, buckets: int)
         QUARANTINE, edits.invalid_events(batch).withColumn("EPOCH", F.lit(epoch)), "EPOCH"
     )
     events = edits.valid_events(batch).select(
-        *PLAN_KEYS, F.lit(1).alias("_P"), "EDITED_AT", "EDIT_ID", "OP", *MONTHS,
-        _bucket(buckets).alias("_BUCKET"),
+        *PLAN_KEYS, F.lit(1).alias("_P"), "EDITED_AT", "EDIT_ID", "OP", *MONTHS
     )
     latest = _reduce(events).persist()
-    touched = [r[0] for r in latest.select("_BUCKET").distinct().collect()]  # at most `buckets` values
+    bucket = bucket_of_key(bucket_count(store, STATE))
+    touched = [r[0] for r in latest.select(bucket).distinct().collect()]  # bucket numbers only
     if touched:
-        current = store.read(STATE).where(F.col("_BUCKET").isin(touched))
+        current = store.read(STATE).where(F.col(BUCKET).isin(touched))
         merged = _reduce(current.select(*latest.columns).unionByName(latest))
-        store.replace_partitions(STATE, merged, "_BUCKET")
+        write_buckets(store, STATE, merged.withColumn(BUCKET, bucket))
     latest.unpersist()
 
 
-def start_upsert(events: DataFrame, store: TableStore, checkpoint: str, buckets: int = 16,
-                 trigger: dict | None = None) -> StreamingQuery:
+def start_upsert(events: DataFrame, store: TableStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Apply a stream of edit events to the state table, batch by batch."""
     return (
         events.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, epoch: upsert_batch(store, batch, epoch, buckets))
+        .foreachBatch(lambda batch, epoch: upsert_batch(store, batch, epoch))
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
@@ -164,11 +163,11 @@ def current_plan(store: TableStore) -> DataFrame:
     return state.where(~F.col("OP").eqNullSafe(F.lit("delete"))).select(*PLAN_COLUMNS)
 
 
-def plan_edit_stream_upsert(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def plan_edit_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``plan_edits`` into a state table started from ``forecast_plan``."""
     store = TableStore(spark, run_dir(spark, "plan_edit_stream_upsert"))
-    init_plan_state(store, stored_plan(spark, data_dir), buckets)
+    init_plan_state(store, stored_plan(spark, data_dir))
     q = start_upsert(stream_table(spark, f"{data_dir}/plan_edits.parquet"), store,
-                     store.path("_checkpoints/upsert"), buckets)
+                     store.path("_checkpoints/upsert"))
     run_until_caught_up(q)
     return current_plan(store)

@@ -1,5 +1,6 @@
 """CSV files on disk, the checked append, table edits and the row helpers."""
 
+import csv
 import os
 import tempfile
 from decimal import Decimal
@@ -13,27 +14,32 @@ from planforge.operators.keys import DuplicateKeyError
 from planforge.schema import PLAN_COLUMNS, PLAN_SCHEMA
 from planforge.sources.csv_files import read_csv_files
 
-HEAD = "Forecast,Year,Product,Metric,Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
-
 
 def plan(spark, rows_):
     return spark.createDataFrame([(*r, *[None] * (16 - len(r))) for r in rows_], PLAN_SCHEMA)
 
 
-def test_csv_files_are_parsed_by_their_own_headers(spark):
+def test_csv_files_are_read_by_their_own_headers(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # Two made-up uploads: BOM, padded and reordered header, CRLF, quotes.
+    long = 'a "quoted", cell\r\nover lines ' * 5_000
+    # Made-up files: byte-order mark, padded and reordered header, line ends of both kinds, a column more.
     with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as f:
-        f.write("﻿ Metric ,product,YEAR,forecast,Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec\r\n")
-        f.write('Units,"P1",2026.0,F,1.5,N/A,,,,,,,,,,\r\n')
-    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
-        f.write(HEAD + "\nF,2027,P2,Sales,,,,,,,,,,,,9\n")
-    files, parsed = read_csv_files(spark, folder)
-    got = sorted((r.FORECAST, r.YEAR, r.PRODUCT, r.METRIC, r.JAN, r.DEC) for r in parsed.collect())
-    assert got == [("F", 2026, "P1", "Units", Decimal("1.5000"), None),
-                   ("F", 2027, "P2", "Sales", None, Decimal("9.0000"))]
-    assert sorted((r.FILE_NAME, r.ROWS, r.PARSE_ERROR, r.COLUMN_MISMATCH) for r in files.collect()) == [
-        ("a.csv", 1, False, False), ("b.csv", 1, False, False)]
+        f.write("\ufeff Size ,NAME\r\n")
+        csv.writer(f).writerows([["1", long], ["", " b "], ["", " b "]])
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write('name,extra,size\nname,,size\n"",x,3\nc\n"d\r\ne",,4\n')
+    open(os.path.join(folder, "empty.csv"), "w").close()
+    got = [tuple(r) for r in read_csv_files(spark, folder, ["NAME", "SIZE"]).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(long.replace("\r\n", "\n"), "1"), (" b ", None), (" b ", None), ("name", "size"), (None, "3"), ("c", None), ("d\r\ne", "4")], key=str)
+
+
+def test_csv_files_without_a_wanted_column_are_refused(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("name\nx\n")
+    with pytest.raises(Exception, match="must be in the header once"):
+        read_csv_files(spark, folder, ["NAME", "SIZE"]).collect()
 
 
 def test_append_checked(spark):

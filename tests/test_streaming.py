@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from planforge.plans import plan_jobs, sales_jobs, upload_jobs
 from planforge.sources.store import TableStore
 from planforge.sources.tables import read_table
-from planforge.streaming import edit_stream, sales_stream, upload_stream
+from planforge.streaming import buckets, edit_stream, sales_stream, upload_stream
 from planforge.streaming.source import run_until_caught_up, stream_table
 from tests.compare import canon_rows
 
@@ -87,11 +87,11 @@ def test_upsert_stream_equals_replay_with_restart_and_replayed_batch(spark, sf):
     edit_stream.init_plan_state(store, plan_jobs.stored_plan(spark, sf), 8)
     for half in (folders[:3], folders[3:]):
         feed(spark, half, watched)
-        run_until_caught_up(edit_stream.start_upsert(stream_table(spark, watched, 1), store, f"{root}/cp", 8))
+        run_until_caught_up(edit_stream.start_upsert(stream_table(spark, watched, 1), store, f"{root}/cp"))
     same_rows(edit_stream.current_plan(store), expected)
     # Applying a batch a second time (a replay after a stop) changes nothing.
     edit_stream.upsert_batch(store, spark.read.parquet(folders[2]).toDF(
-        *[c.upper() for c in spark.read.parquet(folders[2]).columns]), 2, 8)
+        *[c.upper() for c in spark.read.parquet(folders[2]).columns]), 2)
     same_rows(edit_stream.current_plan(store), expected)
 
 
@@ -113,7 +113,8 @@ def test_upload_stream_equals_batch_append(spark, data_root):
         if i % 2 == 1 or i == len(chunks) - 1:  # stop and restart every other chunk
             run_until_caught_up(upload_stream.start_ingest(stream_table(spark, watched, 1), plan, store,
                                                            f"{root}/cp"))
-    same_rows(upload_stream.ingested_plan(store, plan), expected)
+    same_rows(upload_stream.ingested_plan(store), expected)
+    same_rows(upload_stream.recorded_outcomes(store), upload_jobs.upload_batch_outcomes(spark, sf))
 
 
 def test_upload_batch_replay_changes_nothing(spark, data_root):
@@ -121,15 +122,33 @@ def test_upload_batch_replay_changes_nothing(spark, data_root):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     store = TableStore(spark, f"{root}/store")
     plan = plan_jobs.stored_plan(spark, sf)
-    upload_stream.init_key_index(store, plan, 4)
+    upload_stream.init_ingest(store, plan, 4)
     lines = read_table(spark, sf, "plan_uploads")
     ids = [r[0] for r in lines.select("UPLOAD_ID", "UPLOADED_AT").distinct().orderBy("UPLOADED_AT", "UPLOAD_ID").collect()]
     first, second = lines.where(F.col("UPLOAD_ID").isin(ids[:2])), lines.where(F.col("UPLOAD_ID").isin(ids[2:]))
-    upload_stream.ingest_batch(store, first, 0, False, 4)
-    upload_stream.ingest_batch(store, second, 1, False, 4)
-    before = canon_rows(upload_stream.ingested_plan(store, plan).collect())
+    upload_stream.ingest_batch(store, first, 0, False)
+    upload_stream.ingest_batch(store, second, 1, False)
+    before = canon_rows(upload_stream.ingested_plan(store).collect())
     index_before = canon_rows(store.read(upload_stream.KEY_INDEX).collect())
-    upload_stream.ingest_batch(store, second, 1, False, 4)  # a replay of batch 1 after a stop
-    assert canon_rows(upload_stream.ingested_plan(store, plan).collect()) == before
+    upload_stream.ingest_batch(store, second, 1, False)  # a replay of batch 1 after a stop
+    assert canon_rows(upload_stream.ingested_plan(store).collect()) == before
     assert canon_rows(store.read(upload_stream.KEY_INDEX).collect()) == index_before
-    same_rows(upload_stream.ingested_plan(store, plan), upload_jobs.plan_csv_append(spark, sf))
+    same_rows(upload_stream.ingested_plan(store), upload_jobs.plan_csv_append(spark, sf))
+
+
+def test_few_edits_rewrite_few_buckets(spark, sf):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    edit_stream.init_plan_state(store, plan_jobs.stored_plan(spark, sf), 64)
+    files = F.col("_metadata.file_path").alias("FILE")
+    before = {r.FILE for r in store.read(edit_stream.STATE).select(files).distinct().collect()}
+    edit_stream.upsert_batch(store, read_table(spark, sf, "plan_edits").where("EDIT_ID IS NOT NULL").limit(3), 0)
+    after = {r.FILE for r in store.read(edit_stream.STATE).select(files).distinct().collect()}
+    assert len(before) == len(after) == 64  # one file for each bucket
+    assert 1 <= len(after - before) <= 3
+
+
+def test_bucket_count_follows_the_table_size(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 10)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    keys = spark.range(400).selectExpr("'F' AS FORECAST", "2026 AS YEAR", "string(id) AS PRODUCT", "'Units' AS METRIC")
+    assert buckets.create(store, "keys", keys) == buckets.bucket_count(store, "keys") == 40
