@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
 
@@ -26,6 +26,8 @@ from planforge.llm.shared_files import Draft, open_store
 
 # The ids of so many different words are remembered by each Python worker.
 REMEMBERED_WORDS = 800_000
+# Texts that are encoded together, since each call of the library has a cost of its own.
+ENCODED_TEXTS = 200
 NO_ID = np.iinfo("<i8").min
 
 
@@ -62,17 +64,17 @@ class TextEncoder:
         if other := [part for part in parts if part not in self._spaced]:
             self._spaced.update(zip(other, self._ids([" " + part for part in other])))
 
-    def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
-        for text in texts:
-            if self._special.search(text):
-                yield self._ids([text])[0]
-                continue
-            first, *spaced = bpe_text.cut_at_spaces(text)
-            if len(self._spaced) > REMEMBERED_WORDS:
-                self._spaced.clear()
-            if new := list(set(spaced).difference(self._spaced)):
-                self._remember(new)
-            yield self._ids([first])[0] + b"".join(map(self._spaced.__getitem__, spaced))
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; the new words of all are encoded together."""
+        if len(self._spaced) > REMEMBERED_WORDS:
+            self._spaced.clear()
+        parts = [[text] if self._special.search(text) else bpe_text.cut_at_spaces(text) for text in texts]
+        firsts = self._ids([spaced.pop(0) for spaced in parts])
+        words = set().union(*parts)
+        if new := list(words.difference(self._spaced)):
+            self._remember(new)
+        known = {word: self._spaced[word] for word in words}
+        return [first + b"".join(map(known.__getitem__, spaced)) for first, spaced in zip(firsts, parts)]
 
 
 @cache
@@ -111,11 +113,12 @@ def write_token_files(
                 files = [Draft(store, path, f"{part:08d}.{kind}") for kind in ("bin", "idx", "ids")]
                 files[1].write(np.zeros(1, "<u8").tobytes())
             ends = []
-            for ids in encode(text.as_py() for text in batch.column(1)):
-                files[0].write(ids)
-                files[0].write(end)
-                n_tokens += len(ids) // encode.dtype.itemsize + 1
-                ends.append(n_tokens)
+            for at in range(0, batch.num_rows, ENCODED_TEXTS):
+                for ids in encode(batch.column(1).slice(at, ENCODED_TEXTS).to_pylist()):
+                    files[0].write(ids)
+                    files[0].write(end)
+                    n_tokens += len(ids) // encode.dtype.itemsize + 1
+                    ends.append(n_tokens)
             files[1].write(np.array(ends, "<u8").tobytes())
             files[2].write(batch.column(0).fill_null(int(NO_ID)).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
             n_docs += batch.num_rows
