@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +57,6 @@ class PieceVocabulary:
     def __getitem__(self, pair: tuple[str, str]) -> int:
         return self.ranks[pair[0] + pair[1]]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.contents.__getitem__, ids)).decode(errors="replace")[1:]
-
 
 class PieceIndex:
     """Finds all occurrences of all pieces in a string."""
@@ -236,6 +234,12 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", into: str = "pi
     return docs.select(*kept).mapInArrow(encoded, schema)
 
 
+@cache
+def _contents(model_path: str) -> pa.Array:
+    """The bytes that each piece id stands for."""
+    return pa.array(PieceVocabulary(model_path).contents, pa.large_binary())
+
+
 def decode(encoded: DataFrame, model_path: str, ids: str = "piece_ids", into: str = "decoded") -> DataFrame:
     """Add the text that each row's piece ids stand for; null for null ids.
 
@@ -247,13 +251,14 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "piece_ids", into: st
     column = [c.lower() for c in kept].index(ids.lower())
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = PieceVocabulary(model_path)
+        contents = _contents(model_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows = part.column(column)
-                ids, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
-                texts = [vocabulary.decode(own.tolist()) if known else None for own, known in zip(np.split(ids, ends[:-1]), rows.is_valid().to_pylist())]
+                ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
+                joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), contents.take(rows.flatten())), pa.scalar(b"", pa.large_binary()))
+                texts = [own.decode(errors="replace")[1:] if known else None for own, known in zip(joined.to_pylist(), rows.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.select(*kept).mapInArrow(decoded, schema)
