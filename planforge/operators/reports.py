@@ -167,14 +167,15 @@ def totals_by_filter(df: DataFrame, dims: list[str] = ("PLATFORM", "GENRE"),
                      measures: list[str] = TOTAL_MEASURES) -> DataFrame:
     """Totals for every combination of filter choices, 'All' included.
 
-    One CUBE over the dimensions: each grouping set is a choice where a
-    grouped-out dimension means 'All'.  A NULL dimension value is not a
+    Rows are first summed per combination of values, so that the CUBE only
+    expands those sums: each grouping set is a choice where a grouped-out
+    dimension means 'All'.  A NULL dimension value is not a
     choice of its own (it is only counted under 'All').
     """
     dims = list(dims)
-    agg = df.cube(*dims).agg(
-        F.count(F.lit(1)).alias("ROWS"),
-        *_sums(measures),
+    combined = df.groupBy(*dims).agg(F.count(F.lit(1)).alias("ROWS"), *_sums(measures))
+    agg = combined.cube(*dims).agg(
+        *[F.sum(c).cast(combined.schema[c].dataType).alias(c) for c in ["ROWS", *measures]],
         *[F.grouping(d).alias(f"_ALL_{d}") for d in dims],
     )
     for d in dims:
