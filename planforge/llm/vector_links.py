@@ -19,8 +19,8 @@ from planforge.session import shared_dir
 
 # A cap holds about so many unrelated vectors, however many there are in all.
 IN_CAP = 64
-# Independent sets of filters, and in how many caps of each set every vector lies.  Of pairs with a
-# cosine of 0.9, none of 4,000 was missed among 10,000 and none among 1,000,000 vectors.
+# Independent sets of filters, and in how many caps of each set every vector lies.  Of 4,000 pairs with
+# a cosine of 0.9, none was missed among 10,000 vectors and at most 3 among 1,000,000.
 FILTER_SETS = 8
 CAPS = 4
 # More vectors than this in one cap are compared in blocks of this size.
@@ -31,7 +31,9 @@ class CapFilters:
     """A set of directions: all pairs of a random codeword for each half of the dimensions.
 
     The product structure lets a vector find the directions nearest to it
-    without looking at all of them.
+    without looking at all of them.  Vectors are turned at random before they
+    are halved, so that near ones are near in both halves, whichever
+    dimensions they differ in.
     """
 
     def __init__(self, dims: int, vectors: int, seed: int) -> None:
@@ -40,12 +42,14 @@ class CapFilters:
         random = np.random.default_rng([dims, seed])
         codes = [random.standard_normal((self.codewords, n)) for n in (self._half, dims - self._half)]
         self._codes = [c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300) for c in codes]
+        self._turn = np.linalg.qr(random.standard_normal((dims, dims)))[0]
         # A pair of codewords ranked i-th and j-th is beaten by (i + 1) (j + 1) - 1 others at least.
         places = [(i, j) for i in range(CAPS) for j in range(CAPS) if (i + 1) * (j + 1) <= CAPS]
         self._left, self._right = np.array(places).T
 
     def passed(self, unit: np.ndarray) -> np.ndarray:
         """For each unit vector the numbers of the ``CAPS`` directions that it exceeds a common height in."""
+        unit = unit @ self._turn
         scores = [unit[:, : self._half] @ self._codes[0].T, unit[:, self._half :] @ self._codes[1].T]
         best = [np.argsort(-s, axis=1, kind="stable")[:, :CAPS] for s in scores]
         left, right = (np.take_along_axis(s, b, 1) for s, b in zip(scores, best))

@@ -49,5 +49,18 @@ def test_crowded_caps_are_compared_in_blocks(spark, monkeypatch):
     assert found(spark, rows) == expected(rows, 0.9)
 
 
+def test_links_of_vectors_that_differ_in_one_half_only(spark):
+    rng = np.random.default_rng(3)
+    strong, weak = rng.standard_normal((2, 600, 32))
+    weak *= 0.2 * np.linalg.norm(strong, axis=1, keepdims=True) / np.linalg.norm(weak, axis=1, keepdims=True)
+    for halves in ([strong, weak], [weak, strong]):
+        other = [-h if h is weak else h for h in halves]
+        vectors = np.vstack([np.hstack(halves), np.hstack(other)]).astype(np.float32).astype(float)
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+        assert links.min() == 1
+        assert {i: n for i, (n, _, _) in found(spark, list(enumerate(vectors.tolist()))).items()} == dict(enumerate(links))
+
+
 def test_no_vectors(spark):
     assert found(spark, []) == {}
