@@ -2,8 +2,9 @@
 
 Documents are ordered by a hash of their text, so equal texts stand together.
 Splitters drawn from a size-weighted sample cut that order into small ranges;
-ranges that turn out overfull are cut again, and whole ranges and positions
-within them give every document its shard.
+ranges that turn out overfull are cut again between texts, a text too large
+for a range also between its documents.  Whole ranges and positions within them
+give every document its shard.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ def shard(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "tex
 
     ``size`` is the text's UTF-8 length and 1 more, the text of a null being
     empty.  All shards have nearly the same total size.  Equal texts share a
-    shard unless they overfill a range, which then is cut by ``doc_id``.
+    shard unless they alone overfill a range; only such texts are cut by
+    ``doc_id``.
     Slots count from 0 within each shard.  Rows equal in id and text take
     neighbouring slots.
     """
@@ -54,13 +56,15 @@ def shard(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "tex
     def range_of(keys: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(splitters, keys.to_numpy()))
 
-    ranged = keyed.withColumn("range", range_of("key"))
-    # A part is a range or, where that is overfull, one of its cuts.
+    # A text that alone overfills a range is taken out of it.
     most = max(1, 2 * total // ranges)
+    large = keyed.groupBy("key").agg(F.sum("size").alias("copies_size")).where(F.col("copies_size") > most)
+    alone = large.select("key", F.col("key").alias("alone"))  # fewer rows than ranges
+    ranged = keyed.join(F.broadcast(alone), "key", "left").withColumn("range", F.struct(range_of("key").alias("number"), "alone"))
+    # A part is a range or, where that is overfull, one of its cuts.
     sizes = ranged.groupBy("range").agg(F.ceil(F.sum("size") / most).cast("long").alias("cuts")).where("cuts > 1")
-    parts = ranged.join(F.broadcast(sizes), "range", "left").withColumn(  # one row for each range at most
-        "part", F.expr("range * 4294967296 + if(cuts is null, 0, pmod(xxhash64(doc_id, 1), cuts))")
-    )
+    cut = F.expr("if(cuts is null, 0, pmod(if(alone is null, xxhash64(key, 1), xxhash64(doc_id, 1)), cuts))")
+    parts = ranged.join(F.broadcast(sizes), "range", "left").withColumn("part", F.struct("range", cut.alias("cut")))
     in_part = Window.partitionBy("part").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = parts.withColumn("before", F.coalesce(F.sum("size").over(in_part), F.lit(0)))
     together = F.min("before").over(Window.partitionBy("part", "key"))

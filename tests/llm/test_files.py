@@ -62,3 +62,13 @@ def test_shards_are_even_and_gapless(spark):
     for _, shard in found.groupby("shard"):
         assert sorted(shard["slot"]) == list(range(len(shard)))
     assert sharding.shard(docs.limit(0), 8).count() == 0
+
+
+def test_equal_texts_share_a_shard_beside_a_very_common_one(spark):
+    rows = [(i, f"text {i % 4000}") for i in range(20_000)] + [(20_000 + i, "the same text") for i in range(10_000)]
+    found = sharding.shard(spark.createDataFrame(rows, "doc_id long, text string"), 8).toPandas()
+    assert len(found) == len(rows)
+    rare = found[found["doc_id"] < 20_000]
+    assert (rare.groupby(rare["doc_id"] % 4000)["shard"].nunique() == 1).all()
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.05 * sizes.min()
