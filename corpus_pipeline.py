@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from planforge.llm import decontamination, language_id, piece_codec, queries, simhash
 from planforge.session import run_dir
 
-# Documents whose likeliest language has a lower probability are of no known language.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def _row_key() -> Column:
     """Tells documents apart even where ids are missing or repeat."""
@@ -28,10 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents written in one of the languages that the labelled ones have."""
+    """Keep documents that a language can be told for; those without letters have none.
+
+    A text whose language no labelled document has counts as the likeliest of
+    the known languages and stays, as does a short one that fits several.
+    """
     predicted = queries.predict_languages(docs, docs)
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return predicted.where(known).select(docs.columns)
+    return predicted.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

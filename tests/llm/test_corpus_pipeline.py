@@ -3,6 +3,14 @@ import corpus_pipeline
 from tests.llm.test_models import WORDS, texts
 
 
+def test_short_documents_that_fit_several_languages_stay(spark):
+    # Made-up documents: the same words in three languages.
+    rows = [(i, "ja takk", ["da", "nb", "nn"][i % 3]) for i in range(60)] + [(60, "12 !", "da"), (61, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(60)]
+
+
 def test_each_stage_drops_what_it_is_for(spark, tmp_path):
     # Made-up documents; ids and sources are missing or repeat in some.
     clean = texts(WORDS["en"], 120, 1) + texts(WORDS["de"], 120, 2)
