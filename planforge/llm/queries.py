@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planforge.llm import (
+    byte_codec,
+    clustering,
     decontamination,
     language_id,
     piece_codec,
@@ -134,3 +136,23 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(F.array_join("piece_ids", " ").cast("binary")).alias("ids_crc32"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as byte-level BPE ids, decode them again, and give digests of both."""
+    ranks = tokenizer("byte_bpe_50k.tiktoken")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = byte_codec.encode(docs, ranks).select("doc_id", "token_ids")
+    return byte_codec.decode(encoded, ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all embeddings into eight clusters, to balance or inspect a corpus by topic."""
+    found = clustering.cluster_vectors(_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
