@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from planforge.llm import bpe_text
-from planforge.llm.worker_memory import WordMemory, kept
+from planforge.llm.worker_memory import WordMemory, keep_tool
 
 # Keys that share a displacement on average.
 IN_BUCKET = 4
@@ -167,7 +167,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "to
     column = [c.lower() for c in column_names].index(text.lower())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept(ByteEncoder, ranks_path)
+        encoder = keep_tool(ByteEncoder, ranks_path)
         for batch in batches:
             for at in range(0, batch.num_rows, ENCODED_TEXTS):
                 part = batch.slice(at, ENCODED_TEXTS)

@@ -7,14 +7,17 @@ all of them, which a forward pass over its letters gives.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planforge.llm.worker_memory import WordMemory, keep_tool
+
 # Expected number of labelled documents of each language that the model is fitted on.
 FITTED_DOCS = 150
 ROUNDS = 4
@@ -22,18 +25,21 @@ ROUNDS = 4
 RUNS_TOGETHER = 10_000
 # Added to every piece's count, so that no language rules a piece out.
 SMOOTHING = 0.02
-# Longer runs of letters are scored in parts of this length.
+# Sums over a run of letters are scaled after so many letters, or they would vanish in long runs.
+# Piece probabilities are fitted on parts of this length.
 RUN_LETTERS = 30
-REMEMBERED_WORDS = 1_000_000
 UNKNOWN = "und"
 WORD_START = "▁"
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 def letter_runs(word: str) -> list[str]:
-    """The word's runs of letters, each beginning with a word mark, long ones in parts."""
-    runs = [WORD_START + run for run in _LETTERS.findall(word)]
-    return [run[i : i + RUN_LETTERS] for run in runs for i in range(0, len(run), RUN_LETTERS)]
+    """The word's runs of letters, each beginning with a word mark."""
+    return [WORD_START + run for run in _LETTERS.findall(word)]
+
+
+def _parts(run: str) -> list[str]:
+    return [run[at : at + RUN_LETTERS] for at in range(0, len(run), RUN_LETTERS)]
 
 
 class PieceLattice:
@@ -41,6 +47,7 @@ class PieceLattice:
 
     def __init__(self, pieces: Iterable[str]) -> None:
         known = sorted({p.lower() for p in pieces if _LETTERS.fullmatch(p.removeprefix(WORD_START)) or p == WORD_START})
+        self.longest = max(map(len, known), default=1)
         self.size = len(known) + 1  # piece 0 stands for any letter that the vocabulary lacks
         nodes, piece_of = {}, {}
         for number, piece in enumerate(known, 1):
@@ -62,7 +69,7 @@ class PieceLattice:
         codes = np.frombuffer("\0".join([*runs, ""]).encode("utf-32-le"), "<u4").astype(np.int64)
         inside = np.flatnonzero(codes)
         at, node, found = inside, np.zeros(len(inside), np.int64), []
-        for length in range(1, RUN_LETTERS + 1):
+        for length in count(1):
             keys = (node << 21) + codes[at + length - 1]
             slots = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
             alive = self._keys[slots] == keys
@@ -77,7 +84,7 @@ class PieceLattice:
         start, end, piece = (np.concatenate(x) for x in zip(*found))
         place = end - np.repeat(ends - lengths, lengths + 1)[np.minimum(end, len(codes) - 1)]
         order = np.lexsort((end, place))
-        return start[order], end[order], piece[order], np.searchsorted(place[order], np.arange(1, RUN_LETTERS + 3)), ends, lengths
+        return start[order], end[order], piece[order], np.searchsorted(place[order], np.arange(1, lengths.max() + 2)), ends, lengths
 
     @staticmethod
     def sums(edges: tuple[np.ndarray, ...], weights: np.ndarray) -> np.ndarray:
@@ -86,51 +93,82 @@ class PieceLattice:
         sums = np.zeros((ends[-1] + 1, weights.shape[1]))
         sums[ends - lengths] = 1
         for a, b in zip(places, places[1:]):
-            if a < b:
-                firsts = np.flatnonzero(np.r_[True, end[a + 1 : b] != end[a : b - 1]])
-                sums[end[a:b][firsts]] = np.add.reduceat(sums[start[a:b]] * weights[piece[a:b]], firsts)
+            PieceLattice._add(sums, start[a:b], end[a:b], weights[piece[a:b]])
         return sums
 
+    @staticmethod
+    def _add(sums: np.ndarray, start: np.ndarray, end: np.ndarray, weights: np.ndarray) -> None:
+        """Fill the sums at ``end``, whose equal values stand together."""
+        if len(start):
+            firsts = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
+            sums[end[firsts]] = np.add.reduceat(sums[start] * weights, firsts)
+
+    def log_sums(self, runs: list[str], weights: np.ndarray) -> np.ndarray:
+        """For each run and language the logarithm of the summed probability of all ways to put it together.
+
+        Every ``RUN_LETTERS`` letters the sums that later pieces can start from
+        are divided by the latest one, whose logarithm is kept.
+        """
+        start, end, piece, places, ends, lengths = self.edges(runs)
+        sums = np.zeros((ends[-1] + 1, weights.shape[1]))
+        sums[ends - lengths] = 1
+        logs = np.zeros((len(runs), weights.shape[1]))
+        for place, (a, b) in enumerate(zip(places, places[1:]), 1):
+            self._add(sums, start[a:b], end[a:b], weights[piece[a:b]])
+            if place % RUN_LETTERS == 0 and len(longer := np.flatnonzero(lengths > place)):
+                at = (ends - lengths)[longer] + place
+                latest = sums[at]
+                logs[longer] += np.log(latest)
+                for back in range(min(self.longest, place + 1)):
+                    sums[at - back] /= latest
+        return logs + np.log(sums[ends])
+
 
 class LanguageModel:
     def __init__(self, lattice: PieceLattice, languages: list[str], weights: np.ndarray) -> None:
-        self._lattice, self.languages, self._weights = lattice, languages, weights
-        self._rows: dict[str, int] = {}
-        self._scores = np.zeros((0, len(languages) + 1))
+        self.lattice, self.languages, self.weights = lattice, languages, weights
+
+
+class WordScores:
+    """Languages of texts under a model, which scores each different word once."""
 
-    def run_scores(self, runs: list[str]) -> np.ndarray:
-        edges = self._lattice.edges(runs)
-        return np.log(self._lattice.sums(edges, self._weights)[edges[4]])
+    def __init__(self, model: LanguageModel) -> None:
+        self._model = model
+        self._rows = WordMemory()
+        self._scores = np.zeros((1024, len(model.languages) + 1))
 
     def _remember(self, words: list[str]) -> None:
         """Add the words' log-likelihoods under each language, and their letters' number."""
         runs = [letter_runs(word) for word in words]
         owner = np.repeat(np.arange(len(words)), [len(r) for r in runs])
         flat = [run for own in runs for run in own]
-        new = np.zeros((len(words), len(self.languages) + 1))
+        first = len(self._rows)
+        if first + len(words) > len(self._scores):
+            self._scores = np.r_[self._scores, np.zeros((len(self._scores) + len(words), self._scores.shape[1]))]
+        new = self._scores[first : first + len(words)]
+        new[:] = 0
         if flat:
-            scored = np.c_[self.run_scores(flat), [len(r) for r in flat]]
+            scored = np.c_[self._model.lattice.log_sums(flat, self._model.weights), [len(r) for r in flat]]
             for column in range(new.shape[1]):
                 new[:, column] = np.bincount(owner, scored[:, column], len(words))
-        self._rows.update(zip(words, range(len(self._rows), len(self._rows) + len(words))))
-        self._scores = np.r_[self._scores, new]
+        self._rows.remember(words, range(first, first + len(words)))
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its probability among the known ones."""
-        if len(self._rows) > REMEMBERED_WORDS:
-            self._rows, self._scores = {}, self._scores[:0]
+        self._rows.make_room()
+        languages = self._model.languages
         parts = [text.lower().split() for text in texts]
         if new := list(set().union(*parts).difference(self._rows)):
             self._remember(new)
         names, chances = [], []
         for words in parts:
             total = self._scores[list(map(self._rows.__getitem__, words))].sum(axis=0)
-            if not total[-1] or not self.languages:
+            if not total[-1] or not languages:
                 names.append(UNKNOWN)
                 chances.append(0.0)
                 continue
             best = int(total[:-1].argmax())
-            names.append(self.languages[best])
+            names.append(languages[best])
             chances.append(float(1 / np.exp(total[:-1] - total[best]).sum()))
         return names, chances
 
@@ -147,7 +185,7 @@ def fit(labelled: DataFrame, pieces: Iterable[str], text: str = "text", lang: st
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [(name, run) for name, t in zip(*(c.to_pylist() for c in batch.columns)) for word in t.lower().split() for run in letter_runs(word)]
+            pairs = [(name, part) for name, t in zip(*(c.to_pylist() for c in batch.columns)) for word in t.lower().split() for run in letter_runs(word) for part in _parts(run)]
             if pairs:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*pairs)], names=["lang", "run"])
 
@@ -185,7 +223,7 @@ def _reversed(edges: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
     start, end = mirror[end], mirror[start]
     place = end - np.repeat(ends - lengths, lengths + 1)[end]
     order = np.lexsort((end, place))
-    return start[order], end[order], piece[order], np.searchsorted(place[order], np.arange(1, RUN_LETTERS + 3)), ends, lengths
+    return start[order], end[order], piece[order], np.searchsorted(place[order], np.arange(1, lengths.max() + 2)), ends, lengths
 
 
 def add_language(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "lang_pred", score: str = "score") -> DataFrame:
@@ -201,11 +239,11 @@ def add_language(docs: DataFrame, model: LanguageModel, text: str = "text", into
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shipped.value
+        scores = keep_tool(WordScores, shipped.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                names, chances = model.predict([t or "" for t in part.column(column).to_pylist()])
+                names, chances = scores.predict([t or "" for t in part.column(column).to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(chances, pa.float64())], names=schema.names)
 
     return docs.select(*kept).mapInArrow(predicted, schema)

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planforge.llm.token_counts import merged_length
+from planforge.llm.worker_memory import WordMemory, keep_tool
 
 SPACE = "▁"
-REMEMBERED_WORDS = 1_000_000
 # Characters that are indexed together, and letters from which on a word is merged by itself.
 INDEXED = 400_000
 LONG_WORD = 48
@@ -121,7 +121,7 @@ class PieceEncoder:
     def __init__(self, model_path: str) -> None:
         self.vocabulary = PieceVocabulary(model_path)
         self._index = PieceIndex(self.vocabulary)
-        self._words: dict[str, bytes] = {}
+        self._words = WordMemory()
 
     def _single(self, letter: str) -> list[int]:
         known = self.vocabulary.pieces.get(letter)
@@ -190,27 +190,21 @@ class PieceEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit integers."""
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
+        self._words.make_room()
         parts = []
         for text in texts:
             text = SPACE + text.replace(" ", SPACE) if text else ""
             parts.append(_SPACED.findall(text) if SPACE + SPACE in text else [SPACE + w for w in text.split(SPACE)[1:]])
         new = list(set().union(*parts).difference(self._words))
-        self._words.update((w, self._long(w)) for w in new if len(w) > LONG_WORD)
+        long = [w for w in new if len(w) > LONG_WORD]
+        self._words.remember(long, map(self._long, long))
         short = [w for w in new if len(w) <= LONG_WORD]
         for at in range(0, len(short), INDEXED // 10):
             some = short[at : at + INDEXED // 10]
-            self._words.update(zip(some, self._merged(some)))
+            self._words.remember(some, self._merged(some))
         return [b"".join(map(self._words.__getitem__, words)) for words in parts]
 
 
-@cache
-def _encoder(model_path: str) -> PieceEncoder:
-    """One for all tasks of a Python worker, so that they share its remembered words."""
-    return PieceEncoder(model_path)
-
-
 def encode(docs: DataFrame, model_path: str, text: str = "text", into: str = "piece_ids") -> DataFrame:
     """Add each row's whole text as piece ids, without begin and end marks.
 
@@ -222,7 +216,7 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", into: str = "pi
     column = [c.lower() for c in kept].index(text.lower())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model_path)
+        encoder = keep_tool(PieceEncoder, model_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

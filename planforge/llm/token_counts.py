@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -13,9 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planforge.llm import bpe_text
-
-# Counts of so many different words are remembered by each Python worker.
-REMEMBERED_WORDS = 1_000_000
+from planforge.llm.worker_memory import WordMemory, keep_tool
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -66,7 +63,8 @@ class TokenCounter:
         self._words = regex.compile(bpe_text.WORDS)
         special = bpe_text.special_strings(spec)
         self._special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        self._spaced = _Remembered(lambda part: self._count(" " + part))
+        self._spaced = WordMemory()
+        self._spaced.compute = lambda part: self._count(" " + part)
 
     def _count(self, text: str) -> int:
         symbols = self._symbols
@@ -75,32 +73,15 @@ class TokenCounter:
         )
 
     def __call__(self, text: str) -> int:
+        self._spaced.make_room()
         stretches = self._special.split(text)
         total = len(stretches) - 1  # each special string is one token
         for stretch in stretches:
             first, *spaced = bpe_text.cut_at_spaces(stretch)
             total += self._count(first) + sum(map(self._spaced.__getitem__, spaced))
-        if len(self._spaced) > REMEMBERED_WORDS:
-            self._spaced.clear()
         return total
 
 
-class _Remembered(dict):
-    def __init__(self, compute) -> None:
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, key):
-        value = self[key] = self._compute(key)
-        return value
-
-
-@cache
-def _counter(tokenizer_path: str) -> TokenCounter:
-    """One for all tasks of a Python worker, so that they share its remembered words."""
-    return TokenCounter(tokenizer_path)
-
-
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of each row's whole text as column ``into``.
 
@@ -113,7 +94,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", into:
     texts = kept.index(next(c for c in kept if c.lower() == text.lower()))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(tokenizer_path)
+        counter = keep_tool(TokenCounter, tokenizer_path)
         for batch in batches:
             counts = pa.array([counter(t.as_py() or "") for t in batch.column(texts)], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, counts], names=schema.names)

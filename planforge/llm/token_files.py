@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -23,9 +22,8 @@ from pyspark.sql import functions as F
 
 from planforge.llm import bpe_text
 from planforge.llm.shared_files import Draft, open_store
+from planforge.llm.worker_memory import WordMemory, keep_tool
 
-# The ids of so many different words are remembered by each Python worker.
-REMEMBERED_WORDS = 800_000
 # Texts that are encoded together, since each call of the library has a cost of its own.
 ENCODED_TEXTS = 200
 NO_ID = np.iinfo("<i8").min
@@ -47,7 +45,7 @@ class TextEncoder:
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self._white = re.compile(r"\s")
         self._line_end = self._library.token_to_id(bpe_text.byte_symbols()[ord("\n")])
-        self._spaced: dict[str, bytes] = {}
+        self._spaced = WordMemory()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._library.encode_batch_fast(texts, add_special_tokens=False)
@@ -60,14 +58,13 @@ class TextEncoder:
             ids = np.frombuffer(self._ids(["\n".join(" " + part for part in plain)])[0], self.dtype)
             ends = np.r_[np.flatnonzero(ids == self._line_end), len(ids)]
             starts = np.r_[0, ends[:-1] + 1]
-            self._spaced.update((part, ids[a:b].tobytes()) for part, a, b in zip(plain, starts.tolist(), ends.tolist()))
+            self._spaced.remember(plain, (ids[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())))
         if other := [part for part in parts if part not in self._spaced]:
-            self._spaced.update(zip(other, self._ids([" " + part for part in other])))
+            self._spaced.remember(other, self._ids([" " + part for part in other]))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text; the new words of all are encoded together."""
-        if len(self._spaced) > REMEMBERED_WORDS:
-            self._spaced.clear()
+        self._spaced.make_room()
         parts = [[text] if self._special.search(text) else bpe_text.cut_at_spaces(text) for text in texts]
         firsts = self._ids([spaced.pop(0) for spaced in parts])
         words = set().union(*parts)
@@ -77,12 +74,6 @@ class TextEncoder:
         return [first + b"".join(map(known.__getitem__, spaced)) for first, spaced in zip(firsts, parts)]
 
 
-@cache
-def _encoder(tokenizer_path: str) -> TextEncoder:
-    """One for all tasks of a Python worker, so that they share its remembered words."""
-    return TextEncoder(tokenizer_path)
-
-
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -100,7 +91,7 @@ def write_token_files(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_path)
+        encode = keep_tool(TextEncoder, tokenizer_path)
         end = np.array([end_id], encode.dtype).tobytes()
         store, path = open_store(folder)
         part = TaskContext.get().partitionId()

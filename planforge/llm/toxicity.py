@@ -14,6 +14,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planforge.llm.worker_memory import WordMemory, keep_tool
 from planforge.session import shared_dir
 
 # Expected number of labelled rows that the model is fitted on.
@@ -44,7 +45,7 @@ _SIGNS = re.compile(r"[!?*#$%&@]{2,}")
 N_FEATURES = 13
 
 
-class WordMarks(dict):
+class WordMarks(WordMemory):
     """What each word shows, as bits."""
 
     def __init__(self, beginnings: Iterable[str]) -> None:
@@ -52,18 +53,18 @@ class WordMarks(dict):
         self._beginnings = frozenset(beginnings)
         self._insults, self._you = frozenset(INSULTS), frozenset(SECOND_PERSON)
 
-    def __missing__(self, word: str) -> int:
+    def compute(self, word: str) -> int:
         marks = _CAPITALS * (len(word) > 1 and word.isupper())
         marks |= _OBFUSCATED * bool(_MASKED.search(word)) | _PUNCTUATED * bool(_SIGNS.search(word))
         marks |= _DIGITS * any(c.isdigit() for c in word) | _LONG * (len(word) > 20)
         for part in _LETTERS.findall(word.lower()):
             marks |= _INSULT * (part in self._insults) | _YOU * (part in self._you)
             marks |= _LEARNED * any(len(part) >= n and part[:n] in self._beginnings for n in BEGINNINGS)
-        self[word] = marks
         return marks
 
     def features(self, text: str) -> np.ndarray:
         """Shares of words with each mark, insults and learned words in all and near a "you", the length."""
+        self.make_room()
         words = text.split()
         found = np.zeros(N_FEATURES)
         if words:
@@ -91,14 +92,12 @@ def _add_features(docs: DataFrame, text: str, beginnings: list[str], into: str)
     column = [c.lower() for c in docs.columns].index(text.lower())
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = WordMarks(beginnings)
+        marks = keep_tool(WordMarks, tuple(beginnings))
         for batch in batches:
             rows = [marks.features(t.as_py() or "") for t in batch.column(column)]
             ends = np.arange(0, N_FEATURES * len(rows) + 1, N_FEATURES)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rows, []])))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=schema.names)
-            if len(marks) > 1_000_000:
-                marks.clear()
 
     return docs.mapInArrow(described, schema)
 

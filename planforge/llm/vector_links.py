@@ -119,15 +119,19 @@ def link_vectors(vectors: DataFrame, min_cosine: float, vec_id: str = "vec_id",
     links and ``kept`` marks its row.  Null and zero vectors, vectors with a
     null or non-finite component and vectors of different length link with
     nothing.  Equal vectors are compared once and count as often as they come.
-    Rows with a null id are not returned, and rows that share an id count as
-    different vectors.
+    Rows that share an id count as different vectors.  Rows without an id count
+    too: their component is that of the ids they are linked with, or null, and
+    only in the latter case they are kept.
     """
     spark = vectors.sparkSession
     shared_dir(spark)
     finite = "size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(vector, x -> x != 0)"
-    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")).where("vec_id is not null")
+    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     rows = rows.withColumn("vector", F.expr(f"case when {finite} then vector end"))
-    different = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    # Vectors without any id get numbers beyond the largest one.
+    largest = F.lit(rows.agg(F.max("vec_id")).first()[0] or 0)
+    own_id = F.coalesce(F.min("vec_id"), largest + 1 + F.monotonically_increasing_id())
+    different = rows.where("vector is not null").groupBy("vector").agg(own_id.alias("id"), F.count("*").alias("copies")).checkpoint()
     n = different.count()
     filtered = different.select("id", "copies", "vector").mapInArrow(
         lambda batches: _filtered(batches, n), "id long, copies long, vector array<double>, filters array<long>"
@@ -151,9 +155,10 @@ def link_vectors(vectors: DataFrame, min_cosine: float, vec_id: str = "vec_id",
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
         .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
     )
+    component = F.when(F.col("component").isNull(), F.col("vec_id")).when(F.col("component") <= largest, F.col("component"))
     return rows.join(described, "vector", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-        (F.coalesce("component", "vec_id") == F.col("vec_id")).alias("kept"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )

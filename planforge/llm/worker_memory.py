@@ -14,7 +14,7 @@ ENTRY_BYTES = 100
 _kept: tuple[tuple, Any] | None = None
 
 
-def kept(make: Callable, *arguments: str) -> Any:
+def keep_tool(make: Callable, *arguments: Any) -> Any:
     """``make(*arguments)``, made once for successive tasks; the tool that was kept before is released."""
     global _kept
     if _kept is None or _kept[0] != (make, arguments):
@@ -35,6 +35,15 @@ class WordMemory(dict):
             self[word] = result
             self.bytes += getsizeof(word) + getsizeof(result) + ENTRY_BYTES
 
+    def __missing__(self, word: str) -> Any:
+        """Work the result out, in memories that can."""
+        result = self.compute(word)
+        self.remember([word], [result])
+        return result
+
+    def compute(self, word: str) -> Any:
+        raise KeyError(word)
+
     def make_room(self) -> None:
         if self.bytes > self._limit:
             self.clear()

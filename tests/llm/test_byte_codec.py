@@ -56,7 +56,7 @@ def test_remembered_words_are_bounded_by_bytes():
 
 
 def test_a_worker_keeps_one_tool():
-    first = worker_memory.kept(list, "ab")
-    assert worker_memory.kept(list, "ab") is first
-    assert worker_memory.kept(tuple, "ab") == ("a", "b")
-    assert worker_memory.kept(list, "ab") is not first
+    first = worker_memory.keep_tool(list, "ab")
+    assert worker_memory.keep_tool(list, "ab") is first
+    assert worker_memory.keep_tool(tuple, "ab") == ("a", "b")
+    assert worker_memory.keep_tool(list, "ab") is not first

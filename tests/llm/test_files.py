@@ -72,3 +72,17 @@ def test_equal_texts_share_a_shard_beside_a_very_common_one(spark):
     assert (rare.groupby(rare["doc_id"] % 4000)["shard"].nunique() == 1).all()
     sizes = found.groupby("shard")["size"].sum()
     assert len(sizes) == 8 and sizes.max() < 1.05 * sizes.min()
+
+
+def test_common_texts_that_fit_a_shard_stay_whole(spark):
+    # 30 texts with a fiftieth of the corpus each, and one with a quarter, which fits no shard.
+    rows = [f"common text {i:02d}" for i in range(30) for _ in range(200)] + ["the same text!"] * 3000 + [f"rare {i:09d}" for i in range(2000)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id long, text string")
+    found = sharding.shard(docs, 8).toPandas().sort_values("doc_id")
+    assert len(found) == len(rows)
+    texts = found.groupby(rows)["shard"].nunique()
+    assert set(texts.drop("the same text!")) == {1}
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.05 * sizes.min()
+    assert all(sorted(own["slot"]) == list(range(len(own))) for _, own in found.groupby("shard"))
+    assert found["text_crc32"].tolist() == [zlib.crc32(t.encode()) for t in rows]

@@ -1,5 +1,7 @@
+import math
 import os
 import random
+from fractions import Fraction
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -12,7 +14,7 @@ WORDS = {
     "de": "der und das nicht mit haus wasser durch kleine nacht würde menschen freund",
     "fr": "le et de que avec maison eau petite nuit serait gens les ami des",
 }
-ODD = [None, "", " \n", "123 !?", "word", "日本語", "é" * 3000, "the " * 20000, "x\x00y"]
+ODD = [None, "", " \n", "12 ½ ²?", "word", "日本語", "é" * 3000, "the " * 20000, "x\x00y"]
 
 
 def texts(words, n, seed, extra=""):
@@ -53,11 +55,31 @@ def test_word_likelihood_sums_all_segmentations():
 
     runs = ["▁abba", "▁b", "▁zab", "abb"]
     edges = lattice.edges(runs)
+    assert np.allclose(lattice.log_sums(runs, weights), np.log([ways(r) for r in runs]))
     assert np.allclose(lattice.sums(edges, weights)[edges[4]], [ways(r) for r in runs])
     backward = lattice.sums(language_id._reversed(edges), weights)[language_id._mirror(*edges[4:])]
     assert np.allclose(backward[edges[4] - edges[5]], [ways(r) for r in runs])
 
 
+def test_long_runs_count_all_segmentations():
+    rng, known = random.Random(2), ["a", "b", "ab", "▁ab", "bb", "aba", "bbab"]
+    lattice = language_id.PieceLattice(known)
+    weights = np.random.default_rng(2).random((lattice.size, 2)) * [1e-3, 1e-5]
+    number = {p: i for i, p in enumerate(sorted(known), 1)}
+    runs = ["▁" + "".join(rng.choice("aabbz") for _ in range(n)) for n in (5, 29, 30, 31, 59, 60, 61, 700)]
+
+    def log_ways(run, column):
+        """Exact sums in whole fractions, from the run's end."""
+        ways = [Fraction(1)]
+        for at in range(len(run) - 1, -1, -1):
+            pieces = [(n, number[run[at : at + n]]) for n in range(1, 5) if run[at : at + n] in number and at + n <= len(run)]
+            pieces = pieces if run[at] in number else [*pieces, (1, 0)]
+            ways.insert(0, sum(Fraction(weights[p][column]) * ways[n - 1] for n, p in pieces))
+        return math.log(ways[0].numerator) - math.log(ways[0].denominator)
+
+    assert np.allclose(lattice.log_sums(runs, weights), [[log_ways(r, c) for c in range(2)] for r in runs])
+
+
 def test_toxicity_of_unseen_texts(spark):
     # Made-up insults: known English ones, and a word that only the labels tell about.
     clean, toxic = texts(WORDS["en"], 300, 1), texts(WORDS["en"], 60, 2, "idiot! moron") + texts(WORDS["de"], 60, 3, "grumpfig grumpfer grumpfes")

@@ -64,3 +64,10 @@ def test_links_of_vectors_that_differ_in_one_half_only(spark):
 
 def test_no_vectors(spark):
     assert found(spark, []) == {}
+
+
+def test_vectors_without_an_id_count(spark):
+    rows = [(None, [1.0, 0.0]), (5, [1.0, 0.1]), (None, [0.0, 1.0]), (None, [0.0, 1.0]), (None, None), (7, [-1.0, -1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = sorted((tuple(r) for r in vector_links.link_vectors(vectors, 0.9).collect()), key=str)
+    assert found == sorted([(None, 1, 5, False), (5, 1, 5, True), (None, 1, None, True), (None, 1, None, True), (None, 0, None, True), (7, 0, 7, True)], key=str)
