@@ -1,54 +1,140 @@
-"""CSV files on a file system, each read by its own header.
+"""CSV files on a file system, each read by its own header and by many tasks.
 
 Spark's CSV reader binds columns by position across files, so files whose
-columns come in different orders would be mixed up silently.  Here records
-are read without a header, and each file's first record names its cells.
-Quoted cells may span lines, so a file is read by one task, record by record;
-split very large exports into several files.
+columns come in different orders would be mixed up silently.  It also gives a
+file with line breaks in quoted cells to a single task.  Here a file is read
+as lines, in byte ranges.  A line begins a record if an even number of quotes
+comes before it in the file.  Counts per range, summed up over the ranges
+before, tell which ranges begin within quotes; from there on each task can
+put its own records together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from planforge.session import shared_dir
+from planforge.sources.csv_lines import header_names, split_csv_line
+
+_PIECE = "FILE long, BLOCK long, PLACE long, TEXT string, BEGINS boolean, ENDS boolean"
+
+
+class _Assembler:
+    """Puts the lines of one byte range together to records; those cut by its ends stay pieces."""
+
+    def __init__(self, file: int, block: int, inside: bool) -> None:
+        self.range, self._inside = (file, block), inside
+        self._begins, self._place, self._rest = not inside, 0, []
+
+    def add(self, lines: list[str], odd: np.ndarray) -> pa.RecordBatch:
+        """Records that end before the last one of ``lines`` begins; ``odd`` marks lines with an odd number of quotes."""
+        passed = np.cumsum(odd) + self._inside
+        starts = np.flatnonzero((passed - odd) % 2 == 0).tolist()
+        self._inside = bool(passed[-1] % 2)
+        if not starts:
+            self._rest += lines
+            return self._pieces([])
+        texts = ["\n".join(self._rest + lines[: starts[0]])] if self._rest or starts[0] else []
+        texts += ["\n".join(lines[a:b]) for a, b in zip(starts, starts[1:])]
+        self._rest = lines[starts[-1] :]
+        return self._pieces(texts)
 
-from planforge.sources.csv_lines import header_names
+    def finish(self) -> pa.RecordBatch:
+        return self._pieces(["\n".join(self._rest)], ends=not self._inside)
 
-# Cells of a record that are read; a header with more names is refused.
-WIDEST = 50
+    def _pieces(self, texts: list[str], ends: bool = True) -> pa.RecordBatch:
+        n = len(texts)
+        begins = np.ones(n, bool)
+        begins[:1] = self._begins
+        self._begins |= n > 0
+        places = np.arange(self._place, self._place + n)
+        self._place += n
+        file, block = (np.full(n, x) for x in self.range)
+        columns = [pa.array(file, pa.int64()), pa.array(block, pa.int64()), pa.array(places, pa.int64()), pa.array(texts, pa.string())]
+        return pa.RecordBatch.from_arrays(
+            [*columns, pa.array(begins), pa.array(np.full(n, ends))], names=["FILE", "BLOCK", "PLACE", "TEXT", "BEGINS", "ENDS"]
+        )
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """FILE, its record number RECORD (rising, with gaps) and CELLS of all records of the CSV files under ``path``."""
-    names = [f"_c{i}" for i in range(WIDEST + 1)]
-    raw = spark.read.csv(
-        path, schema=", ".join(f"{c} string" for c in names), multiLine=True, quote='"', escape='"',
-        encoding="UTF-8", maxColumns=100_000,
+def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records from lines in file order: columns FILE, BLOCK, INSIDE and LINE."""
+    now = None
+    for batch in filter(len, batches):
+        files, blocks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        odd = pc.count_substring(batch.column(3), '"').to_numpy() % 2
+        bounds = [0, *(np.flatnonzero(np.diff(files).astype(bool) | np.diff(blocks).astype(bool)) + 1).tolist(), len(batch)]
+        for a, b in zip(bounds, bounds[1:]):
+            if now is None or now.range != (files[a], blocks[a]):
+                if now is not None:
+                    yield now.finish()
+                now = _Assembler(files[a], blocks[a], batch.column(2)[a].as_py())
+            yield now.add(batch.column(3).slice(a, b - a).to_pylist(), odd[a:b])
+    if now is not None:
+        yield now.finish()
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """LINE with its file's path and number, and where its byte range begins."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("FILE"), F.col("_metadata.file_path").alias("PATH"),
+        F.col("_metadata.file_block_start").alias("BLOCK"), F.col("value").alias("LINE"),
     )
-    return raw.select(
-        F.col("_metadata.file_path").alias("FILE"), F.monotonically_increasing_id().alias("RECORD"), F.array(*names).alias("CELLS")
+
+
+def _records(lines: DataFrame, within_quotes: DataFrame) -> DataFrame:
+    """TEXT of every record with its file and its place there (BLOCK, PLACE)."""
+    # There is a row at most for each byte range that begins within quotes.
+    marked = lines.join(F.broadcast(within_quotes), ["FILE", "BLOCK"], "left")
+    pieces = marked.select("FILE", "BLOCK", F.col("INSIDE").isNotNull().alias("INSIDE"), "LINE").mapInArrow(_assembled, _PIECE)
+    whole = pieces.where("BEGINS and ENDS").select("FILE", "BLOCK", "PLACE", "TEXT")
+    # At most two pieces of a byte range belong to records that go beyond it.
+    in_order = Window.partitionBy("FILE").orderBy("BLOCK", "PLACE")
+    cut = pieces.where("not (BEGINS and ENDS)").withColumn("_RECORD", F.sum(F.col("BEGINS").cast("int")).over(in_order))
+    joined = cut.groupBy("FILE", "_RECORD").agg(F.sort_array(F.collect_list(F.struct("BLOCK", "PLACE", "TEXT"))).alias("_PIECES"))
+    return whole.unionByName(
+        joined.select("FILE", "_PIECES.BLOCK", "_PIECES.PLACE", F.array_join("_PIECES.TEXT", "\n").alias("TEXT"))
+        .withColumns({"BLOCK": F.col("BLOCK")[0], "PLACE": F.col("PLACE")[0]})
     )
 
 
 def read_csv_files(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The text of ``columns`` from every record of the CSV files under ``path``.
 
-    Header names are trimmed and matched without regard to case, whatever
-    their order; other columns are left out.  Empty and missing cells are
-    NULL, other text stays as written, but for line breaks in quoted cells of
-    files whose records end in CR LF: these become LF.  A file that lacks a column, names one
-    twice or has over ``WIDEST`` columns stops the job.
+    Records end in LF or CR LF.  Double quotes quote a whole cell and are
+    doubled inside; cells that aren't quoted have none.  Quoted cells keep
+    their line breaks.  Header names are trimmed and matched without regard to
+    case, whatever their order and number; other columns are left out.  Empty
+    and missing cells are NULL, other text stays as written, and empty lines
+    are passed over.  A file that lacks a column or names one twice stops the job.
     """
-    records = csv_records(spark, path)
-    first = records.groupBy("FILE").agg(F.min_by("CELLS", "RECORD").alias("_HEADER"), F.min("RECORD").alias("_FIRST"))
-    header = header_names(F.transform("_HEADER", lambda name: F.replace(name, F.lit("﻿"), F.lit(""))))
+    shared_dir(spark)
+    lines = _lines(spark, path)
+    quotes = F.length("LINE") - F.length(F.replace("LINE", F.lit('"'), F.lit("")))
+    blocks = lines.groupBy("FILE", "BLOCK").agg(F.sum(quotes).alias("QUOTES"), F.min("PATH").alias("PATH")).checkpoint()
+    before = Window.partitionBy("FILE").orderBy("BLOCK").rowsBetween(Window.unboundedPreceding, -1)
+    within_quotes = blocks.withColumn("INSIDE", F.sum("QUOTES").over(before) % 2 == 1).where("INSIDE").select("FILE", "BLOCK", "INSIDE").checkpoint()
+
+    def filled(records: DataFrame) -> DataFrame:
+        text = F.rtrim(F.ltrim("TEXT", F.lit("﻿")), F.lit("\r"))
+        return records.withColumn("TEXT", text).where("TEXT != ''").withColumn("RECORD", F.struct("BLOCK", "PLACE"))
+
+    starts = blocks.groupBy("FILE").agg(F.min("BLOCK").alias("BLOCK"), F.min("PATH").alias("PATH"))
+    beginnings = filled(_records(lines.where("BLOCK = 0"), within_quotes))
+    first = beginnings.groupBy("FILE").agg(F.min_by("TEXT", "RECORD").alias("_TEXT"), F.min("RECORD").alias("_FIRST"))
+    named = first.join(starts, "FILE").withColumn("_HEADER", header_names(split_csv_line(F.col("_TEXT"))))
     times = [F.size("_HEADER") - F.size(F.array_remove("_HEADER", c)) for c in columns]
-    fits = F.col("_HEADER")[WIDEST].isNull() & F.forall(F.array(*times), lambda n: n == 1)
-    complaint = F.concat(F.lit(f"each of {', '.join(columns)} must be in the header once: "), F.col("FILE"))
-    headers = first.withColumn("_HEADER", header).select(
-        "FILE", "_FIRST", F.when(fits, F.col("_HEADER")).otherwise(F.raise_error(complaint)).alias("_HEADER")
-    )
-    cells = [F.get("CELLS", F.array_position("_HEADER", c).cast("int") - 1) for c in columns]
-    return records.join(headers, "FILE").where(F.col("RECORD") > F.col("_FIRST")).select(
-        *[F.when(cell != "", cell).alias(c) for c, cell in zip(columns, cells)]
+    complaint = F.concat(F.lit(f"each of {', '.join(columns)} must be in the header once: "), F.col("PATH"))
+    headers = named.select(
+        "FILE", "_FIRST", F.when(F.forall(F.array(*times), lambda n: n == 1), F.col("_HEADER")).otherwise(F.raise_error(complaint)).alias("_HEADER")
     )
+    records = filled(_records(lines, within_quotes)).join(headers, "FILE").where(F.col("RECORD") > F.col("_FIRST"))
+    cells = records.select("_HEADER", split_csv_line(F.col("TEXT")).alias("CELLS"))
+    found = [F.get("CELLS", F.array_position("_HEADER", c).cast("int") - 1) for c in columns]
+    return cells.select(*[F.when(cell != "", cell).alias(c) for c, cell in zip(columns, found)])
