@@ -1,14 +1,14 @@
 """Scores for how unusual each edit event's change is, to flag edits for review.
 
-For every distinct edit event the stored row of its normalised key (if any)
-is looked up, and the change is measured:
+Every distinct edit event is compared with the row of its key as it stood just
+before (if any), whether stored or left by an earlier event:
 
 * CHANGED_MONTHS: months whose value differs (NULL versus a value counts);
-* OLD_TOTAL, NEW_TOTAL: sums of the stored and the edited months;
+* OLD_TOTAL, NEW_TOTAL: sums of the months before and after;
 * LOG_CHANGE: ln((|NEW_TOTAL| + 1) / (|OLD_TOTAL| + 1)), the size and
   direction of the change on a scale that treats 100 -> 200 like 1000 -> 2000;
 * SCORE: the robust z-score of LOG_CHANGE among the edits of the same
-  METRIC that change a stored row, or among those that bring a new key, (x - median) / (IQR / 1.349), the interquartile range scaled to
+  METRIC that change an existing row, or among those that bring a new one, (x - median) / (IQR / 1.349), the interquartile range scaled to
   the standard deviation of a normal distribution; quartiles come from one
   approximate-quantile aggregation per metric.  NULL for deletes and when
   the spread is zero;
@@ -16,9 +16,8 @@ is looked up, and the change is measured:
   'delete_missing_key', 'insert_existing_key', 'large_change' (|SCORE| >
   ``threshold``) and 'invalid_op'.
 
-FLAGGED is true when any flag is raised.  The stored-row lookup is a left
-join on the key; edits of a hot key are split by adaptive skew handling,
-and the per-metric statistics are small aggregates joined back.
+KEY_STORED tells whether there was a row, and FLAGGED is true when any flag is
+raised.  The per-metric statistics are small aggregates joined back.
 """
 
 from __future__ import annotations
@@ -28,20 +27,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planforge.operators.edits import normalize_events
-from planforge.operators.keys import normalize_keys, same_key
+from planforge.operators.edits import invalid_events, normalize_events
+from planforge.operators.history import edits_in_context
 from planforge.schema import MONTHS, PLAN_KEYS
+from planforge.session import shared_dir
 
 
 def edit_anomaly_scores(edits: DataFrame, plan: DataFrame, threshold: float = 3.5,
                         accuracy: int = 10000) -> DataFrame:
-    ev = normalize_events(edits.dropDuplicates(["EDIT_ID"]))
-    stored = normalize_keys(plan).select(
-        *[F.col(k).alias(f"_S_{k}") for k in PLAN_KEYS], *[F.col(m).alias(f"OLD_{m}") for m in MONTHS],
-        F.lit(True).alias("_STORED"),
+    about = ["EDIT_ID", "EDITED_AT", "EDITOR", "OP", *PLAN_KEYS]
+    known = edits_in_context(plan, edits).select(
+        *about, *[f"AFTER.{m}" for m in MONTHS], *[F.col(f"BEFORE.{m}").alias(f"OLD_{m}") for m in MONTHS], F.col("BEFORE.EXISTS").alias("_EXISTED")
     )
-    joined = ev.join(stored, same_key(ev, stored, PLAN_KEYS, [f"_S_{k}" for k in PLAN_KEYS]), "left")
-    exists = F.coalesce(F.col("_STORED"), F.lit(False))
+    invalid = invalid_events(edits).dropDuplicates(["EDIT_ID"])
+    unknown = normalize_events(invalid).select(*about, *MONTHS)
+    joined = known.unionByName(unknown, allowMissingColumns=True)
+    exists = F.coalesce("_EXISTED", F.lit(False))
     changed = sum((~F.col(m).eqNullSafe(F.col(f"OLD_{m}"))).cast("int") for m in MONTHS)
     old_total = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"OLD_{m}"), F.lit(0)) for m in MONTHS])
     new_total = reduce(lambda a, b: a + b, [F.coalesce(F.col(m), F.lit(0)) for m in MONTHS])
@@ -59,6 +60,9 @@ def edit_anomaly_scores(edits: DataFrame, plan: DataFrame, threshold: float = 3.
                F.log((F.abs(F.col("NEW_TOTAL").cast("double")) + 1)
                      / (F.abs(F.coalesce(F.col("OLD_TOTAL"), F.lit(0)).cast("double")) + 1))),
     )
+    # Written once, as both the quartiles and the scores need it.
+    shared_dir(edits.sparkSession)
+    measured = measured.checkpoint()
     quartiles = measured.where(F.col("LOG_CHANGE").isNotNull()).groupBy("METRIC", "KEY_STORED").agg(
         F.percentile_approx("LOG_CHANGE", [0.25, 0.5, 0.75], accuracy).alias("_Q")
     ).select("METRIC", "KEY_STORED", F.col("_Q")[1].alias("_MED"), (F.col("_Q")[2] - F.col("_Q")[0]).alias("_IQR"))

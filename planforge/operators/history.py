@@ -1,4 +1,4 @@
-"""Periods in which each plan row existed, rebuilt from the edit log."""
+"""Plan rows as they were at any time, rebuilt from the edit log: periods, effects of edits, undoing."""
 
 from __future__ import annotations
 
@@ -49,3 +49,79 @@ def row_history(plan: DataFrame, edits: DataFrame) -> DataFrame:
         *PLAN_KEYS, F.col("EDITED_AT").alias("VALID_FROM"), "VALID_TO", "_E.EDIT_ID", "_E.EDITOR",
         *[F.col(f"_E.{m}").alias(m) for m in MONTHS],
     )
+
+
+def edits_in_context(plan: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each valid event with its key's state just BEFORE and just AFTER it.
+
+    A state is a struct: the EDIT_ID of the event that led to it (NULL for the
+    stored row), whether there is a row then (EXISTS) and its months.  BEFORE
+    is NULL for the first event of a key that isn't stored.  Events take effect
+    by EDITED_AT, then EDIT_ID, those without a time first.  A key that
+    ``plan`` repeats stops the job.
+
+    Events are ordered day by day, as in ``row_history``: each follows the one
+    before it on its day, and the first of a day the last of the key's day before.
+    """
+    event = ["EDITED_AT", "EDIT_ID", "EDITOR", "OP", *MONTHS]
+    stored = normalize_keys(plan).select(*PLAN_KEYS, *MONTHS, F.lit(True).alias("_STORED"))
+    events = valid_events(edits).dropDuplicates(["EDIT_ID"]).select(*PLAN_KEYS, *event, F.lit(False).alias("_STORED"))
+    months = [F.when(F.col("OP").eqNullSafe(F.lit("delete")), None).otherwise(F.col(m)).alias(m) for m in MONTHS]
+    states = events.unionByName(stored, allowMissingColumns=True).select(
+        *PLAN_KEYS, "EDITED_AT", "EDIT_ID", "EDITOR", "OP", *months, "_STORED", F.to_date("EDITED_AT").alias("_DAY"),
+    ).withColumn("AFTER", F.struct("EDIT_ID", (~F.col("OP").eqNullSafe(F.lit("delete"))).alias("EXISTS"), *MONTHS))
+
+    day = Window.partitionBy(*PLAN_KEYS, "_DAY").orderBy(F.desc("_STORED"), F.asc_nulls_first("EDITED_AT"), "EDIT_ID")
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    dated = states.withColumns({
+        "_N": F.row_number().over(day), "BEFORE": F.lag("AFTER").over(day), "_DAY_END": F.last("AFTER").over(whole_day),
+    })
+    days = Window.partitionBy(*PLAN_KEYS).orderBy(F.asc_nulls_first("_DAY"))
+    firsts = dated.where("_N = 1").withColumn("BEFORE", F.lag("_DAY_END").over(days))
+    known = dated.where("_N > 1").unionByName(firsts)
+    repeated = F.raise_error(F.lit(f"{DUPLICATE_KEY_MESSAGE}: the plan repeats a key"))
+    return known.where(F.when(F.col("_STORED") & (F.col("_N") > 1), repeated).otherwise(~F.col("_STORED"))).select(
+        "EDIT_ID", "EDITED_AT", "EDITOR", "OP", *PLAN_KEYS, "BEFORE", "AFTER"
+    )
+
+
+def edit_effects(plan: DataFrame, edits: DataFrame) -> DataFrame:
+    """What each valid event changed, against the row as it stood just before.
+
+    Next to the event's own columns there are the months before (``OLD_``) and
+    after it, all NULL where the key had no row; EFFECT, which is 'added',
+    'removed', 'changed' or 'none'; and PREVIOUS_EDIT_ID, the key's event
+    before, whatever that did.  Order and checks are those of ``edits_in_context``.
+    """
+    before, after = F.coalesce("BEFORE.EXISTS", F.lit(False)), F.col("AFTER.EXISTS")
+    same = F.struct(*[f"BEFORE.{m}" for m in MONTHS]).eqNullSafe(F.struct(*[f"AFTER.{m}" for m in MONTHS]))
+    effect = (
+        F.when(after & ~before, "added").when(before & ~after, "removed").when(after & ~same, "changed").otherwise("none")
+    )
+    return edits_in_context(plan, edits).select(
+        "EDIT_ID", "EDITED_AT", "EDITOR", "OP", *PLAN_KEYS, effect.alias("EFFECT"), F.col("BEFORE.EDIT_ID").alias("PREVIOUS_EDIT_ID"),
+        *[F.col(f"BEFORE.{m}").alias(f"OLD_{m}") for m in MONTHS], *[f"AFTER.{m}" for m in MONTHS],
+    )
+
+
+def without_editor(plan: DataFrame, edits: DataFrame, editor: str) -> DataFrame:
+    """The plan as it would be if everyone's changes but ``editor``'s had been made.
+
+    All events happen as they did, and each month keeps the figure that the
+    latest event by anyone else gave it, if one changed it.  A row exists if it
+    did after the latest event by anyone else.  Where there is none, the stored
+    row or figure counts.
+    """
+    effects = edit_effects(plan, edits)
+    others = effects.where(~F.col("EDITOR").eqNullSafe(F.lit(editor)))
+    when = F.struct(F.lit(True).alias("EDITED"), "EDITED_AT", "EDIT_ID")
+    stored_when = F.struct(F.lit(False).alias("EDITED"), F.lit(None).cast("timestamp").alias("EDITED_AT"), F.lit(None).cast("bigint").alias("EDIT_ID"))
+    figures = [F.when(~F.col(m).eqNullSafe(F.col(f"OLD_{m}")), F.struct(when.alias("AT"), F.col(m).alias("V"))).alias(m) for m in MONTHS]
+    exists = F.col("OP") != "delete"
+    changes = others.select(*PLAN_KEYS, F.struct(when.alias("AT"), exists.alias("V")).alias("_EXISTS"), *figures)
+    stored = normalize_keys(plan).select(
+        *PLAN_KEYS, F.struct(stored_when.alias("AT"), F.lit(True).alias("V")).alias("_EXISTS"),
+        *[F.struct(stored_when.alias("AT"), F.col(m).alias("V")).alias(m) for m in MONTHS],
+    )
+    latest = stored.unionByName(changes).groupBy(*PLAN_KEYS).agg(*[F.max(c).alias(c) for c in ["_EXISTS", *MONTHS]])
+    return latest.where("_EXISTS.V").select(*PLAN_KEYS, *[F.col(f"{m}.V").alias(m) for m in MONTHS])

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from planforge.functions.formats import format_dollars
-from planforge.functions.text import whole_number
+from planforge.functions.text import strip_ws, whole_number
 from planforge.schema import REGIONS, SALES_COLUMNS, TOTAL_MEASURES
 
 ALL = "All"
@@ -194,3 +195,18 @@ def unparsed_years(raw: DataFrame, year: str = "YEAR") -> DataFrame:
         .groupBy(F.col(year).alias(f"RAW_{year}"))
         .agg(F.count(F.lit(1)).alias("ROWS"))
     )
+
+
+def top_titles(sales: DataFrame, places: int = 10) -> DataFrame:
+    """REGION, POSITION, TITLE and SALES of the titles that sold best in each region and worldwide.
+
+    Titles are taken together whatever their case and outer white space; NULL
+    and blank ones are left out.  Titles that tie share a position, and all of
+    them stay.  Each task ranks its own titles first, so that only the best of
+    them are shuffled.
+    """
+    measures = [*REGIONS, "GLOBAL_SALES"]
+    titles = sales.withColumn("TITLE", F.lower(strip_ws("NAME"))).where("TITLE != ''").groupBy("TITLE").agg(*[F.sum(m).alias(m) for m in measures])
+    long = titles.unpivot("TITLE", measures, "REGION", "SALES").where("SALES is not null")
+    best_first = Window.partitionBy("REGION").orderBy(F.desc("SALES"))
+    return long.withColumn("POSITION", F.rank().over(best_first)).where(F.col("POSITION") <= places).select("REGION", "POSITION", "TITLE", "SALES")

@@ -203,6 +203,20 @@ def plan_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.row_history(stored_plan(spark, data_dir), edit_log(spark, data_dir))
 
 
+def plan_edit_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each edit changed, against the row as it stood just before."""
+    return history.edit_effects(stored_plan(spark, data_dir), edit_log(spark, data_dir))
+
+
+UNDONE_EDITOR = "planner_001"
+
+
+def plan_undo_editor(spark: SparkSession, data_dir: str, editor: str = UNDONE_EDITOR) -> DataFrame:
+    """Write and return the plan without one planner's changes; everyone else's stay."""
+    store = TableStore(spark, run_dir(spark, "plan_undo_editor"))
+    return store.replace("forecast_plan", history.without_editor(stored_plan(spark, data_dir), edit_log(spark, data_dir), editor))
+
+
 # -- validation -------------------------------------------------------------
 def plan_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft rows whose normalised key another draft row shares, with COPIES."""

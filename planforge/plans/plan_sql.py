@@ -265,6 +265,38 @@ SELECT {_KEYS}, EDITED_AT AS VALID_FROM, VALID_TO, EDIT_ID, EDITOR, {_MONTHS}
 FROM p WHERE OP IS DISTINCT FROM 'delete'
 """
 
+_OLD_MONTHS = ", ".join(f"lag({m}) OVER w AS OLD_{m}" for m in MONTHS)
+_SAME_MONTHS = " AND ".join(f"{m} IS NOT DISTINCT FROM OLD_{m}" for m in MONTHS)
+PLAN_EDIT_EFFECTS_SQL = f"""
+WITH a AS (SELECT NULL AS EDIT_ID, NULL AS EDITED_AT, NULL AS EDITOR, NULL AS OP, {_KEYS}, {_MONTHS}, true AS THERE
+           FROM ({_normalized('forecast_plan')}) x
+           UNION ALL
+           SELECT EDIT_ID, EDITED_AT, EDITOR, OP, {_KEYS}, {', '.join(f"CASE WHEN OP <> 'delete' THEN {m} END" for m in MONTHS)}, OP <> 'delete'
+           FROM (SELECT DISTINCT EDIT_ID, EDITED_AT, EDITOR, OP, {_KEYS}, {_MONTHS} FROM ({_EVENTS}) x) y WHERE OP IS NOT NULL),
+p AS (SELECT *, {_OLD_MONTHS}, coalesce(lag(THERE) OVER w, false) AS WAS, lag(EDIT_ID) OVER w AS PREVIOUS_EDIT_ID
+      FROM a WINDOW w AS (PARTITION BY {_KEYS} ORDER BY EDITED_AT NULLS FIRST, EDIT_ID))
+SELECT EDIT_ID, EDITED_AT, EDITOR, OP, {_KEYS},
+       CASE WHEN THERE AND NOT WAS THEN 'added' WHEN WAS AND NOT THERE THEN 'removed'
+            WHEN THERE AND NOT ({_SAME_MONTHS}) THEN 'changed' ELSE 'none' END AS EFFECT,
+       PREVIOUS_EDIT_ID, {', '.join(f'OLD_{m}' for m in MONTHS)}, {_MONTHS}
+FROM p WHERE EDIT_ID IS NOT NULL
+"""
+
+
+def plan_without_editor_sql(editor: str) -> str:
+    """The plan without what one editor changed."""
+    latest = ", ".join(
+        f"arg_max({{'v': {m}}}, (N, EDITED_AT, EDIT_ID)) FILTER (N = 0 OR {m} IS DISTINCT FROM OLD_{m}) AS {m}" for m in MONTHS
+    )
+    return f"""
+WITH o AS (SELECT 1 AS N, * FROM ({PLAN_EDIT_EFFECTS_SQL}) x WHERE EDITOR IS DISTINCT FROM '{editor}'
+           UNION ALL BY NAME
+           SELECT 0 AS N, TIMESTAMPTZ '1970-01-01' AS EDITED_AT, 0 AS EDIT_ID, 'stored' AS OP, * FROM ({_normalized('forecast_plan')}) x),
+s AS (SELECT {_KEYS}, arg_max(OP, (N, EDITED_AT, EDIT_ID)) AS LAST_OP, {latest} FROM o GROUP BY {_KEYS})
+SELECT {_KEYS}, {', '.join(f'{m}.v AS {m}' for m in MONTHS)} FROM s WHERE LAST_OP <> 'delete'
+"""
+
+
 _DRAFT_VALUES = " UNION ALL ".join(
     f"SELECT '{k}' AS COLUMN_NAME, {sql_strip(f'CAST({k} AS VARCHAR)')} AS VALUE FROM plan_draft"
     for k in ["FORECAST", "YEAR", "PRODUCT", "METRIC"]

@@ -12,7 +12,7 @@ from planforge.sources.csv_files import read_csv_files
 from planforge.sources.store import TableStore
 from planforge.sources.tables import read_table
 from planforge.functions.text import strip_ws
-from planforge.plans.sql_text import sql_whole_number
+from planforge.plans.sql_text import sql_strip, sql_whole_number
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,11 @@ def sales_publisher_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_sales(spark, data_dir).groupBy(publisher).agg(F.sum("GLOBAL_SALES").alias("GLOBAL_SALES"))
 
 
+def sales_top_titles(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The best-selling titles of each region and worldwide, over all platforms and years."""
+    return reports.top_titles(raw_sales(spark, data_dir), places)
+
+
 def sales_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_parsed_year(raw_sales(spark, data_dir))
 
@@ -205,3 +210,12 @@ UNION ALL SELECT platform, y, 'EU_SALES', EU_SALES FROM k
 UNION ALL SELECT platform, y, 'JP_SALES', JP_SALES FROM k
 UNION ALL SELECT platform, y, 'OTHER_SALES', OTHER_SALES FROM k
 """
+
+_TITLE_SUMS = " UNION ALL ".join(
+    f"SELECT '{m}' AS REGION, lower({sql_strip('name')}) AS TITLE, SUM({m}) AS SALES FROM game_sales GROUP BY 2"
+    for m in ["NA_SALES", "EU_SALES", "JP_SALES", "OTHER_SALES", "GLOBAL_SALES"]
+)
+SALES_TOP_TITLES_SQL = f"""
+SELECT REGION, rank() OVER (PARTITION BY REGION ORDER BY SALES DESC) AS POSITION, TITLE, SALES
+FROM ({_TITLE_SUMS}) t WHERE TITLE <> '' AND SALES IS NOT NULL QUALIFY POSITION <= 10
+"""

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from planforge.operators import history, merging, options
+from planforge.operators.anomaly import edit_anomaly_scores
 from planforge.schema import MONTHS, PLAN_SCHEMA
 
 T = [dt.datetime(2026, 1, day) for day in range(1, 6)]
@@ -71,3 +72,34 @@ def test_extended_options_add_new_values_once(spark):
     assert sorted(map(tuple, once.collect())) == [
         ("FORECAST", "F"), ("METRIC", "Units"), ("PRODUCT", " Ab "), ("PRODUCT", "Cd"), ("YEAR", "2026")]
     assert options.extended_options(once, draft).count() == once.count()
+
+
+def test_edits_are_compared_with_the_row_just_before(spark):
+    hour = dt.timedelta(hours=1)
+    log = [(1, T[0], "update", "a", 2), (2, T[0] + hour, "update", "a", 2), (3, T[2], "delete", "a", None), (4, T[2], "delete", "a", None),
+           (5, T[3], "update", "a", None), (6, T[3], "insert", "new", 7), (7, T[4], "update", "new", 8), (1, T[0], "update", "a", 2), (8, T[1], "upsert", "a", 9)]
+    rows = {r.EDIT_ID: r for r in history.edit_effects(plan(spark, {"a": 1, "b": 1}), events(spark, log)).collect()}
+    assert {i: (r.EFFECT, r.PREVIOUS_EDIT_ID, r.OLD_JAN, r.JAN) for i, r in rows.items()} == {
+        1: ("changed", None, 1, 2), 2: ("none", 1, 2, 2), 3: ("removed", 2, 2, None), 4: ("none", 3, None, None),
+        5: ("added", 4, None, None), 6: ("added", None, None, 7), 7: ("changed", 6, 7, 8)}
+    with pytest.raises(Exception, match="PLANFORGE_DUPLICATE_KEY"):
+        history.edit_effects(plan(spark, {"a": 1, "a ": 1}), events(spark, log)).collect()
+
+
+def test_undoing_one_editor_keeps_what_others_did(spark):
+    log = [(1, T[0], "update", "a", 2), (2, T[1], "update", "b", 5), (3, T[2], "delete", "b", None), (4, T[2], "insert", "c", 9)]
+    by_bob = events(spark, [(5, T[1], "update", "a", 7), (6, T[3], "delete", "a", None), (7, T[3], "insert", "b", 8), (8, T[3], "delete", "d", None),
+                            (9, T[4], "insert", "e", 1)]).withColumn("EDITOR", F.lit("bob"))
+    stored, edits = plan(spark, {"a": 1, "b": 1, "d": 1}), events(spark, log).unionByName(by_bob)
+    found = lambda editor: {r.PRODUCT: r.JAN and int(r.JAN) for r in history.without_editor(stored, edits, editor).collect()}
+    assert found("bob") == {"a": 2, "c": 9, "d": 1}
+    assert found("nobody") == {"b": 8, "c": 9, "e": 1}
+
+
+def test_anomaly_scores_follow_the_state_before_each_edit(spark):
+    # A large change and then a small one to the same row; an update of a row that the log inserted.
+    usual = [(100 + i, T[0], "update", f"u{i}", 100 + i) for i in range(40)]
+    log = [*usual, (1, T[1], "update", "u0", 10_000), (2, T[2], "update", "u0", 10_001), (3, T[1], "insert", "new", 5), (4, T[2], "update", "new", 6)]
+    stored = plan(spark, {f"u{i}": 100 for i in range(40)})
+    flags = {r.EDIT_ID: r.FLAGS for r in edit_anomaly_scores(events(spark, log), stored).collect()}
+    assert flags[1] == ["large_change"] and flags[2] == [] and flags[4] == [] and len(flags) == 44

@@ -31,7 +31,7 @@ def test_csv_files_are_read_by_their_own_headers(spark):
     open(os.path.join(folder, "empty.csv"), "w").close()
     got = [tuple(r) for r in read_csv_files(spark, folder, ["NAME", "SIZE"]).collect()]
     assert sorted(got, key=str) == sorted(
-        [(long.replace("\r\n", "\n"), "1"), (" b ", None), (" b ", None), ("name", "size"), (None, "3"), ("c", None), ("d\r\ne", "4")], key=str)
+        [(long, "1"), (" b ", None), (" b ", None), ("name", "size"), (None, "3"), ("c", None), ("d\r\ne", "4")], key=str)
 
 
 def test_csv_files_without_a_wanted_column_are_refused(spark):
