@@ -11,12 +11,14 @@ content, written in full to a stage, and swapped in with renames:
 
 Stages live under ``<root>/_staging/<table>-<run>/new``; Spark ignores folders
 starting with ``_`` when it lists a table.  A swap moves the live folder to
-``.../old`` and the complete stage into place.  If a run stops between two
-renames, the next access finds the complete stage (``_SUCCESS``) and finishes
-the swap, for all partitions that it holds, so readers see the old content or
-the new one, never a mix.  A later replacement puts older stages aside.  Re-running a change
-that is a pure function of its inputs (as every job here is) converges to
-the same content.
+``.../old`` and the complete stage into place.  Between two renames, readers
+find the complete stage (``_SUCCESS``) and read what has not been moved yet
+from there, so they see the old content or the new one, never a mix.  Readers
+never move anything.  If a run stops between two renames, the next replacement
+finishes the swap first, for all partitions that it holds, and puts older
+stages aside.  A table has one writer at a time.  A read that is still going on when its files
+are moved away fails and can be repeated.  Re-running a change that is a pure
+function of its inputs (as every job here is) converges to the same content.
 
 A store deletes only folders it wrote itself: its stages, and replaced
 versions that the same store object wrote earlier.  A replaced version
@@ -86,13 +88,17 @@ class TableStore:
             raise IOError(f"could not move {src} to {dst}")
 
     # -- recovery --------------------------------------------------------
-    def _recover(self, name: str) -> None:
-        """Finish swaps of ``name`` that stopped half way."""
+    def _complete_stages(self, name: str) -> list[str]:
+        """Wholly written stages, the newest first; of others the live content stays current."""
+        return [stage for stage in reversed(self._stages(name)) if self._exists(f"{stage}/new/_SUCCESS")]
+
+    def _recover(self, name: str, own: str) -> None:
+        """Finish swaps of ``name`` that stopped half way, before the stage ``own`` is swapped in."""
         live = self.path(name)
-        for stage in reversed(self._stages(name)):  # newest stage first
+        for stage in self._complete_stages(name):
             new = f"{stage}/new"
-            if not self._exists(f"{new}/_SUCCESS"):
-                continue  # incomplete stage: the live content stays current
+            if stage >= own:
+                continue
             if self._exists(f"{stage}/_PARTITIONED"):
                 for part in self._children(new):
                     if "=" in part:  # the swap is finished whole, whichever rename came last
@@ -114,18 +120,39 @@ class TableStore:
                 self._move(stage, f"{self.root}/{RETIRED}/{stage.rsplit('/', 1)[1]}/stage")
 
     # -- reads -----------------------------------------------------------
+    def _current(self, name: str) -> tuple[str | None, str | None]:
+        """The folder of the table's content, and that of newer partitions which are still to be swapped in."""
+        live = self.path(name)
+        stages = self._complete_stages(name)
+        newer = next((f"{s}/new" for s in stages if self._exists(f"{s}/_PARTITIONED") and self._parts(f"{s}/new")), None)
+        if self._exists(live):
+            return live, newer
+        whole = [f"{s}/new" for s in stages if not self._exists(f"{s}/_PARTITIONED")]
+        aside = [f"{s}/old" for s in reversed(self._stages(name)) if self._exists(f"{s}/old")]
+        return next(iter(whole + aside), None), newer
+
+    def _parts(self, folder: str) -> list[str]:
+        return [c for c in self._children(folder) if "=" in c]
+
     def exists(self, name: str) -> bool:
-        self._recover(name)
-        return self._exists(self.path(name))
+        return any(self._current(name))
 
     def read(self, name: str) -> DataFrame:
-        self._recover(name)
-        return self.spark.read.parquet(self.path(name))
+        current, newer = self._current(name)
+        if newer is None:
+            return self.spark.read.parquet(current or self.path(name))
+        found = self.spark.read.parquet(newer)
+        if kept := [part for part in self._parts(current or newer) if part not in self._parts(newer)]:
+            old = self.spark.read.option("basePath", current).parquet(*[f"{current}/{part}" for part in kept])
+            column = kept[0].split("=")[0]
+            if old.schema[column].dataType != found.schema[column].dataType:  # read off the folders' names
+                old, found = (df.withColumn(column, df[column].cast("string")) for df in (old, found))
+            found = old.unionByName(found, allowMissingColumns=True)
+        return found
 
     def partitions(self, name: str) -> list[str]:
         """The partition folder names (``col=value``) of a partitioned table."""
-        self._recover(name)
-        return [c for c in self._children(self.path(name)) if "=" in c]
+        return sorted({part for folder in self._current(name) if folder for part in self._parts(folder)})
 
     # -- writes ----------------------------------------------------------
     def _new_stage(self, name: str) -> str:
@@ -144,12 +171,12 @@ class TableStore:
         before the live folder is touched, and a failed write leaves it as
         it was.
         """
-        self._recover(name)
         stage = self._new_stage(name)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(f"{stage}/new")
+        self._recover(name, stage)
         live = self.path(name)
         if self._exists(live):
             self._move(live, f"{stage}/old")
@@ -168,13 +195,13 @@ class TableStore:
         is swapped on its own after the whole stage is written.  Returns the
         partition folder names written.
         """
-        self._recover(name)
         stage = self._new_stage(name)
         self._fs.mkdirs(self._p(stage))
         self._fs.create(self._p(f"{stage}/_PARTITIONED")).close()
         df.write.mode("overwrite").partitionBy(column).parquet(f"{stage}/new")
+        self._recover(name, stage)
         live = self.path(name)
-        parts = [c for c in self._children(f"{stage}/new") if "=" in c]
+        parts = self._parts(f"{stage}/new")
         for part in parts:
             target = f"{live}/{part}"
             had = self._exists(target)
