@@ -15,6 +15,8 @@ from planforge.session import run_dir
 from planforge.sources.store import TableStore
 from planforge.streaming.buckets import BUCKET, bucket_count, bucket_of_key
 from planforge.streaming.buckets import create as create_buckets
+from planforge.streaming.buckets import grow as grow_buckets
+from planforge.streaming.buckets import read as read_buckets
 from planforge.streaming.buckets import write as write_buckets
 from planforge.streaming.source import run_until_caught_up, stream_table
 
@@ -141,9 +143,10 @@ def upsert_batch(store: TableStore, batch: DataFrame, epoch: int) -> None:
     bucket = bucket_of_key(bucket_count(store, STATE))
     touched = [r[0] for r in latest.select(bucket).distinct().collect()]  # bucket numbers only
     if touched:
-        current = store.read(STATE).where(F.col(BUCKET).isin(touched))
+        current = read_buckets(store, STATE).where(F.col(BUCKET).isin(touched))
         merged = _reduce(current.select(*latest.columns).unionByName(latest))
         write_buckets(store, STATE, merged.withColumn(BUCKET, bucket))
+        grow_buckets(store, STATE, touched)
     latest.unpersist()
 
 
@@ -159,7 +162,7 @@ def start_upsert(events: DataFrame, store: TableStore, checkpoint: str, trigger:
 
 def current_plan(store: TableStore) -> DataFrame:
     """The plan as the state table holds it: live keys only."""
-    state = store.read(STATE)
+    state = read_buckets(store, STATE)
     return state.where(~F.col("OP").eqNullSafe(F.lit("delete"))).select(*PLAN_COLUMNS)
 
 

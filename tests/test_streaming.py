@@ -6,9 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from planforge.operators.edits import replay
 from planforge.plans import plan_jobs, sales_jobs, upload_jobs
 from planforge.sources.store import TableStore
-from planforge.sources.tables import read_table
+from planforge.sources.tables import read_table, upper_columns
 from planforge.streaming import buckets, edit_stream, sales_stream, upload_stream
 from planforge.streaming.source import run_until_caught_up, stream_table
 from tests.compare import canon_rows
@@ -152,3 +153,31 @@ def test_bucket_count_follows_the_table_size(spark, monkeypatch):
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     keys = spark.range(400).selectExpr("'F' AS FORECAST", "2026 AS YEAR", "string(id) AS PRODUCT", "'Units' AS METRIC")
     assert buckets.create(store, "keys", keys) == buckets.bucket_count(store, "keys") == 40
+
+
+def test_a_table_begun_empty_keeps_bounded_buckets(spark, sf, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(buckets, "FEWEST", 2)
+    root, folders = landing(spark, sf, "plan_edits", ["received_at", "edit_id"], 4)
+    store = TableStore(spark, f"{root}/store")
+    edit_stream.init_plan_state(store, plan_jobs.stored_plan(spark, sf).limit(0))
+    counts = [buckets.bucket_count(store, edit_stream.STATE)]
+    for epoch, folder in enumerate(folders):
+        edit_stream.upsert_batch(store, upper_columns(spark.read.parquet(folder)), epoch)
+        counts.append(buckets.bucket_count(store, edit_stream.STATE))
+        if epoch == 1:  # as if the run had stopped before it recorded the number of buckets
+            buckets._record_count(store, edit_stream.STATE, counts[-2])
+            assert buckets.bucket_count(store, edit_stream.STATE) == counts[-1]
+    assert counts[0] == 2 and counts == sorted(counts) and counts[-1] > 8
+    sizes = [r["count"] for r in store.read(edit_stream.STATE).groupBy(buckets.BUCKET).count().collect()]
+    assert max(sizes) < 300 and sum(sizes) / len(sizes) <= 110
+    edits, nothing = plan_jobs.edit_log(spark, sf), plan_jobs.stored_plan(spark, sf).limit(0)
+    same_rows(edit_stream.current_plan(store), replay(nothing, edits))
+
+
+def test_every_key_moves_from_the_bucket_that_is_split(spark):
+    keys = spark.range(3000).selectExpr("'F' AS FORECAST", "2026 AS YEAR", "string(id) AS PRODUCT", "'Units' AS METRIC")
+    for old, new in [(1, 2), (2, 5), (3, 4), (5, 23), (16, 17), (16, 40)]:
+        moved = keys.select(buckets.bucket_of_key(old).alias("A"), buckets.bucket_of_key(new).alias("B")).distinct().collect()
+        assert all(buckets._before_growth(b, old) == a for a, b in moved)
+        assert {b for _, b in moved} == set(range(new))
