@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planforge.operators import changes, diff, edits, history, merging, options, reshape, sketches, validate
+from planforge.operators import changes, diff, edits, history, merging, options, reshape, sketches, suggestions, validate
 from planforge.operators.keys import (
     drop_null_keys,
     duplicate_rows,
@@ -310,6 +310,11 @@ def option_lists_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_options(store, "option_values", options.extended_options(current, draft_plan(spark, data_dir)))
 
 
+def option_value_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each draft key value that isn't allowed, the allowed ones that it was probably meant to be."""
+    return suggestions.suggest_values(draft_plan(spark, data_dir), option_values(spark, data_dir), PLAN_KEYS)
+
+
 def replace_options(store: TableStore, name: str, edited: DataFrame) -> DataFrame:
     """Replace table ``name`` with ``edited`` unless it is empty.
 

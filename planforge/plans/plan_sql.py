@@ -309,3 +309,14 @@ WHERE VALUE <> '' AND NOT EXISTS (SELECT 1 FROM o WHERE o.COLUMN_NAME = v.COLUMN
                                   AND lower({sql_strip('o.VALUE')}) = lower(v.VALUE))
 GROUP BY COLUMN_NAME, lower(VALUE)
 """
+
+_HELD = " UNION ALL ".join(f"SELECT '{k}' AS C, CAST({k} AS VARCHAR) AS V FROM plan_draft" for k in ["FORECAST", "YEAR", "PRODUCT", "METRIC"])
+OPTION_VALUE_SUGGESTIONS_SQL = f"""
+WITH o AS (SELECT DISTINCT column_name AS C, value AS V FROM option_values WHERE value IS NOT NULL),
+w AS (SELECT C, V, COUNT(*) AS N FROM ({_HELD}) h WHERE V IS NOT NULL AND NOT EXISTS (SELECT 1 FROM o WHERE o.C = h.C AND o.V = h.V) GROUP BY C, V),
+p AS (SELECT w.C, w.V, o.V AS S, levenshtein(lower({sql_strip('w.V')}), lower({sql_strip('o.V')})) AS D
+      FROM w JOIN o ON o.C = w.C AND {sql_strip('o.V')} <> ''),
+b AS (SELECT * FROM p WHERE D <= 2 QUALIFY rank() OVER (PARTITION BY C, V ORDER BY D) = 1)
+SELECT w.C AS COLUMN_NAME, w.V AS VALUE, b.S AS SUGGESTION, b.D AS DISTANCE, w.N AS DRAFT_ROWS
+FROM w LEFT JOIN b ON b.C = w.C AND b.V = w.V
+"""
