@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planforge.operators import changes, diff, edits, history, merging, options, reshape, sketches, suggestions, validate
+from planforge.operators import backtest, changes, diff, edits, history, merging, options, reshape, sketches, suggestions, validate
 from planforge.operators.keys import (
     drop_null_keys,
     duplicate_rows,
@@ -333,6 +333,17 @@ def plan_next_year_draft(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_year_draft(_normalized(stored_plan(spark, data_dir)))
 
 
+def plan_draft_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past years' figures beside those that a draft would have proposed from the years before.
+
+    The run's ``draft_errors`` table has the total errors per metric and year.
+    """
+    store = TableStore(spark, run_dir(spark, "plan_draft_backtest"))
+    tested = backtest.backtest(store.replace("past_years", backtest.past_years(stored_plan(spark, data_dir))))
+    store.replace("draft_errors", backtest.error_report(tested))
+    return tested
+
+
 def plan_edit_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct edit event scored for how unusual its change is."""
     from planforge.operators.anomaly import edit_anomaly_scores

@@ -320,3 +320,8 @@ b AS (SELECT * FROM p WHERE D <= 2 QUALIFY rank() OVER (PARTITION BY C, V ORDER
 SELECT w.C AS COLUMN_NAME, w.V AS VALUE, b.S AS SUGGESTION, b.D AS DISTANCE, w.N AS DRAFT_ROWS
 FROM w LEFT JOIN b ON b.C = w.C AND b.V = w.V
 """
+
+PLAN_TOTALS_AFTER_EDITS_SQL = f"""
+SELECT FORECAST, YEAR, METRIC, COUNT(*) AS PLAN_ROWS, {", ".join(f"SUM({m}) AS {m}" for m in MONTHS)}
+FROM ({PLAN_APPLY_EDIT_LOG_SQL}) GROUP BY ALL
+"""
