@@ -1,6 +1,8 @@
 """Suggested values against the edit distances of all pairs."""
 
 import random
+import re
+import tempfile
 
 from planforge.operators.suggestions import suggest_values
 
@@ -42,3 +44,15 @@ def test_suggestions_equal_those_of_all_pairs(spark):
     assert len(found) == len(set(found)) and set(found) == expected(held, listed)
     assert suggest_values(table.limit(0), options, ["PRODUCT"]).count() == 0
     assert {r.SUGGESTION for r in suggest_values(table, options.limit(0), ["PRODUCT"]).collect()} == {None}
+
+
+def test_keys_of_a_list_are_never_broadcast(spark, monkeypatch):
+    frame, plans = type(spark.range(1)), []
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    plain = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *how, **named: plans.append(plan_of(df)) or plain(df, *how, **named))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([("PRODUCT", "abc")], "COLUMN_NAME string, VALUE string").write.parquet(f"{root}/options")  # a small file
+    table = spark.createDataFrame([("abd",)], "PRODUCT string")
+    plans.append(plan_of(suggest_values(table, spark.read.parquet(f"{root}/options"), ["PRODUCT"])))
+    assert set(re.findall(r"(\w+Join) [^\n]*_KEY#", "\n".join(plans))) == {"SortMergeJoin"}
