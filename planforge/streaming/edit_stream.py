@@ -124,6 +124,22 @@ def init_plan_state(store: TableStore, plan: DataFrame, buckets: int | None = No
     create_buckets(store, STATE, _reduce(rows), buckets)
 
 
+def latest_events(batch: DataFrame) -> DataFrame:
+    """The latest valid event of each key in ``batch``, as a row of the state table."""
+    return _reduce(edits.valid_events(batch).select(
+        *PLAN_KEYS, F.lit(1).alias("_P"), "EDITED_AT", "EDIT_ID", "OP", *MONTHS
+    ))
+
+
+def touched_buckets(store: TableStore, latest: DataFrame) -> list[int]:
+    """Numbers of the state table's buckets that hold the keys of ``latest``."""
+    return [r[0] for r in latest.select(bucket_of_key(bucket_count(store, STATE))).distinct().collect()]
+
+
+def rows_in_touched_buckets(store: TableStore, latest: DataFrame) -> DataFrame:
+    return read_buckets(store, STATE).where(F.col(BUCKET).isin(touched_buckets(store, latest)))
+
+
 def upsert_batch(store: TableStore, batch: DataFrame, epoch: int) -> None:
     """Apply one micro-batch of edit events to the state table.
 
@@ -136,12 +152,9 @@ def upsert_batch(store: TableStore, batch: DataFrame, epoch: int) -> None:
     store.replace_partitions(
         QUARANTINE, edits.invalid_events(batch).withColumn("EPOCH", F.lit(epoch)), "EPOCH"
     )
-    events = edits.valid_events(batch).select(
-        *PLAN_KEYS, F.lit(1).alias("_P"), "EDITED_AT", "EDIT_ID", "OP", *MONTHS
-    )
-    latest = _reduce(events).persist()
+    latest = latest_events(batch).persist()
     bucket = bucket_of_key(bucket_count(store, STATE))
-    touched = [r[0] for r in latest.select(bucket).distinct().collect()]  # bucket numbers only
+    touched = touched_buckets(store, latest)
     if touched:
         current = read_buckets(store, STATE).where(F.col(BUCKET).isin(touched))
         merged = _reduce(current.select(*latest.columns).unionByName(latest))

@@ -1,70 +1,46 @@
 """Monthly plan totals kept current while edits add, change and delete rows.
 
-Keyed state holds every plan row with the event that last set it.  An event
-that changes a row gives two corrections: the old row taken off the totals and
-the new one added.  Work and traffic of a micro-batch follow its events, not
-the size of the plan.
+The keyed state table holds every plan row with the event that last set it.  An
+event that changes a row gives two corrections: the old row taken off the totals
+and the new one added.  A micro-batch reads and rewrites only the key buckets
+that its events touch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from planforge.operators.edits import valid_events
-from planforge.operators.keys import DUPLICATE_KEY_MESSAGE, fail_if, normalize_keys
+from planforge.operators.keys import DUPLICATE_KEY_MESSAGE, fail_if, normalize_keys, same_key
 from planforge.plans.plan_jobs import stored_plan
 from planforge.schema import MONTHS, PLAN_COLUMNS, PLAN_KEYS
-from planforge.session import RECOMMENDED_CONF, run_dir
+from planforge.session import run_dir
 from planforge.sources.store import TableStore
+from planforge.streaming.edit_stream import current_plan, init_plan_state, latest_events, rows_in_touched_buckets, upsert_batch
 from planforge.streaming.source import run_until_caught_up, stream_table
 
 AVAILABLE_NOW = {"availableNow": True}
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 TOTALS_OF = ["FORECAST", "YEAR", "METRIC"]
-START, TOTALS = "plan_at_start", "plan_totals"
+TOTALS, CORRECTIONS = "plan_totals", "plan_corrections"
 _MONTHS = ", ".join(f"{m} decimal(18,4)" for m in MONTHS)
-STATE = f"AT bigint, EDIT_ID bigint, LIVE boolean, {_MONTHS}"
 CORRECTION = f"FORECAST string, YEAR int, METRIC string, SIGN int, {_MONTHS}"
 
 
-class PlanRow(StatefulProcessor):
-    """One plan key: its row after the latest event, in order of event time and id, however late others arrive."""
-
-    def init(self, handle) -> None:
-        self._row = handle.getValueState("row", STATE)
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self._row.update((None, None, True, *[initialState[m] for m in MONTHS]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        last = max(rows, key=lambda event: (event["AT"], event["EDIT_ID"]))
-        before = self._row.get() if self._row.exists() else None
-        if before and before[0] is not None and (before[0], before[1]) >= (last["AT"], last["EDIT_ID"]):
-            return
-        live = last["OP"] != "delete"
-        months = [last[m] if live else None for m in MONTHS]
-        self._row.update((last["AT"], last["EDIT_ID"], live, *months))
-        forecast, year, _, metric = key
-        columns = [*TOTALS_OF, "SIGN", *MONTHS]
-        if before and before[2]:
-            yield Row(**dict(zip(columns, (forecast, year, metric, -1, *before[3:]))))
-        if live:
-            yield Row(**dict(zip(columns, (forecast, year, metric, 1, *months))))
-
-    def close(self) -> None:
-        pass
+def corrections_of(store: TableStore, batch: DataFrame) -> DataFrame:
+    """What one micro-batch of events changes in the state table: old rows with SIGN -1, new ones with 1."""
+    latest = latest_events(batch)
+    states = rows_in_touched_buckets(store, latest)
+    before = states.select(*[F.col(c).alias(f"_R_{c}") for c in latest.columns])
+    both = latest.join(before, same_key(latest, before, PLAN_KEYS, [f"_R_{k}" for k in PLAN_KEYS]), "left")
 
+    def row(side: str, sign: int):
+        live = F.col(f"{side}_P").isNotNull() & ~F.col(f"{side}OP").eqNullSafe("delete")
+        return F.when(live, F.struct(F.lit(sign).alias("SIGN"), *[F.col(f"{side}{m}").alias(m) for m in MONTHS]))
 
-def _latest_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drops events that a later one of their batch outdates: few keys can have most of the events."""
-    for batch in batches:
-        in_order = batch.select([*PLAN_KEYS, "AT", "EDIT_ID"]).to_pandas().sort_values(["AT", "EDIT_ID"])
-        yield batch.take(pa.array(in_order.drop_duplicates(PLAN_KEYS, keep="last").index))
+    version = lambda side: F.struct(*[F.col(f"{side}{c}").alias(c) for c in ("_P", "EDITED_AT", "EDIT_ID")])
+    changed = both.where(F.col("_R__P").isNull() | (version("") > version("_R_")))
+    return changed.select(*TOTALS_OF, F.inline(F.array_compact(F.array(row("_R_", -1), row("", 1)))))
 
 
 def _summed(corrections: DataFrame) -> DataFrame:
@@ -89,13 +65,13 @@ def _publish(store: TableStore, totals: DataFrame) -> None:
 
 
 def init_totals(store: TableStore, plan: DataFrame) -> None:
-    """Keep the starting plan for the stream's state and publish its totals.  A repeated key stops the job."""
+    """Write the starting plan into the state table and publish its totals.  A repeated key stops the job."""
     once = normalize_keys(plan.select(*PLAN_COLUMNS)).groupBy(*PLAN_KEYS).agg(
         F.count("*").alias("_ROWS"), *[F.max(m).alias(m) for m in MONTHS]
     )
-    unique = once.where(fail_if(F.col("_ROWS") > 1, f"{DUPLICATE_KEY_MESSAGE}: the plan repeats a key"))
-    start = store.replace(START, unique.select(*PLAN_COLUMNS))
-    _publish(store, store.replace(_after(-1), _summed(start.withColumn("SIGN", F.lit(1)))))
+    init_plan_state(store, once.where(fail_if(F.col("_ROWS") > 1, f"{DUPLICATE_KEY_MESSAGE}: the plan repeats a key")))
+    store.replace(CORRECTIONS, store.spark.createDataFrame([], f"{CORRECTION}, EPOCH bigint"))
+    _publish(store, store.replace(_after(-1), _summed(current_plan(store).withColumn("SIGN", F.lit(1)))))
 
 
 def apply_corrections(store: TableStore, corrections: DataFrame, epoch: int) -> None:
@@ -108,23 +84,25 @@ def apply_corrections(store: TableStore, corrections: DataFrame, epoch: int) ->
     _publish(store, store.replace(_after(epoch), totals.where("PLAN_ROWS > 0").select(*both.columns)))
 
 
+def update_totals(store: TableStore, batch: DataFrame, epoch: int) -> None:
+    """Apply one micro-batch of events to the totals and the state table.
+
+    Its corrections are kept before the state changes: a batch that is run
+    again after a stop may find its own events in the state already.
+    """
+    if store.read(CORRECTIONS).where(F.col("EPOCH") == epoch).isEmpty():
+        store.replace(CORRECTIONS, corrections_of(store, batch).withColumn("EPOCH", F.lit(epoch).cast("bigint")))
+    apply_corrections(store, store.read(CORRECTIONS), epoch)
+    upsert_batch(store, batch, epoch)
+
+
 def start_totals(events: DataFrame, store: TableStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep table ``plan_totals`` current over a stream of edit events, from the plan given to ``init_totals``."""
-    spark = store.spark
-    valid = valid_events(events).withColumn("AT", F.unix_micros("EDITED_AT")).select(*PLAN_KEYS, "AT", "EDIT_ID", "OP", *MONTHS)
-    corrections = valid.mapInArrow(_latest_of_each_key, valid.schema).groupBy(*PLAN_KEYS).transformWithState(
-        PlanRow(), CORRECTION, "Update", "None", store.read(START).groupBy(*PLAN_KEYS)
-    )
-    writer = (
-        corrections.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, epoch: apply_corrections(store, batch, epoch)).trigger(**(trigger or AVAILABLE_NOW))
+    return (
+        events.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, epoch: update_totals(store, batch, epoch)).trigger(**(trigger or AVAILABLE_NOW))
+        .start()
     )
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, RECOMMENDED_CONF[PROVIDER])  # the only store for this kind of state; a query keeps the settings it began with
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(PROVIDER, before)
 
 
 def plan_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

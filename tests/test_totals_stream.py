@@ -65,6 +65,26 @@ def test_a_batch_run_again_counts_once(spark):
         assert totals(store) == {("F", "Units"): (epoch + 2, january)}
 
 
+def test_a_batch_whose_events_are_in_the_state_counts_once(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    totals_stream.init_totals(store, spark.createDataFrame([("F", 2026, "A", "Units", *figures(10))], PLAN_SCHEMA))
+    batch = spark.createDataFrame([event(1, 9, "update", "A", 20), event(2, 9, "insert", "B", 3)], EVENT)
+    for _ in range(2):
+        totals_stream.update_totals(store, batch, 0)
+        assert totals(store) == {("F", "Units"): (2, 23)}
+
+
+def test_the_plan_is_not_loaded_into_streaming_state(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = TableStore(spark, f"{root}/store")
+    totals_stream.init_totals(store, spark.createDataFrame([("F", 2026, "A", "Units", *figures(10))], PLAN_SCHEMA))
+    spark.createDataFrame([event(1, 9, "update", "A", 20)], EVENT).write.parquet(f"{root}/events")
+    query = totals_stream.start_totals(stream_table(spark, f"{root}/events"), store, f"{root}/checkpoint")
+    run_until_caught_up(query)
+    assert totals(store) == {("F", "Units"): (1, 20)}
+    assert all(not progress["stateOperators"] for progress in query.recentProgress)
+
+
 def test_a_repeated_key_stops_the_job(spark):
     plan = spark.createDataFrame([("F", 2026, "A", "Units", *figures(10))] * 2, PLAN_SCHEMA)
     with pytest.raises(Exception, match="PLANFORGE_DUPLICATE_KEY"):
