@@ -108,34 +108,41 @@ def _scale(average: str) -> Column:
     return F.when(usual > 0, _sum(F.transform(both, lambda cell: cell[average])) / usual)
 
 
-def _drafts(past: DataFrame) -> DataFrame:
-    """One row per series, YEAR and MONTH, with DRAFTS, one figure for each of METHODS.
+def _cells(past: DataFrame) -> DataFrame:
+    """One row per series, YEAR and MONTH with a figure."""
+    return past.select(*[c for c in past.columns if c != "CELLS"], F.inline("CELLS"))
 
-    Where a method has none, the average over all versions stands in, at last
-    the mean of all earlier figures of the series.
-    """
-    def drafted(average: str, scaled: bool) -> Column:
-        first = [F.col("COURSE") * F.col(f"SCALE_{average}")] if scaled else []
-        return F.coalesce(*[F.round(c, 4).try_cast(MEASURE) for c in [*first, F.col(average), F.col("ALL_EVEN"), F.col("MEAN")]])
 
-    cells = past.select(*[c for c in past.columns if c != "CELLS"], F.inline("CELLS"))
-    return cells.select(*SERIES, "YEAR", "MONTH", "ACTUAL", "NAIVE", F.array(*[drafted(*method) for method in METHODS]).alias("DRAFTS"))
+def _drafted(average: str, scaled: bool) -> Column:
+    """A method's figure for a month.
+
+    Where it has none, the average over all versions stands in, at last the
+    mean of all earlier figures of the series.
+    """
+    first = [F.col("COURSE") * F.col(f"SCALE_{average}")] if scaled else []
+    return F.coalesce(*[F.round(c, 4).try_cast(MEASURE) for c in [*first, F.col(average), F.col("ALL_EVEN"), F.col("MEAN")]])
 
 
 def chosen_methods(past: DataFrame) -> DataFrame:
     """METHOD, an index into METHODS, per METRIC and YEAR: the one with the smallest total error in earlier years."""
     numbers = range(len(METHODS))
-    errors = _drafts(past).groupBy("METRIC", "YEAR").agg(
-        *[F.sum(F.abs(F.col("DRAFTS")[i] - F.col("ACTUAL"))).alias(f"_E{i}") for i in numbers]
+    errors = _cells(past).groupBy("METRIC", "YEAR").agg(
+        *[F.sum(F.abs(_drafted(*method) - F.col("ACTUAL"))).alias(f"_E{i}") for i, method in enumerate(METHODS)]
     )
     ranked = [F.struct(F.sum(f"_E{i}").over(_earlier("METRIC")).alias("ERROR"), F.lit(i).alias("METHOD")) for i in numbers]
     return errors.select("METRIC", "YEAR", F.array_min(F.array(*ranked))["METHOD"].alias("METHOD"))
 
 
-def backtest(past: DataFrame) -> DataFrame:
-    """One row per series, YEAR and MONTH: ACTUAL, NAIVE and PREDICTED, the draft by the method chosen for that year."""
-    return _with(_drafts(past), chosen_methods(past), ["METRIC", "YEAR"]).select(
-        *SERIES, "YEAR", "MONTH", "ACTUAL", "NAIVE", F.col("DRAFTS")[F.col("METHOD")].alias("PREDICTED")
+def backtest(past: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """One row per series, YEAR and MONTH: ACTUAL, NAIVE and PREDICTED, the draft by the method chosen for that year.
+
+    ``chosen`` can be a stored copy of ``chosen_methods(past)``.  Spark then
+    knows how small it is and doesn't sort all series by metric and year.
+    """
+    predicted = F.coalesce(*[F.when(F.col("METHOD") == i, _drafted(*method)) for i, method in enumerate(METHODS)])
+    methods = chosen_methods(past) if chosen is None else chosen
+    return _cells(_with(past, methods, ["METRIC", "YEAR"])).select(
+        *SERIES, "YEAR", "MONTH", "ACTUAL", "NAIVE", predicted.alias("PREDICTED")
     )
 
 

@@ -1,6 +1,7 @@
 """Drafts of past years: what they are compared with, and that later years never change them."""
 
 import random
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -50,6 +51,13 @@ def test_closer_than_the_year_before(spark, data_root):
     assert sum(r.ERROR for r in errors) < sum(r.NAIVE_ERROR for r in errors)
 
 
+def test_drafts_are_made_once_and_not_again_by_each_reader(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(*key, *months) for key, months in random_plan(2).items()], PLAN_SCHEMA).write.parquet(f"{root}/forecast_plan.parquet")
+    tested = plan_jobs.plan_draft_backtest(spark, root)
+    assert tested.count() and "Exchange" not in tested._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_plan_and_repeated_year(spark):
     assert drafts_of(spark, {}) == {}
     with pytest.raises(Exception, match="PLANFORGE_DUPLICATE_KEY"):
