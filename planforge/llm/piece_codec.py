@@ -15,6 +15,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,11 @@ from planforge.llm.worker_memory import WordMemory, keep_tool
 
 SPACE = "▁"
 # Characters that are indexed together, and letters from which on a word is merged by itself.
-INDEXED = 400_000
+INDEXED = 200_000
 LONG_WORD = 48
 _SPACED = re.compile(f"{SPACE}+[^{SPACE}]*")
+# Runs of letters, with the spaces before them, and of other characters.
+_RUNS = regex.compile(rf"{SPACE}*\p{{L}}+|\P{{L}}+")
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -111,8 +114,10 @@ class PieceIndex:
         pieces = np.repeat(np.arange(len(counts)), counts)
         places = np.arange(len(pieces)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
         edges = suffixes[places] * (self.longest + 1) + self._lengths[pieces]
-        order = np.argsort(edges, kind="stable")
-        return edges[order], pieces[order]
+        # Sorted as single numbers, which is faster than by an order of places.
+        bits = len(counts).bit_length()
+        both = np.sort(edges << bits | pieces)
+        return both >> bits, both & ((1 << bits) - 1)
 
 
 class PieceEncoder:
@@ -122,6 +127,8 @@ class PieceEncoder:
         self.vocabulary = PieceVocabulary(model_path)
         self._index = PieceIndex(self.vocabulary)
         self._words = WordMemory()
+        # Where no piece joins letters with other characters, nothing merges across a run's ends.
+        self._has_runs = all(_RUNS.fullmatch(piece) for piece in self.vocabulary.pieces)
 
     def _single(self, letter: str) -> list[int]:
         known = self.vocabulary.pieces.get(letter)
@@ -147,7 +154,8 @@ class PieceEncoder:
 
         if not len(edges):
             return [np.array([i for c in w for i in self._single(c)], np.int32).tobytes() for w in words]
-        start, word = np.arange(len(text)), np.repeat(np.arange(len(words)), lengths)
+        start, word_of = np.arange(len(text)), np.repeat(np.arange(len(words)), lengths)
+        word = word_of
         ends = np.cumsum(lengths)
         done = [start[:0]]
 
@@ -181,12 +189,12 @@ class PieceEncoder:
         found = piece_at(start, np.diff(np.r_[start, len(text)]))
         ids = np.where(found >= 0, self._index.ids[found], -1).astype(np.int32)
         bounds = np.searchsorted(start, np.r_[0, ends])
-        if (ids >= 0).all():
-            return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-        return [
-            np.array([x for i, s in zip(ids[a:b], start[a:b]) for x in ([i] if i >= 0 else self._single(text[s]))], np.int32).tobytes()
-            for a, b in zip(bounds, bounds[1:])
-        ]
+        data, places = ids.tobytes(), (bounds * ids.itemsize).tolist()
+        merged = [data[a:b] for a, b in zip(places, places[1:])]
+        for at in np.unique(word_of[start[ids < 0]]).tolist():  # words with characters that only bytes stand for
+            own = slice(bounds[at], bounds[at + 1])
+            merged[at] = np.array([x for i, s in zip(ids[own], start[own]) for x in ([i] if i >= 0 else self._single(text[s]))], np.int32).tobytes()
+        return merged
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit integers."""
@@ -195,13 +203,18 @@ class PieceEncoder:
         for text in texts:
             text = SPACE + text.replace(" ", SPACE) if text else ""
             parts.append(_SPACED.findall(text) if SPACE + SPACE in text else [SPACE + w for w in text.split(SPACE)[1:]])
-        new = list(set().union(*parts).difference(self._words))
+        new = set().union(*parts).difference(self._words)
+        joined = {}
+        if self._has_runs:
+            joined = {w: runs for w in new if not w[1:].isalpha() and len(runs := _RUNS.findall(w)) > 1}
+            new = new.difference(joined).union(set().union(*joined.values()).difference(self._words))
         long = [w for w in new if len(w) > LONG_WORD]
         self._words.remember(long, map(self._long, long))
         short = [w for w in new if len(w) <= LONG_WORD]
         for at in range(0, len(short), INDEXED // 10):
             some = short[at : at + INDEXED // 10]
             self._words.remember(some, self._merged(some))
+        self._words.remember(joined, (b"".join(map(self._words.__getitem__, runs)) for runs in joined.values()))
         return [b"".join(map(self._words.__getitem__, words)) for words in parts]
 
 

@@ -107,3 +107,13 @@ def test_pieces_equal_the_librarys_and_decode(spark):
     for row in found:
         assert row.piece_ids == library.encode(row.text or "")
         assert row.decoded == (row.text or "")
+
+
+def test_words_beside_signs_are_indexed_once(monkeypatch):
+    encoder = piece_codec.PieceEncoder(model_path())
+    indexed, merged = [], encoder._merged
+    monkeypatch.setattr(encoder, "_merged", lambda words: indexed.extend(words) or merged(words))
+    texts = ["water water. water, (water) water!\nwater", "été² wasser?wasser 12wasser"]
+    library = SentencePieceProcessor(model_file=model_path())
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in encoder(texts)] == [library.encode(t) for t in texts]
+    assert len(indexed) == len({*indexed}) and sorted(w for w in indexed if "water" in w) == ["water", "▁water"]
