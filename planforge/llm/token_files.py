@@ -15,6 +15,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -22,56 +23,55 @@ from pyspark.sql import functions as F
 
 from planforge.llm import bpe_text
 from planforge.llm.shared_files import Draft, open_store
-from planforge.llm.worker_memory import WordMemory, keep_tool
+from planforge.llm.worker_memory import REMEMBERED_BYTES, WordMemory, keep_tool
 
-# Texts that are encoded together, since each call of the library has a cost of its own.
-ENCODED_TEXTS = 200
 NO_ID = np.iinfo("<i8").min
 
 
 class TextEncoder:
     """Token ids of whole texts, as the tokenizers library gives them.
 
-    The library encodes each different word once; texts are then put together
-    from their words.
+    The library's model merges each different word once; texts are then put
+    together from their words.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(tokenizer_path)
+        self._model = self._library.model
         self.dtype = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
         special = bpe_text.special_strings(bpe_text.load(tokenizer_path))
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        self._white = re.compile(r"\s")
-        self._line_end = self._library.token_to_id(bpe_text.byte_symbols()[ord("\n")])
-        self._spaced = WordMemory()
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self._library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
-
-    def _remember(self, parts: list[str]) -> None:
-        """Encode words that follow a space: those without white space in one text, a line each."""
-        plain = [part for part in parts if part and not self._white.search(part)]
-        if plain:
-            ids = np.frombuffer(self._ids(["\n".join(" " + part for part in plain)])[0], self.dtype)
-            ends = np.r_[np.flatnonzero(ids == self._line_end), len(ids)]
-            starts = np.r_[0, ends[:-1] + 1]
-            self._spaced.remember(plain, (ids[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())))
-        if other := [part for part in parts if part not in self._spaced]:
-            self._spaced.remember(other, self._ids([" " + part for part in other]))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text; the new words of all are encoded together."""
+        self._split = regex.compile(bpe_text.WORDS).findall
+        self._symbols = dict(enumerate(bpe_text.byte_symbols()))
+        self._space = self._symbols[ord(" ")]
+        self._written = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self._library.get_vocab_size())]
+        # Ids of what stands between spaces, and of the other words in it.
+        self._spaced, self._words = WordMemory(REMEMBERED_BYTES * 3 // 4), WordMemory(REMEMBERED_BYTES // 4)
+        self._spaced.compute, self._words.compute = self._after_space, self._merged
+
+    def _merged(self, word: str) -> bytes:
+        return self._ids(word.encode().decode("latin-1").translate(self._symbols))
+
+    def _ids(self, symbols: str) -> bytes:
+        written = self._written
+        return b"".join([written[token.id] for token in self._model.tokenize(symbols)])
+
+    def _after_space(self, part: str) -> bytes:
+        if part.isalpha():  # ASCII letters are their own symbols
+            return self._ids(self._space + part) if part.isascii() else self._merged(" " + part)
+        first, *others = self._split(" " + part)
+        first = self._spaced[first[1:]] if first[1:].isalpha() else self._words[first]
+        return first + b"".join(map(self._words.__getitem__, others))
+
+    def __call__(self, text: str) -> bytes:
+        if self._special.search(text):
+            return np.array(self._library.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         self._spaced.make_room()
-        parts = [[text] if self._special.search(text) else bpe_text.cut_at_spaces(text) for text in texts]
-        firsts = self._ids([spaced.pop(0) for spaced in parts])
-        words = set().union(*parts)
-        if new := list(words.difference(self._spaced)):
-            self._remember(new)
-        known = {word: self._spaced[word] for word in words}
-        return [first + b"".join(map(known.__getitem__, spaced)) for first, spaced in zip(firsts, parts)]
+        self._words.make_room()
+        first, *spaced = bpe_text.cut_at_spaces(text)
+        return b"".join([*map(self._words.__getitem__, self._split(first)), *map(self._spaced.__getitem__, spaced)])
 
 
 def write_token_files(
@@ -104,12 +104,11 @@ def write_token_files(
                 files = [Draft(store, path, f"{part:08d}.{kind}") for kind in ("bin", "idx", "ids")]
                 files[1].write(np.zeros(1, "<u8").tobytes())
             ends = []
-            for at in range(0, batch.num_rows, ENCODED_TEXTS):
-                for ids in encode(batch.column(1).slice(at, ENCODED_TEXTS).to_pylist()):
-                    files[0].write(ids)
-                    files[0].write(end)
-                    n_tokens += len(ids) // encode.dtype.itemsize + 1
-                    ends.append(n_tokens)
+            for text in batch.column(1):
+                ids = encode(text.as_py()) + end
+                files[0].write(ids)
+                n_tokens += len(ids) // encode.dtype.itemsize
+                ends.append(n_tokens)
             files[1].write(np.array(ends, "<u8").tobytes())
             files[2].write(batch.column(0).fill_null(int(NO_ID)).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
             n_docs += batch.num_rows

@@ -37,8 +37,8 @@ class WordMemory(dict):
 
     def __missing__(self, word: str) -> Any:
         """Work the result out, in memories that can."""
-        result = self.compute(word)
-        self.remember([word], [result])
+        result = self[word] = self.compute(word)
+        self.bytes += getsizeof(word) + getsizeof(result) + ENTRY_BYTES
         return result
 
     def compute(self, word: str) -> Any:

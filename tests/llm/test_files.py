@@ -35,6 +35,16 @@ def test_token_files_and_counts(spark, tmp_path):
     assert token_files.read_token_files(empty, str(tmp_path / "none")).count() == 0
 
 
+def test_each_word_is_merged_once_whatever_follows_it(monkeypatch):
+    encoder = token_files.TextEncoder(tokenizer())
+    merged, ids = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda symbols: merged.append(symbols) or ids(symbols))
+    text = "the water water. water, water!\nthe water's été. été"
+    library = Tokenizer.from_file(tokenizer())
+    assert np.frombuffer(encoder(text), encoder.dtype).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(merged) == len({*merged})
+
+
 def test_archives(spark, tmp_path, monkeypatch):
     long = "é" * 700
     pages = [(1, "http://a/\r\nx", long), (2, None, long), (3, "http://b", long), (4, "http://c", "short"), (5, "http://d", "short"), (6, "u", None), (None, "v", "\r\n\r\nWARC/1.1"), (3, "http://b", long)]
