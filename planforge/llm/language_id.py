@@ -158,8 +158,9 @@ class WordScores:
         self._rows.make_room()
         languages = self._model.languages
         parts = [text.lower().split() for text in texts]
-        if new := list(set().union(*parts).difference(self._rows)):
-            self._remember(new)
+        new = list(set().union(*parts).difference(self._rows))
+        for at in range(0, len(new), RUNS_TOGETHER):  # all at once would need memory for every letter of them
+            self._remember(new[at : at + RUNS_TOGETHER])
         names, chances = [], []
         for words in parts:
             total = self._scores[list(map(self._rows.__getitem__, words))].sum(axis=0)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,67 +13,19 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planforge.llm.worker_memory import WordMemory, keep_tool
+from planforge.llm.toxic_words import BEGINNINGS, N_FEATURES, WordMarks
+from planforge.llm.worker_memory import keep_tool
 from planforge.session import shared_dir
 
 # Expected number of labelled rows that the model is fitted on.
 FITTED_ROWS = 16_000
-# Common English insults.
-INSULTS = """
-    ass asshole bastard bitch bullshit clown coward crap creep cretin cunt dick dimwit disgusting dumb dumbass
-    failure fool freak fuck fucking garbage hate idiot idiotic imbecile jerk kill liar loser lunatic moron moronic
-    nasty nazi pathetic pig prick psycho retard retarded scum scumbag shit shitty shut slut stupid suck sucks trash
-    ugly vermin whore worthless
-""".split()
-# "You" and "your" in English, French, German and Spanish.
-SECOND_PERSON = "you your yours yourself u ur tu te toi ton ta tes vous votre vos du dich dir dein deine ihr euch ti tú tus vosotros usted ustedes".split()
-# Beginnings of words that are learned as toxic: their letters, how many at most, in how many different places
+# Rows that a worker returns together.
+RETURNED_ROWS = 500
+# Beginnings of words that are learned as toxic: how many at most, in how many different places
 # of toxic documents each is seen, and how much oftener than in others.
-BEGINNINGS = (4, 5)
 MOST_BEGINNINGS = 500
 LEAST_PLACES = 8
 LEAST_RATIO = 10
-# Words between an insult and a "you" that count as near.
-NEAR = 5
-
-_INSULT, _LEARNED, _YOU, _CAPITALS, _OBFUSCATED, _PUNCTUATED, _DIGITS, _LONG = (1 << i for i in range(8))
-_LETTERS = re.compile(r"[^\W\d_]+")
-# Letters with digits or signs among them, such as st*pid or 1d1ot.
-_MASKED = re.compile(r"[^\W\d_]+[\d*@$#!|]+[^\W_]+|[\d@$]+[^\W\d_]+[\d*@$#!|]*[^\W\d_]*")
-_SIGNS = re.compile(r"[!?*#$%&@]{2,}")
-N_FEATURES = 13
-
-
-class WordMarks(WordMemory):
-    """What each word shows, as bits."""
-
-    def __init__(self, beginnings: Iterable[str]) -> None:
-        super().__init__()
-        self._beginnings = frozenset(beginnings)
-        self._insults, self._you = frozenset(INSULTS), frozenset(SECOND_PERSON)
-
-    def compute(self, word: str) -> int:
-        marks = _CAPITALS * (len(word) > 1 and word.isupper())
-        marks |= _OBFUSCATED * bool(_MASKED.search(word)) | _PUNCTUATED * bool(_SIGNS.search(word))
-        marks |= _DIGITS * any(c.isdigit() for c in word) | _LONG * (len(word) > 20)
-        for part in _LETTERS.findall(word.lower()):
-            marks |= _INSULT * (part in self._insults) | _YOU * (part in self._you)
-            marks |= _LEARNED * any(len(part) >= n and part[:n] in self._beginnings for n in BEGINNINGS)
-        return marks
-
-    def features(self, text: str) -> np.ndarray:
-        """Shares of words with each mark, insults and learned words in all and near a "you", the length."""
-        self.make_room()
-        words = text.split()
-        found = np.zeros(N_FEATURES)
-        if words:
-            marks = np.fromiter(map(self.__getitem__, words), np.uint8, len(words))
-            found[:8] = [np.count_nonzero(marks & (1 << bit)) / len(words) for bit in range(8)]
-            toxic = np.flatnonzero(marks & (_INSULT | _LEARNED))
-            you = np.flatnonzero(marks & _YOU)
-            near = np.searchsorted(you, toxic + NEAR, "right") > np.searchsorted(you, toxic - NEAR)
-            found[8:] = len(toxic), len(toxic) / len(words), near.sum(), near.sum() / len(words), np.log1p(len(words))
-        return found
 
 
 @dataclass
@@ -87,19 +38,26 @@ class ToxicityModel:
     constant: float = 0.0
 
 
-def _add_features(docs: DataFrame, text: str, beginnings: list[str], into: str) -> DataFrame:
-    schema = docs.withColumn(into, F.lit(None).cast("array<double>")).schema
+def _described(docs: DataFrame, text: str, beginnings: list[str]) -> DataFrame:
+    """Each row as ``row`` and the features of its text as ``values``.
+
+    Workers get every text once, within its row, and return few rows at a
+    time, so that neither side holds further copies of a large batch.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
     column = [c.lower() for c in docs.columns].index(text.lower())
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = keep_tool(WordMarks, tuple(beginnings))
         for batch in batches:
-            rows = [marks.features(t.as_py() or "") for t in batch.column(column)]
-            ends = np.arange(0, N_FEATURES * len(rows) + 1, N_FEATURES)
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rows, []])))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=schema.names)
+            for at in range(0, batch.num_rows, RETURNED_ROWS):
+                part = batch.column(0).slice(at, RETURNED_ROWS)
+                found = [marks.features(t.as_py() or "") for t in part.field(column)]
+                ends = np.arange(0, N_FEATURES * len(found) + 1, N_FEATURES)
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([part, lists], names=["row", "values"])
 
-    return docs.mapInArrow(described, schema)
+    return rows.mapInArrow(described, rows.withColumn("values", F.lit(None).cast("array<double>")).schema)
 
 
 def _toxic_beginnings(rows: DataFrame) -> list[str]:
@@ -140,8 +98,8 @@ def fit(
     if len(classes) < 2:
         return ToxicityModel([], constant=max(classes, default=0.0))
     beginnings = _toxic_beginnings(rows)
-    rows = _add_features(rows, "text", beginnings, "values").select(
-        "label", array_to_vector("values").alias("features"), (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("calibrates")
+    rows = _described(rows, "text", beginnings).select(
+        "row.label", array_to_vector("values").alias("features"), (F.pmod(F.xxhash64("row.text"), F.lit(4)) == 0).alias("calibrates")
     ).coalesce(8).checkpoint()
     growing = rows.where("not calibrates")
     if growing.select("label").distinct().count() < 2:
@@ -167,8 +125,7 @@ def add_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into
     kept = [c for c in docs.columns if c.lower() != into.lower()]
     if model.trees is None:
         return docs.select(*kept, F.lit(float(model.constant)).alias(into))
-    row = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text"))
-    scored = _add_features(row, "text", model.beginnings, "values").select("row", array_to_vector("values").alias("features"))
+    scored = _described(docs, text, model.beginnings).select("row", array_to_vector("values").alias("features"))
     scored = model.trees.transform(scored).select("row", _tree_score().alias("raw"))
     scored = model.calibration.transform(scored)
-    return scored.select("row.*", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias(into))
+    return scored.select(*(F.col("row")[c].alias(c) for c in kept), F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias(into))

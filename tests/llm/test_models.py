@@ -1,6 +1,8 @@
 import math
 import os
 import random
+import subprocess
+import sys
 from fractions import Fraction
 
 import numpy as np
@@ -117,3 +119,20 @@ def test_words_beside_signs_are_indexed_once(monkeypatch):
     library = SentencePieceProcessor(model_file=model_path())
     assert [np.frombuffer(ids, np.int32).tolist() for ids in encoder(texts)] == [library.encode(t) for t in texts]
     assert len(indexed) == len({*indexed}) and sorted(w for w in indexed if "water" in w) == ["water", "▁water"]
+
+
+def test_new_words_are_scored_in_portions(monkeypatch):
+    languages = ["de", "en"]
+    lattice = language_id.PieceLattice(["▁", "a", "b", "ab"])
+    scores = language_id.WordScores(language_id.LanguageModel(lattice, languages, np.full((lattice.size, 2), [0.1, 0.2])))
+    sizes, log_sums = [], lattice.log_sums
+    monkeypatch.setattr(lattice, "log_sums", lambda runs, weights: sizes.append(len(runs)) or log_sums(runs, weights))
+    words = [f"{i:015b}".replace("0", "a").replace("1", "b") for i in range(25_000)]
+    assert scores.predict([" ".join(words)])[0] == ["en"]
+    assert sum(sizes) == 25_000 and max(sizes) <= language_id.RUNS_TOGETHER
+
+
+def test_word_marks_need_no_machine_learning_library():
+    code = "import sys, planforge.llm.toxic_words; sys.exit('pyspark.ml' in sys.modules)"
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert subprocess.run([sys.executable, "-c", code], cwd=root).returncode == 0
