@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planforge.llm.worker_memory import release_tool
 from planforge.session import shared_dir
 
 # Words of a shared span, and of a fingerprinted sequence within it.
@@ -144,6 +145,7 @@ def find_benchmark_words(
     shipped = spark.sparkContext.broadcast(known)
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tool()
         bits = shipped.value.view(np.uint64)
 
         def seen(hashes: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ all of them, which a forward pass over its letters gives.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +16,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planforge.llm.worker_memory import WordMemory, keep_tool
+from planforge.llm.worker_memory import STAGE_BYTES, WordMemory, keep_tool
 
 # Expected number of labelled documents of each language that the model is fitted on.
 FITTED_DOCS = 150
 ROUNDS = 4
 # Letter runs that are fitted together, which bounds the driver's memory.
 RUNS_TOGETHER = 10_000
+# Letters that are scored together, which bounds a worker's memory.
+LETTERS_TOGETHER = 30_000
 # Added to every piece's count, so that no language rules a piece out.
 SMOOTHING = 0.02
 # Sums over a run of letters are scaled after so many letters, or they would vanish in long runs.
@@ -134,8 +136,8 @@ class WordScores:
 
     def __init__(self, model: LanguageModel) -> None:
         self._model = model
-        self._rows = WordMemory()
         self._scores = np.zeros((1024, len(model.languages) + 1))
+        self._rows = WordMemory(STAGE_BYTES, beside=2 * self._scores[0].nbytes)  # the array can be twice as long as it needs
 
     def _remember(self, words: list[str]) -> None:
         """Add the words' log-likelihoods under each language, and their letters' number."""
@@ -159,8 +161,9 @@ class WordScores:
         languages = self._model.languages
         parts = [text.lower().split() for text in texts]
         new = list(set().union(*parts).difference(self._rows))
-        for at in range(0, len(new), RUNS_TOGETHER):  # all at once would need memory for every letter of them
-            self._remember(new[at : at + RUNS_TOGETHER])
+        portions = np.cumsum([len(word) for word in new]) // LETTERS_TOGETHER
+        for first, end in pairwise([*np.flatnonzero(np.diff(portions, prepend=-1)), len(new)]):
+            self._remember(new[first:end])
         names, chances = [], []
         for words in parts:
             total = self._scores[list(map(self._rows.__getitem__, words))].sum(axis=0)

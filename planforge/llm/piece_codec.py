@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planforge.llm.token_counts import merged_length
-from planforge.llm.worker_memory import WordMemory, keep_tool
+from planforge.llm.worker_memory import STAGE_BYTES, WordMemory, keep_tool, release_tool
 
 SPACE = "▁"
 # Characters that are indexed together, and letters from which on a word is merged by itself.
-INDEXED = 200_000
+INDEXED = 40_000
 LONG_WORD = 48
 _SPACED = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Runs of letters, with the spaces before them, and of other characters.
@@ -126,7 +126,7 @@ class PieceEncoder:
     def __init__(self, model_path: str) -> None:
         self.vocabulary = PieceVocabulary(model_path)
         self._index = PieceIndex(self.vocabulary)
-        self._words = WordMemory()
+        self._words = WordMemory(STAGE_BYTES)
         # Where no piece joins letters with other characters, nothing merges across a run's ends.
         self._has_runs = all(_RUNS.fullmatch(piece) for piece in self.vocabulary.pieces)
 
@@ -258,6 +258,7 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "piece_ids", into: st
     column = [c.lower() for c in kept].index(ids.lower())
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tool(but=PieceEncoder)  # which the same worker may need for its next task
         contents = _contents(model_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planforge.llm.worker_memory import release_tool
 from planforge.operators.components import connected_components
 from planforge.session import shared_dir
 
@@ -52,6 +53,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, doc_id: str = "doc_id", te
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tool()
         for batch in batches:
             values = [fingerprint(t.as_py() or b"", shingle_words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], names=["doc_id", "fingerprint"])

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-from planforge.llm.worker_memory import WordMemory
+from planforge.llm.worker_memory import STAGE_BYTES, WordMemory
 
 # Common English insults.
 INSULTS = """
@@ -38,7 +38,7 @@ class WordMarks(WordMemory):
     """What each word shows, as bits."""
 
     def __init__(self, beginnings: Iterable[str]) -> None:
-        super().__init__()
+        super().__init__(STAGE_BYTES)
         self._beginnings = frozenset(beginnings)
         self._insults, self._you = frozenset(INSULTS), frozenset(SECOND_PERSON)
 

@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterable
 from sys import getsizeof
 from typing import Any
 
-# A worker forgets its remembered words beyond this size.
+# A worker forgets remembered words beyond this size.
 REMEMBERED_BYTES = 128 << 20
+# The same where stages follow each other in one job: an executor then has more workers, beside a heap that has grown.
+STAGE_BYTES = REMEMBERED_BYTES // 2
 # What a dictionary needs for one entry, at most.
 ENTRY_BYTES = 100
 
@@ -23,28 +25,50 @@ def keep_tool(make: Callable, *arguments: Any) -> Any:
     return _kept[1]
 
 
+def release_tool(but: Callable | None = None) -> None:
+    """Free the kept tool before other work, unless ``but`` made it."""
+    global _kept
+    if _kept is not None and _kept[0][0] is not but:
+        _kept = None
+
+
 class WordMemory(dict):
-    """Results by word.  Call ``make_room`` between batches: it forgets everything beyond the bound."""
+    """Results by word.  Call ``make_room`` between batches: beyond the bound it forgets the words that came last.
+
+    Common words come early, so the first half of the bound stays theirs, and the
+    many rare ones that follow make room.
+    """
 
-    def __init__(self, limit: int | None = None) -> None:
+    def __init__(self, limit: int | None = None, beside: int = 0) -> None:
+        """``beside``: bytes that the owner keeps for each word outside this dictionary."""
         super().__init__()
-        self._limit, self.bytes = limit or REMEMBERED_BYTES, 0
+        self._limit, self._entry, self.bytes = limit or REMEMBERED_BYTES, ENTRY_BYTES + beside, 0
+
+    def _size(self, word: str, result: Any) -> int:
+        return getsizeof(word) + getsizeof(result) + self._entry
 
     def remember(self, words: Iterable[str], results: Iterable[Any]) -> None:
         for word, result in zip(words, results):
             self[word] = result
-            self.bytes += getsizeof(word) + getsizeof(result) + ENTRY_BYTES
+            self.bytes += self._size(word, result)
 
     def __missing__(self, word: str) -> Any:
         """Work the result out, in memories that can."""
         result = self[word] = self.compute(word)
-        self.bytes += getsizeof(word) + getsizeof(result) + ENTRY_BYTES
+        self.bytes += self._size(word, result)
         return result
 
     def compute(self, word: str) -> Any:
         raise KeyError(word)
 
     def make_room(self) -> None:
-        if self.bytes > self._limit:
-            self.clear()
-            self.bytes = 0
+        if self.bytes <= self._limit:
+            return
+        first, self.bytes = {}, 0
+        for word, result in self.items():
+            if self.bytes + self._size(word, result) > self._limit // 2:
+                break
+            first[word] = result
+            self.bytes += self._size(word, result)
+        self.clear()
+        self.update(first)

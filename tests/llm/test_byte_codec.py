@@ -55,6 +55,22 @@ def test_remembered_words_are_bounded_by_bytes():
     assert len(memory) < 60
 
 
+def test_the_first_words_stay_remembered():
+    memory = worker_memory.WordMemory(limit=100_000, beside=800)
+    memory.remember(map(str, range(200)), [b""] * 200)
+    memory.make_room()
+    assert list(memory) == [str(i) for i in range(len(memory))] and 40 < len(memory) < 60
+    assert 0 < memory.bytes <= 50_000
+
+
+def test_other_work_frees_the_kept_tool():
+    first = worker_memory.keep_tool(list, "ab")
+    worker_memory.release_tool(but=list)
+    assert worker_memory.keep_tool(list, "ab") is first
+    worker_memory.release_tool()
+    assert worker_memory.keep_tool(list, "ab") is not first
+
+
 def test_a_worker_keeps_one_tool():
     first = worker_memory.keep_tool(list, "ab")
     assert worker_memory.keep_tool(list, "ab") is first

@@ -132,6 +132,28 @@ def test_new_words_are_scored_in_portions(monkeypatch):
     assert sum(sizes) == 25_000 and max(sizes) <= language_id.RUNS_TOGETHER
 
 
+def test_long_words_are_scored_few_at_a_time(monkeypatch):
+    lattice = language_id.PieceLattice(["▁", "a", "b", "ab"])
+    scores = language_id.WordScores(language_id.LanguageModel(lattice, ["de", "en"], np.full((lattice.size, 2), [0.1, 0.2])))
+    letters, log_sums = [], lattice.log_sums
+    monkeypatch.setattr(lattice, "log_sums", lambda runs, weights: letters.append(sum(map(len, runs))) or log_sums(runs, weights))
+    assert scores.predict([" ".join("a" * n for n in range(1000, 1200)), ""])[0] == ["en", "und"]
+    assert sum(letters) == sum(range(1001, 1201)) and max(letters) < 40_000
+
+
+def test_languages_stay_the_same_when_words_are_forgotten(monkeypatch):
+    lattice = language_id.PieceLattice(["▁", "a", "b", "ab"])
+    weights = np.random.default_rng(1).random((lattice.size, 3))
+    model = language_id.LanguageModel(lattice, ["de", "en", "fr"], weights / weights.sum(axis=0))
+    texts = [" ".join(f"{i:012b}".replace("0", "a").replace("1", "b") for i in range(n, n + 40)) for n in range(0, 4000, 20)]
+    expected = language_id.WordScores(model).predict(texts)
+    monkeypatch.setattr(language_id, "STAGE_BYTES", 50_000)
+    scores = language_id.WordScores(model)
+    found = [scores.predict([t]) for t in texts]
+    assert ([n for names, _ in found for n in names], [c for _, chances in found for c in chances]) == expected
+    assert len(scores._scores) < 2000
+
+
 def test_word_marks_need_no_machine_learning_library():
     code = "import sys, planforge.llm.toxic_words; sys.exit('pyspark.ml' in sys.modules)"
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
