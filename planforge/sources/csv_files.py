Read sales CSV files in two passes and keep records out of the shuffle

Symptom: sales_csv_load read the text of its files five times and shuffled every record by file, so a large file went to one task.
Evidence: over 1.8 million records the plan had 7 exchanges, a sort-merge join with the header of each file, and two copies of the step that puts records together; 14.5 million rows read, 263 MB shuffled.
Fix: The pass that counts quotes also finds each file's header. Columns are bound by a small table with a row for each file, and only byte ranges that a quoted cell goes beyond are put together a second time.
Effect: at 1 GB of input CPU 1281 -> 939 s, shuffle 2.70 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 9.83 -> 4.34 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 369 -> 34 MB; at 6 GB of input CPU 6434 -> 4156 s, shuffle 16.51 -> 9.66 GB, spill 16.61 -> 17.18 GB, read 59.62 -> 26.31 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1340 -> 702 s, shuffle 2.63 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 4.24 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 369 -> 34 MB.

@@ -6,12 +6,15 @@ file with line breaks in quoted cells to a single task.  Here a file is read
 as lines, in byte ranges.  A line begins a record if an even number of quotes
 comes before it in the file.  Counts per range, summed up over the ranges
 before, tell which ranges begin within quotes; from there on each task can
-put its own records together.
+put its own records together.  The first pass, which counts, also finds each
+file's header, so that the second one can bind columns as it reads.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,10 @@ from planforge.session import shared_dir
 from planforge.sources.csv_lines import header_names, split_csv_line
 
 _PIECE = "FILE long, BLOCK long, PLACE long, TEXT string, BEGINS boolean, ENDS boolean"
+_RANGE = "FILE long, BLOCK long, PATH string, QUOTES long, PLACE long, TEXT string"
+_RANGE_TYPES = pa.schema(
+    {"FILE": pa.int64(), "BLOCK": pa.int64(), "PATH": pa.string(), "QUOTES": pa.int64(), "PLACE": pa.int64(), "TEXT": pa.string()}
+)
 
 
 class _Assembler:
@@ -63,20 +70,53 @@ class _Assembler:
         )
 
 
+def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[pa.RecordBatch]]]:
+    """The lines of each byte range (FILE, BLOCK), from lines in file order."""
+
+    def parts() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            files, blocks = batch.column("FILE").to_numpy(), batch.column("BLOCK").to_numpy()
+            bounds = [0, *(np.flatnonzero(np.diff(files).astype(bool) | np.diff(blocks).astype(bool)) + 1).tolist(), len(batch)]
+            for a, b in zip(bounds, bounds[1:]):
+                yield (int(files[a]), int(blocks[a])), batch.slice(a, b - a)
+
+    for key, found in groupby(parts(), key=itemgetter(0)):
+        yield key, map(itemgetter(1), found)
+
+
+def _quotes(lines: pa.RecordBatch) -> np.ndarray:
+    return pc.count_substring(lines.column("LINE"), '"').to_numpy()
+
+
+def _first_filled(records: pa.RecordBatch) -> dict:
+    """PLACE and TEXT of the first record that isn't an empty line, if there is one."""
+    found = records.select(["PLACE", "TEXT"]).to_pylist()
+    return next((r for r in found if r["TEXT"].lstrip("\ufeff").rstrip("\r")), {})
+
+
+def _surveyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each byte range: its number of QUOTES and, where a file begins, the file's first record."""
+    for (file, block), parts in _by_range(batches):
+        row, header, quotes = {"FILE": file, "BLOCK": block}, {}, 0
+        opening = _Assembler(file, block, inside=False)
+        for part in parts:
+            counts = _quotes(part)
+            quotes += int(counts.sum())
+            if block == 0 and not header:
+                header = _first_filled(opening.add(part.column("LINE").to_pylist(), counts % 2))
+            row["PATH"] = part.column("PATH")[0].as_py()
+        header = header or _first_filled(opening.finish())
+        row |= {"QUOTES": quotes, "PLACE": header.get("PLACE"), "TEXT": header.get("TEXT")}
+        yield pa.RecordBatch.from_pylist([row], schema=_RANGE_TYPES)
+
+
 def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records from lines in file order: columns FILE, BLOCK, INSIDE and LINE."""
-    now = None
-    for batch in filter(len, batches):
-        files, blocks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        odd = pc.count_substring(batch.column(3), '"').to_numpy() % 2
-        bounds = [0, *(np.flatnonzero(np.diff(files).astype(bool) | np.diff(blocks).astype(bool)) + 1).tolist(), len(batch)]
-        for a, b in zip(bounds, bounds[1:]):
-            if now is None or now.range != (files[a], blocks[a]):
-                if now is not None:
-                    yield now.finish()
-                now = _Assembler(files[a], blocks[a], batch.column(2)[a].as_py())
-            yield now.add(batch.column(3).slice(a, b - a).to_pylist(), odd[a:b])
-    if now is not None:
+    for (file, block), parts in _by_range(batches):
+        first = next(parts)
+        now = _Assembler(file, block, first.column("INSIDE")[0].as_py())
+        for part in chain([first], parts):
+            yield now.add(part.column("LINE").to_pylist(), _quotes(part) % 2)
         yield now.finish()
 
 
@@ -90,13 +130,16 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _records(lines: DataFrame, within_quotes: DataFrame) -> DataFrame:
     """TEXT of every record with its file and its place there (BLOCK, PLACE)."""
-    # There is a row at most for each byte range that begins within quotes.
-    marked = lines.join(F.broadcast(within_quotes), ["FILE", "BLOCK"], "left")
-    pieces = marked.select("FILE", "BLOCK", F.col("INSIDE").isNotNull().alias("INSIDE"), "LINE").mapInArrow(_assembled, _PIECE)
-    whole = pieces.where("BEGINS and ENDS").select("FILE", "BLOCK", "PLACE", "TEXT")
-    # At most two pieces of a byte range belong to records that go beyond it.
+
+    def pieces(how: str) -> DataFrame:
+        # There is a row at most for each byte range that begins or ends within quotes.
+        marked = lines.join(F.broadcast(within_quotes), ["FILE", "BLOCK"], how)
+        return marked.select("FILE", "BLOCK", F.coalesce("INSIDE", F.lit(False)).alias("INSIDE"), "LINE").mapInArrow(_assembled, _PIECE)
+
+    whole = pieces("left").where("BEGINS and ENDS").select("FILE", "BLOCK", "PLACE", "TEXT")
+    # Only those ranges have records that go beyond them, with two pieces at most in each.
     in_order = Window.partitionBy("FILE").orderBy("BLOCK", "PLACE")
-    cut = pieces.where("not (BEGINS and ENDS)").withColumn("_RECORD", F.sum(F.col("BEGINS").cast("int")).over(in_order))
+    cut = pieces("inner").where("not (BEGINS and ENDS)").withColumn("_RECORD", F.sum(F.col("BEGINS").cast("int")).over(in_order))
     joined = cut.groupBy("FILE", "_RECORD").agg(F.sort_array(F.collect_list(F.struct("BLOCK", "PLACE", "TEXT"))).alias("_PIECES"))
     return whole.unionByName(
         joined.select("FILE", "_PIECES.BLOCK", "_PIECES.PLACE", F.array_join("_PIECES.TEXT", "\n").alias("TEXT"))
@@ -116,25 +159,26 @@ def read_csv_files(spark: SparkSession, path: str, columns: list[str]) -> DataFr
     """
     shared_dir(spark)
     lines = _lines(spark, path)
-    quotes = F.length("LINE") - F.length(F.replace("LINE", F.lit('"'), F.lit("")))
-    blocks = lines.groupBy("FILE", "BLOCK").agg(F.sum(quotes).alias("QUOTES"), F.min("PATH").alias("PATH")).checkpoint()
-    before = Window.partitionBy("FILE").orderBy("BLOCK").rowsBetween(Window.unboundedPreceding, -1)
-    within_quotes = blocks.withColumn("INSIDE", F.sum("QUOTES").over(before) % 2 == 1).where("INSIDE").select("FILE", "BLOCK", "INSIDE").checkpoint()
+    ranges = lines.mapInArrow(_surveyed, _RANGE).checkpoint()
+    until = F.sum("QUOTES").over(Window.partitionBy("FILE").orderBy("BLOCK"))
+    within_quotes = ranges.select(
+        "FILE", "BLOCK", ((until - F.col("QUOTES")) % 2 == 1).alias("INSIDE"), (until % 2 == 1).alias("_OPEN")
+    ).where("INSIDE or _OPEN").drop("_OPEN")
 
     def filled(records: DataFrame) -> DataFrame:
         text = F.rtrim(F.ltrim("TEXT", F.lit("﻿")), F.lit("\r"))
         return records.withColumn("TEXT", text).where("TEXT != ''").withColumn("RECORD", F.struct("BLOCK", "PLACE"))
 
-    starts = blocks.groupBy("FILE").agg(F.min("BLOCK").alias("BLOCK"), F.min("PATH").alias("PATH"))
-    beginnings = filled(_records(lines.where("BLOCK = 0"), within_quotes))
-    first = beginnings.groupBy("FILE").agg(F.min_by("TEXT", "RECORD").alias("_TEXT"), F.min("RECORD").alias("_FIRST"))
-    named = first.join(starts, "FILE").withColumn("_HEADER", header_names(split_csv_line(F.col("_TEXT"))))
+    named = filled(ranges.where("BLOCK = 0")).withColumn("_HEADER", header_names(split_csv_line(F.col("TEXT"))))
     times = [F.size("_HEADER") - F.size(F.array_remove("_HEADER", c)) for c in columns]
     complaint = F.concat(F.lit(f"each of {', '.join(columns)} must be in the header once: "), F.col("PATH"))
+    places = F.array(*[F.array_position("_HEADER", c).cast("int") - 1 for c in columns])
     headers = named.select(
-        "FILE", "_FIRST", F.when(F.forall(F.array(*times), lambda n: n == 1), F.col("_HEADER")).otherwise(F.raise_error(complaint)).alias("_HEADER")
+        "FILE", F.col("RECORD").alias("_FIRST"),
+        F.when(F.forall(F.array(*times), lambda n: n == 1), places).otherwise(F.raise_error(complaint)).alias("_PLACES"),
     )
-    records = filled(_records(lines, within_quotes)).join(headers, "FILE").where(F.col("RECORD") > F.col("_FIRST"))
-    cells = records.select("_HEADER", split_csv_line(F.col("TEXT")).alias("CELLS"))
-    found = [F.get("CELLS", F.array_position("_HEADER", c).cast("int") - 1) for c in columns]
+    # There is a row for each file, as in the list of files that the scan itself keeps.
+    records = filled(_records(lines, within_quotes)).join(F.broadcast(headers), "FILE").where(F.col("RECORD") > F.col("_FIRST"))
+    cells = records.select("_PLACES", split_csv_line(F.col("TEXT")).alias("CELLS"))
+    found = [F.get("CELLS", F.col("_PLACES")[i]) for i in range(len(columns))]
     return cells.select(*[F.when(cell != "", cell).alias(c) for c, cell in zip(columns, found)])

@@ -56,3 +56,22 @@ def test_short_rows_empty_lines_and_empty_files(spark, tmp_path):
     (tmp_path / "b.csv").write_text("")
     (tmp_path / "c.csv").write_text("b,a")
     assert sorted(map(tuple, read_csv_files(spark, str(tmp_path), ["A", "B"]).collect())) == [("1", None), ("2", "x"), ("3", None)]
+
+
+def test_records_within_their_ranges_are_read_in_one_scan_without_a_shuffle(spark, small_ranges, tmp_path):
+    for number in range(2):
+        written(tmp_path / f"{number}.csv", [[str(i), "", "x" * 50] for i in range(100)], "\n")
+    found = read_csv_files(spark, str(tmp_path), ["C", "A"])
+    assert len(found.collect()) == 200
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan text") == 1
+    assert "Exchange hashpartitioning" not in final and "SortMergeJoin" not in final
+
+
+def test_a_header_over_several_lines_and_repeated_records(spark, small_ranges, tmp_path):
+    # Made-up file: an empty line, a header cell with a line break, and records that come twice.
+    (tmp_path / "a.csv").write_text('﻿\r\nB,"Net\nprice"," a"\r\n' + 'x,1,"N/A"\r\n,2,\r\n' * 2 + '"open,3', encoding="utf-8", newline="")
+    (tmp_path / "b.csv").write_text('"A",b\n\n' + "7,8\n" * 600)
+    found = read_csv_files(spark, str(tmp_path), ["A", "B"])
+    rows = sorted(map(tuple, found.collect()), key=str)
+    assert rows == sorted([("N/A", "x")] * 2 + [(None, None)] * 2 + [(None, '"open')] + [("7", "8")] * 600, key=str)
