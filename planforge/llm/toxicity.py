@@ -26,6 +26,9 @@ RETURNED_ROWS = 500
 MOST_BEGINNINGS = 500
 LEAST_PLACES = 8
 LEAST_RATIO = 10
+# One in so many places of other documents tells already that most beginnings are too frequent
+# there. It is well below the least ratio, or words as frequent in both kinds would pass.
+FIRST_PLACES = LEAST_RATIO // 2
 
 
 @dataclass
@@ -60,24 +63,31 @@ def _described(docs: DataFrame, text: str, beginnings: list[str]) -> DataFrame:
     return rows.mapInArrow(described, rows.withColumn("values", F.lit(None).cast("array<double>")).schema)
 
 
-def _toxic_beginnings(rows: DataFrame) -> list[str]:
-    """Beginnings of words that stand in toxic documents far oftener than in others.
+def _toxic_beginnings(rows: DataFrame) -> DataFrame:
+    """Beginnings of words, as ``start``, that stand in toxic documents far oftener than in others.
 
     Each counts once after every different word, so copies of a document
-    count as one.
+    count as one.  Most places belong to common words, which a part of the
+    other documents' places is enough to rule out.  Only the beginnings left
+    then are counted in all places.
     """
     words = F.split(F.lower("text"), r"[^\p{L}]+")
     pairs = F.explode(F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))).alias("pair")
-    pairs = rows.select("label", pairs).select("label", "pair.*").distinct()
-    places = pairs.select("label", "before", F.explode(F.array(*(F.when(F.length("word") >= n, F.left("word", F.lit(n))) for n in BEGINNINGS))).alias("start"))
-    counts = places.where("start is not null").groupBy("start").agg(
-        F.count_distinct(F.when(F.col("label") == 1, F.col("before"))).alias("toxic"),
-        F.count_distinct(F.when(F.col("label") == 0, F.col("before"))).alias("clean"),
-    )
+    starts = F.explode(F.array(*(F.when(F.length("word") >= n, F.left("word", F.lit(n))) for n in BEGINNINGS))).alias("start")
+    places = rows.select("label", pairs).select("label", "pair.*").select("label", "before", starts).where("start is not null")
     share = rows.agg(F.avg("label")).first()[0]
-    odds = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * ((1 - share) / share)
-    best = counts.where((F.col("toxic") >= LEAST_PLACES) & (odds >= LEAST_RATIO)).orderBy(F.desc("toxic"), "start").limit(MOST_BEGINNINGS)
-    return [r.start for r in best.collect()]
+
+    def toxic_in(places: DataFrame) -> DataFrame:
+        counts = places.distinct().groupBy("start").agg(
+            F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")
+        )
+        odds = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * ((1 - share) / share)
+        return counts.where((F.col("toxic") >= LEAST_PLACES) & (odds >= LEAST_RATIO))
+
+    some = (F.col("label") == 1) | (F.pmod(F.xxhash64("before"), F.lit(FIRST_PLACES)) == 0)
+    # The rows are few, whatever the number of documents, and so are their beginnings.
+    likely = F.broadcast(toxic_in(places.where(some)).select("start"))
+    return toxic_in(places.join(likely, "start", "left_semi")).orderBy(F.desc("toxic"), "start").limit(MOST_BEGINNINGS)
 
 
 def fit(
@@ -97,7 +107,7 @@ def fit(
     classes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(classes) < 2:
         return ToxicityModel([], constant=max(classes, default=0.0))
-    beginnings = _toxic_beginnings(rows)
+    beginnings = [r.start for r in _toxic_beginnings(rows).collect()]
     rows = _described(rows, "text", beginnings).select(
         "row.label", array_to_vector("values").alias("features"), (F.pmod(F.xxhash64("row.text"), F.lit(4)) == 0).alias("calibrates")
     ).coalesce(8).checkpoint()

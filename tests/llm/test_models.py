@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import re
 import subprocess
 import sys
 from fractions import Fraction
@@ -98,6 +99,30 @@ def test_toxicity_of_unseen_texts(spark):
     assert {r.score for r in toxicity.add_toxicity(docs, toxicity.fit(docs, labels.where("toxic = 0"))).collect()} == {0.0}
 
 
+def test_toxic_beginnings_are_counted_in_full_where_a_part_cannot_rule_them_out(spark):
+    # Made-up texts: "grum..." is toxic, "seldom" stands in a few clean places, the others in all texts.
+    rng = random.Random(4)
+    pick = lambda words: " ".join(rng.choice(words.split()) for _ in range(30))
+    rows = [(0.0, pick(WORDS["en"])) for _ in range(90)] + [(0.0, ""), (0.0, "...")]
+    rows += [(0.0, f"{word} seldom") for word in WORDS["en"].split()[:9]]
+    rows += [(1.0, pick(WORDS["en"] + " grumpfig Grumpfer grum seldom")) for _ in range(30)]
+    rows += rows[:5] + rows[-5:]
+    seen = {}
+    for label, text in rows:
+        words = re.split(r"[\W\d_]+", text.lower())
+        for before, word in zip(["", *words], words):
+            for start in {word[:n] for n in toxicity.BEGINNINGS if len(word) >= n}:
+                seen.setdefault(start, (set(), set()))[int(label)].add(before)
+    share = sum(label for label, _ in rows) / len(rows)
+    odds = {start: (len(toxic) + 0.5) / (len(clean) + 0.5) * (1 - share) / share for start, (clean, toxic) in seen.items()}
+    expected = [s for s in seen if len(seen[s][1]) >= toxicity.LEAST_PLACES and odds[s] >= toxicity.LEAST_RATIO]
+    found = toxicity._toxic_beginnings(spark.createDataFrame(rows, "label double, text string"))
+    assert [r.start for r in found.collect()] == sorted(expected, key=lambda s: (-len(seen[s][1]), s))
+    assert set(expected) == {"grum", "grump"} and len(seen["seld"][1]) >= toxicity.LEAST_PLACES
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "LeftSemi, BuildRight" in plan
+
+
 def test_pieces_equal_the_librarys_and_decode(spark):
     rng = random.Random(3)
     parts = [" ", "  ", "\n", "a", "the", " the", "é", "日本", "12", "!", "<0x0A>", "<s>", "😀", "zzzz", "q" * 60]
