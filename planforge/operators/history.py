Share one shuffle between the two uses of edits ordered by day

Symptom: plan_edit_effects still shuffled its edits by key and day twice.
Evidence: the two exchanges read the same rows, but the aggregation that removes repeated deliveries below them kept Spark from seeing that they are equal; 135 MB shuffled in all.
Fix: Repeated deliveries are removed by numbering the rows of each edit id. The exchanges above that compare as equal, so the second one reuses the first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 590 -> 418 s, shuffle 2.56 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.41 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 285 -> 336 MB; at 6 GB of input CPU 1892 -> 1147 s, shuffle 15.51 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.46 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 513 -> 329 s, shuffle 2.58 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.41 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 285 -> 302 MB.

@@ -66,7 +66,9 @@ def edits_in_context(plan: DataFrame, edits: DataFrame) -> DataFrame:
     """
     event = ["EDITED_AT", "EDIT_ID", "EDITOR", "OP"]
     exists = ~F.col("OP").eqNullSafe(F.lit("delete"))
-    events = valid_events(edits).dropDuplicates(["EDIT_ID"]).select(
+    # Both uses of the days below share one shuffle, which Spark wouldn't see after dropDuplicates.
+    copies = Window.partitionBy("EDIT_ID").orderBy("EDITED_AT")
+    events = valid_events(edits).withColumn("_COPY", F.row_number().over(copies)).where("_COPY = 1").select(
         *PLAN_KEYS, *event, F.to_date("EDITED_AT").alias("_DAY"),
         F.struct("EDIT_ID", exists.alias("EXISTS"), *[F.when(exists, F.col(m)).alias(m) for m in MONTHS]).alias("AFTER"),
     )

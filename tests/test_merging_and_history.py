@@ -1,6 +1,7 @@
 """Three-way merges, row histories and extended option lists on small made-up plans."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -99,6 +100,7 @@ def test_stored_rows_are_shuffled_once_to_meet_their_edits(spark):
     found.collect()
     final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("Scan ExistingRDD[FORECAST") == 1
+    assert len(re.findall(r"[-:] Exchange hashpartitioning\([^)]*_DAY", final)) == 1
 
 
 def test_undoing_one_editor_keeps_what_others_did(spark):
